@@ -12,6 +12,8 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landreg.operators import nesting as ns
+from landreg.operators import reports as rp
 from landreg.operators import tower as tw
 from landreg.tables import load
 
@@ -24,3 +26,155 @@ def sql_text(name: str) -> str:
 def tower_deals(spark: SparkSession, root: str) -> DataFrame:
     """Distinct residential tower deals with their position in city/date-descending order."""
     return tw.tower_deals(load(spark, root, "deal_rows"), load(spark, root, "city_codes"))
+
+
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "deal_rows")
+
+
+def _cities(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "city_codes")
+
+
+def _flat(spark: SparkSession, root: str) -> DataFrame:
+    return tw.distinct_tower_rows(_rows(spark, root), _cities(spark, root))
+
+
+def floor_text_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct floor-count text decoded, with its frequency."""
+    return rp.floor_text_decode(_rows(spark, root))
+
+
+def roc_date_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct ROC date text converted to ISO text, flagging impossible dates."""
+    return rp.roc_date_decode(_rows(spark, root))
+
+
+def source_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tag, city code and city of every source file, as the job stamps its rows."""
+    return rp.source_tags(_rows(spark, root), _cities(spark, root))
+
+
+def city_date_events(spark: SparkSession, root: str) -> DataFrame:
+    """One record per city and date with its sorted distinct tower events."""
+    return ns.city_date_events(_flat(spark, root))
+
+
+def city_documents_drop_oldest(spark: SparkSession, root: str) -> DataFrame:
+    """Per-city documents without each city's oldest time slot, as the original row loop wrote them."""
+    return ns.city_documents(_flat(spark, root), drop_last_slot=True)
+
+
+def date_run_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of equal dates within each city of the ordered tower result."""
+    return ns.date_run_ids(tower_deals(spark, root))
+
+
+def tower_events_by_city_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tower events per city and transaction quarter."""
+    return rp.tower_events_by_city_quarter(_flat(spark, root))
+
+
+def deal_volume_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Load report: rows, distinct deals and summed prices per period, city and file kind."""
+    return rp.deal_volume_by_file(_rows(spark, root), _cities(spark, root))
+
+
+def unit_price_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """Average and median residential unit price per city and district."""
+    return rp.unit_price_by_district(_rows(spark, root), _cities(spark, root))
+
+
+def yoy_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    """Median residential unit price per city and year with its year-on-year change."""
+    return rp.yoy_unit_price(_rows(spark, root), _cities(spark, root))
+
+
+def rolling_deal_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct deals per city and registration quarter with a trailing four-quarter total."""
+    return rp.rolling_deal_counts(_rows(spark, root), _cities(spark, root))
+
+
+def registration_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Quarters between transaction and registration, distributed per city."""
+    return rp.registration_lag(_rows(spark, root), _cities(spark, root))
+
+
+def late_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Deals registered two or more quarters after their transaction."""
+    return rp.late_registrations(_rows(spark, root))
+
+
+def duplicate_deal_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows occurring more than once with identical values, with copy counts."""
+    return rp.duplicate_deal_rows(_rows(spark, root))
+
+
+def serial_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Deals registered in more than one version, with their period and price span."""
+    return rp.serial_revisions(_rows(spark, root))
+
+
+def presale_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold, cancellations and price range per presale project."""
+    return rp.presale_projects(_rows(spark, root), _cities(spark, root))
+
+
+def presale_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled presale deals with the cancellation date in the Gregorian calendar."""
+    return rp.presale_cancellations(_rows(spark, root))
+
+
+def parking_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Parking spaces and summed parking price per deal."""
+    return rp.parking_totals(load(spark, root, "deal_parking"), _rows(spark, root))
+
+
+def parking_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Parking detail rows whose deal serial number matches no deal row."""
+    return rp.parking_orphans(load(spark, root, "deal_parking"), _rows(spark, root))
+
+
+def building_age_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Average and maximum building age at transaction per city and building type."""
+    return rp.building_age_at_sale(_rows(spark, root), _cities(spark, root))
+
+
+def floor_band_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts per city and band of building height."""
+    return rp.floor_band_mix(_rows(spark, root), _cities(spark, root))
+
+
+def tallest_floor_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Top five floor counts per city with their row counts."""
+    return rp.tallest_floor_counts(_rows(spark, root), _cities(spark, root))
+
+
+def top_districts_towers(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, the three districts with the most distinct tower events, ties included."""
+    return rp.top_districts_towers(_flat(spark, root))
+
+
+def room_layout_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of residential deals by number of rooms per city."""
+    return rp.room_layout_mix(_rows(spark, root), _cities(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Deals priced far outside their district's interquartile range."""
+    return rp.price_outliers(_rows(spark, root), _cities(spark, root))
+
+
+def column_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Null and blank counts per source file and column."""
+    return rp.column_quality(_rows(spark, root))
+
+
+def district_variants(spark: SparkSession, root: str) -> DataFrame:
+    """District names that differ only by surrounding white space."""
+    return rp.district_variants(_rows(spark, root), _cities(spark, root))
+
+
+def deal_units_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Land, building and parking counts of each distinct transaction-pieces text."""
+    return rp.deal_units_decode(_rows(spark, root))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-# One CSV field: a double-quoted field (inner quotes doubled) that ends at a comma or
-# the end of the line, or else any run of non-comma characters; each field starts at
-# the line start or right after a comma.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field, starting at the line start or right after a comma: a double-quoted
+# field (inner quotes doubled) that ends at a comma or the end of the line; a quoted
+# field left open, which runs to the end of the line; or else any run of non-comma
+# characters.
+CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -49,10 +50,12 @@ def unquote_fields(fields: Column) -> Column:
     """Remove surrounding quotes, undouble inner quotes, and turn empty fields into null."""
 
     def one(f: Column) -> Column:
-        inner = F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f)
+        closed = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+        inner = (
+            F.when(closed, F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+            .when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f)), F.lit('""'), F.lit('"')))
+            .otherwise(f)
+        )
         return F.when(inner != "", inner)
 
     return F.transform(fields, one)

@@ -11,11 +11,18 @@ from __future__ import annotations
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landreg.functions.paths import last_two_segments
+from landreg.functions.sql import TOWER_DEALS_SPARK_SQL, register_functions
 from landreg.operators import nesting as ns
 from landreg.operators import reports as rp
 from landreg.operators import tower as tw
-from landreg.tables import load
+from landreg.operators.lookup import broadcast_if_small
+from landreg.sources import lines as ln
+from landreg.sources import listing as ls
+from landreg.sources import manifest as mf
+from landreg.tables import load, scratch_path
 
 
 def sql_text(name: str) -> str:
@@ -178,3 +185,78 @@ def district_variants(spark: SparkSession, root: str) -> DataFrame:
 def deal_units_decode(spark: SparkSession, root: str) -> DataFrame:
     """Land, building and parking counts of each distinct transaction-pieces text."""
     return rp.deal_units_decode(_rows(spark, root))
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "deal_lines")
+
+
+def drop_banner_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of landing files without each file's first line and its repeats."""
+    return ln.drop_banner(_lines(spark, root))
+
+
+def parse_deal_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of landing files as field maps named by each file's own header.
+
+    The parsed rows are written as a Parquet table partitioned by period folder
+    below the session's checkpoint root, and read back from there.
+    """
+    path = scratch_path(spark, "parsed-lines")
+    ln.write_parsed(ln.parse_lines(_lines(spark, root)), path)
+    return spark.read.parquet(path).select("file_path", "line_no", "fields")
+
+
+def header_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct header layouts of landing files, to catch layout drift."""
+    return ln.header_layouts(_lines(spark, root))
+
+
+def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines whose field count differs from their file's header."""
+    return ln.malformed_lines(_lines(spark, root))
+
+
+def union_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """All data lines combined by column position under the first file's names."""
+    return ln.union_by_position(_lines(spark, root))
+
+
+def list_deal_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files a run would read, empty ones included, with their sizes."""
+    return ls.list_deal_files(load(spark, root, "deal_files"))
+
+
+def nonempty_deal_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files a run would read, without zero-byte files."""
+    return ls.nonempty_deal_files(load(spark, root, "deal_files"))
+
+
+def download_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every file each download profile should yield, as relative paths."""
+    return mf.download_manifest(load(spark, root, "download_profiles"), _cities(spark, root))
+
+
+def ingest_audit(spark: SparkSession, root: str, profile: str = "recent") -> DataFrame:
+    """Loaded, empty, missing or extra status of each expected or present landing file."""
+    lines = _lines(spark, root)
+    counts = ln.parse_lines(lines).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
+    manifest = mf.manifest_for(load(spark, root, "download_profiles"), _cities(spark, root), profile)
+    return mf.ingest_audit(load(spark, root, "deal_files"), counts, manifest)
+
+
+def manifest_scoped_tower_deals(spark: SparkSession, root: str, profile: str = "towers") -> DataFrame:
+    """The tower query over the files a download profile selects."""
+    cities = _cities(spark, root)
+    manifest = mf.manifest_for(load(spark, root, "download_profiles"), cities, profile)
+    scope = broadcast_if_small(manifest.select(F.col("rel_path").alias("_scope")).distinct())
+    rows = _rows(spark, root)
+    in_scope = rows.join(scope, last_two_segments("file_path") == F.col("_scope"), "left_semi")
+    return tw.tower_deals(in_scope, cities)
+
+
+def tower_deals_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The tower query as one SQL statement calling the registered decoder functions."""
+    register_functions(spark, _cities(spark, root))
+    _rows(spark, root).createOrReplaceTempView("deal_rows")
+    return spark.sql(TOWER_DEALS_SPARK_SQL)

@@ -19,6 +19,8 @@ from landreg.operators import nesting as ns
 from landreg.operators import reports as rp
 from landreg.operators import tower as tw
 from landreg.operators.lookup import broadcast_if_small
+from landreg.plans import etl
+from landreg.sources import archives as ar
 from landreg.sources import lines as ln
 from landreg.sources import listing as ls
 from landreg.sources import manifest as mf
@@ -260,3 +262,21 @@ def tower_deals_sql(spark: SparkSession, root: str) -> DataFrame:
     register_functions(spark, _cities(spark, root))
     _rows(spark, root).createOrReplaceTempView("deal_rows")
     return spark.sql(TOWER_DEALS_SPARK_SQL)
+
+
+def archives_to_city_json(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the quarterly ZIP archives in the cluster and run the CSV-to-JSON job on their members.
+
+    Both JSON array files are written below the session's checkpoint root; the
+    returned documents are the checkpointed rows they were written from.
+    """
+    archives = load(spark, root, "deal_archives").select("archive_path", "content")
+    out = scratch_path(spark, "city-json")
+    return etl.run_archives_to_json(spark, archives, _cities(spark, root), out).documents
+
+
+def unzip_archive_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of every downloaded ZIP archive, with its bytes."""
+    return ar.zip_members(load(spark, root, "deal_archives")).select(
+        "archive_path", "member", "period", "n_bytes", "content"
+    )

@@ -76,14 +76,15 @@ def file_heads(lines: DataFrame) -> DataFrame:
     Only lines 1 and 2 are read, a filter the Parquet scan applies itself.
     """
     first_two = lines.where(F.col("line_no") <= 2)
-    return first_two.groupBy("file_path").agg(
+    heads = first_two.groupBy("file_path").agg(
         F.min_by("line", "line_no").alias("banner"),
         F.max(F.when(F.col("line_no") == 2, F.col("line"))).alias("header"),
     )
+    return heads.withColumn("names", header_names(F.col("header")))
 
 
 def with_heads(lines: DataFrame) -> DataFrame:
-    """Lines with their file's ``banner`` and ``header`` columns."""
+    """Lines with their file's ``banner``, ``header`` and header ``names`` columns."""
     heads = broadcast_if_small(file_heads(lines))
     return lines.join(heads, "file_path", "left")
 
@@ -107,11 +108,15 @@ def header_names(header: Column) -> Column:
     return csv_fields(strip_bom(strip_cr(header)))
 
 
+def fit_width(values: Column, width: Column) -> Column:
+    """``values`` cut or padded with nulls to exactly ``width`` elements."""
+    padding = F.array_repeat(F.lit(None).cast("string"), width)
+    return F.slice(F.concat(values, padding), F.lit(1), width)
+
+
 def fields_map(names: Column, values: Column) -> Column:
     """Map of each name to the value at its position (null when the line is shorter)."""
-    return F.map_from_arrays(
-        names, F.transform(names, lambda _n, i: F.try_element_at(values, (i + 1).cast("int")))
-    )
+    return F.map_from_arrays(names, fit_width(values, F.size(names)))
 
 
 def data_lines(with_head_cols: DataFrame) -> DataFrame:
@@ -126,7 +131,7 @@ def parse_lines(lines: DataFrame, heads_known: bool = False) -> DataFrame:
     return data.select(
         "file_path",
         "line_no",
-        fields_map(header_names(F.col("header")), csv_fields(F.col("line"))).alias("fields"),
+        fields_map(F.col("names"), csv_fields(F.col("line"))).alias("fields"),
     )
 
 
@@ -166,7 +171,7 @@ def malformed_lines(lines: DataFrame, heads_known: bool = False) -> DataFrame:
         "file_path",
         "line_no",
         csv_field_count(F.col("line")).cast("int").alias("n_fields"),
-        csv_field_count(F.col("header")).cast("int").alias("n_header"),
+        F.size("names").cast("int").alias("n_header"),
         "line",
     )
     return counted.where(F.col("n_fields") != F.col("n_header"))
@@ -197,12 +202,7 @@ def union_by_position(lines: DataFrame) -> DataFrame:
         names = []
     width = len(names)
     data = data_lines(with_heads(lines)).where(F.col("header").isNotNull())
-    values = csv_fields(F.col("line"))
-    positional = F.transform(
-        F.sequence(F.lit(1), F.lit(max(width, 1))), lambda i: F.try_element_at(values, i.cast("int"))
-    )
-    if width == 0:
-        positional = F.array().cast("array<string>")
+    positional = fit_width(csv_fields(F.col("line")), F.lit(width))
     return data.select(
         "file_path",
         "line_no",

@@ -78,7 +78,7 @@ def is_real_date(iso: Column | str) -> Column:
 def roc_to_date(text: Column | str) -> Column:
     """DATE of a ROC date text, null unless it names a real day."""
     iso = roc_to_iso(text)
-    return F.when(is_real_date(iso), F.to_date(iso, "yyyy-MM-dd"))
+    return F.when(is_real_date(iso), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def roc_month(text: Column | str) -> Column:

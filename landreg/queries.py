@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from landreg.functions.paths import last_two_segments
 from landreg.functions.sql import TOWER_DEALS_SPARK_SQL, register_functions
+from landreg.functions.paths import file_kind
+from landreg.operators import linkage as lk
 from landreg.operators import nesting as ns
+from landreg.operators import quality as ql
 from landreg.operators import reports as rp
+from landreg.operators import sketches as sk
 from landreg.operators import tower as tw
+from landreg.operators import upsert as up
 from landreg.operators.lookup import broadcast_if_small
 from landreg.plans import etl
 from landreg.sources import archives as ar
@@ -280,3 +285,53 @@ def unzip_archive_members(spark: SparkSession, root: str) -> DataFrame:
     return ar.zip_members(load(spark, root, "deal_archives")).select(
         "archive_path", "member", "period", "n_bytes", "content"
     )
+
+
+def typed_deals_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, validated deal rows; failing rows go unchanged to a quarantine table with a reason.
+
+    Both tables are written below the session's checkpoint root; the typed
+    table is returned as read back.
+    """
+    base = scratch_path(spark, "validated")
+    ql.write_validated(_rows(spark, root), _cities(spark, root), f"{base}/typed", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/typed")
+
+
+def deals_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current version per serial number, built by upserting the presale files, then the sale files, then the presale files again."""
+    rows = _rows(spark, root)
+    kind = file_kind("file_path")
+    base = scratch_path(spark, "current-deals")
+    presale, sale = rows.where(kind == "B"), rows.where(kind != "B")
+    up.upsert(None, presale, f"{base}/s1")
+    up.upsert(f"{base}/s1", sale, f"{base}/s2")
+    state = up.upsert(f"{base}/s2", presale, f"{base}/s3")
+    return up.current_deals(state)
+
+
+def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct addresses traded per city and registration year."""
+    return sk.approx_distinct_addresses(_rows(spark, root), _cities(spark, root))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of unit price per city."""
+    return sk.approx_unit_price_quantiles(_rows(spark, root), _cities(spark, root))
+
+
+def district_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Districts holding at least five percent of all deal rows, to plan for skew."""
+    return sk.district_heavy_hitters(_rows(spark, root), _cities(spark, root))
+
+
+def stratified_deal_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A reproducible one-percent sample of deal rows, at the same rate in every city and period."""
+    return sk.stratified_sample(_rows(spark, root), fraction, seed).select(
+        "file_path", "serial_no", "roc_date", "total_price_ntd"
+    )
+
+
+def property_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """Serial numbers grouped into properties by shared exact address."""
+    return lk.property_linkage(_rows(spark, root))

@@ -17,6 +17,7 @@ from landreg.functions.paths import last_two_segments
 from landreg.functions.sql import TOWER_DEALS_SPARK_SQL, register_functions
 from landreg.functions.paths import file_kind
 from landreg.operators import linkage as lk
+from landreg.operators import models as md
 from landreg.operators import nesting as ns
 from landreg.operators import quality as ql
 from landreg.operators import reports as rp
@@ -335,3 +336,32 @@ def stratified_deal_sample(spark: SparkSession, root: str, fraction: float = 0.0
 def property_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Serial numbers grouped into properties by shared exact address."""
     return lk.property_linkage(_rows(spark, root))
+
+
+def unit_price_model(spark: SparkSession, root: str, last_train_year: int = 109) -> DataFrame:
+    """Unit price learned from deal attributes up to a year and predicted for the next year's deals.
+
+    The trained pipeline is saved below the checkpoint root with its feature list.
+    """
+    train, test = md.split_by_year(_rows(spark, root), last_train_year)
+    model = md.train_unit_price_model(train)
+    md.save_with_metadata(spark, model, scratch_path(spark, "unit-price-model"), {"features": md.unit_price_features()})
+    return md.predict_unit_price(model, test)
+
+
+def building_type_classifier(spark: SparkSession, root: str, last_train_year: int = 109) -> DataFrame:
+    """Building type learned from height, size, rooms and management fields, predicted for the next year.
+
+    The trained pipeline is saved below the checkpoint root with its label set.
+    """
+    train, test = md.split_by_year(_rows(spark, root), last_train_year)
+    model = md.train_building_type_classifier(train)
+    md.save_with_metadata(spark, model, scratch_path(spark, "building-type-model"), {"labels": md.type_labels(model)})
+    return md.predict_building_type(model, test)
+
+
+def main_use_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing main use of deals filled from their other attributes by a learned model."""
+    rows = _rows(spark, root)
+    model = md.train_main_use_model(rows)
+    return md.impute_main_use(model, rows)

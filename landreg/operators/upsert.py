@@ -4,7 +4,8 @@ Quarterly files revise earlier registrations: the same serial number comes
 back with another price or a note. The current version of a serial is the row
 from the latest period (parent folder ``<year>S<quarter>``, compared as
 numbers); among those the greatest price (as an integer), then the greatest
-note (null lowest), then a hash of the whole row so the choice is total.
+note (null lowest), then the greatest whole row (its columns compared in
+order, nulls lowest), so the choice is total.
 
 A state table keeps, per serial, the current row and the hashes of all
 distinct versions seen. Merging new rows into it is a per-serial "max" plus a
@@ -37,7 +38,7 @@ def versions_state(rows: DataFrame) -> DataFrame:
             period_index("file_path").alias("q"),
             digits_int("total_price_ntd").alias("price"),
             F.col("note").alias("note"),
-            _row_hash(cols).alias("h"),
+            F.struct(*[F.col(c) for c in cols]).alias("row"),
         ).alias("rank"),
         _row_hash(cols).alias("h"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landreg.functions.paths import last_two_segments
 from landreg.functions.sql import TOWER_DEALS_SPARK_SQL, register_functions
 from landreg.functions.paths import file_kind
+from landreg.operators import indices as ix
 from landreg.operators import linkage as lk
 from landreg.operators import models as md
 from landreg.operators import nesting as ns
@@ -365,3 +366,8 @@ def main_use_imputation(spark: SparkSession, root: str) -> DataFrame:
     rows = _rows(spark, root)
     model = md.train_main_use_model(rows)
     return md.impute_main_use(model, rows)
+
+
+def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly price index per city from repeated sales of the same property."""
+    return ix.repeat_sales_index(_rows(spark, root), _cities(spark, root))

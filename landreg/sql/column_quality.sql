@@ -1,6 +1,6 @@
 -- Null and blank counts per source file and column.
 WITH u AS (
-    UNPIVOT (SELECT * FROM deal_rows) ON COLUMNS(* EXCLUDE (file_path)) INTO NAME "column" VALUE v INCLUDE NULLS
+    FROM deal_rows UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(* EXCLUDE (file_path))))
 )
 SELECT file_path, "column", count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL) AS n_null,
     count(*) FILTER (WHERE v IS NOT NULL AND regexp_full_match(v, '\s*')) AS n_blank

@@ -21,13 +21,13 @@ def _col(c: Column | str) -> Column:
 
 
 def roc_year_text(text: Column | str) -> Column:
-    """The characters before the last four, or null when there are none."""
+    """The characters before the last four (empty when there are four or fewer)."""
     s = _col(text)
-    return F.when(F.length(s) > 4, s.substr(F.lit(1), F.length(s) - 4))
+    return s.substr(F.lit(1), F.length(s) - 4)
 
 
 def roc_year(text: Column | str) -> Column:
-    """ROC year as a number: the part before the last four characters, ASCII digits only."""
+    """ROC year as DECIMAL(38,0): the part before the last four characters, ASCII digits only."""
     y = roc_year_text(text)
     return F.when(y.rlike("^[0-9]+$"), y.try_cast("decimal(38,0)"))
 
@@ -44,41 +44,35 @@ def roc_to_iso(text: Column | str, strict: bool = False) -> Column:
     give null, or an error with ``strict=True``.
     """
     s = _col(text)
-    year = roc_year(s)
+    y = roc_year_text(s)
     iso = F.concat(
-        (year + ROC_EPOCH_OFFSET).cast("decimal(38,0)").cast("string"),
+        (y.try_cast("decimal(38,0)") + ROC_EPOCH_OFFSET).cast("decimal(38,0)").cast("string"),
         F.lit("-"),
         F.substring(s, -4, 2),
         F.lit("-"),
         F.substring(s, -2, 2),
     )
+    out = F.when(y.rlike("^[0-9]+$"), iso)
     if strict:
-        return F.when(year.isNotNull(), iso).otherwise(
-            F.raise_error(F.concat(F.lit("undecodable ROC date: "), F.coalesce(s, F.lit("null")))).cast("string")
+        return F.coalesce(
+            out, F.raise_error(F.concat(F.lit("undecodable ROC date: "), F.coalesce(s, F.lit("null")))).cast("string")
         )
-    return F.when(year.isNotNull(), iso)
+    return out
+
+
+def iso_to_date(iso: Column | str) -> Column:
+    """DATE of an ISO ``YYYY-MM-DD`` text, null unless it names a real day (strict parsing)."""
+    return F.try_to_date(_col(iso), "yyyy-MM-dd")
 
 
 def is_real_date(iso: Column | str) -> Column:
     """True when an ISO ``YYYY-MM-DD`` text names a real Gregorian date; false otherwise, null included."""
-    s = _col(iso)
-    ok_shape = s.rlike("^[0-9]+-[0-9]{2}-[0-9]{2}$")
-    year = F.substring_index(s, "-", 1).try_cast("bigint")
-    month = F.substring(s, -5, 2).try_cast("int")
-    day = F.substring(s, -2, 2).try_cast("int")
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = F.element_at(
-        F.array(*[F.lit(d) for d in (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)]),
-        F.when((month >= 1) & (month <= 12), month).otherwise(F.lit(1)),
-    ) + F.when(leap & (month == 2), F.lit(1)).otherwise(F.lit(0))
-    real = ok_shape & (year >= 1) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_days)
-    return F.coalesce(real, F.lit(False))
+    return iso_to_date(iso).isNotNull()
 
 
 def roc_to_date(text: Column | str) -> Column:
     """DATE of a ROC date text, null unless it names a real day."""
-    iso = roc_to_iso(text)
-    return F.when(is_real_date(iso), F.try_to_date(iso, "yyyy-MM-dd"))
+    return iso_to_date(roc_to_iso(text))
 
 
 def roc_month(text: Column | str) -> Column:

@@ -43,16 +43,21 @@ def _stripped(text: Column) -> Column:
     return F.translate(text, "層零", "")
 
 
-def _hundred_digit(s: Column) -> Column:
-    idx = F.instr(s, "百")
-    return digit_value(F.when(idx > 1, F.substring(s, idx - 1, 1)).otherwise(F.lit("")))
+def _digits_only(s: Column) -> Column:
+    return s.rlike(f"^[0-9{FULL_WIDTH_DIGITS}]+$")
+
+
+def _digit_before_first(s: Column, mark: str) -> tuple[Column, Column]:
+    """Whether ``mark`` occurs in ``s``, and the value of the digit just before its first occurrence (0 if none)."""
+    parts = F.split(s, mark, 2)
+    return F.size(parts) > 1, digit_value(F.substring(F.element_at(parts, 1), -1, 1))
 
 
 def floors_valid(text: Column | str) -> Column:
     """False when 百 occurs without a digit before it; true otherwise (null text included)."""
     s = _stripped(_col(text))
-    digits_only = s.rlike(f"^[0-9{FULL_WIDTH_DIGITS}]+$")
-    bad = (~digits_only) & (F.instr(s, "百") > 0) & (_hundred_digit(s) == 0)
+    has_h, hd = _digit_before_first(s, "百")
+    bad = has_h & (hd == 0) & ~_digits_only(s)
     return F.coalesce(~bad, F.lit(True))
 
 
@@ -63,25 +68,21 @@ def parse_floors(text: Column | str, strict: bool = False) -> Column:
     """
     raw = _col(text)
     s = _stripped(raw)
-    digits_only = s.rlike(f"^[0-9{FULL_WIDTH_DIGITS}]+$")
     numeric = F.translate(s, FULL_WIDTH_DIGITS, ASCII_DIGITS).try_cast("int")
-    h_idx = F.instr(s, "百")
-    hundreds = F.when(h_idx > 0, _hundred_digit(s) * 100).otherwise(F.lit(0))
-    t_idx = F.instr(s, "十")
-    tens_digit = digit_value(F.when(t_idx > 1, F.substring(s, t_idx - 1, 1)).otherwise(F.lit("")))
-    tens = F.when(t_idx > 0, F.when(tens_digit > 0, tens_digit).otherwise(F.lit(1)) * 10).otherwise(F.lit(0))
-    last = digit_value(F.substring(s, -1, 1))
-    composed = hundreds + tens + last
-    invalid = (h_idx > 0) & (_hundred_digit(s) == 0)
+    has_h, hd = _digit_before_first(s, "百")
+    has_t, td = _digit_before_first(s, "十")
+    composed = (
+        F.when(has_h, hd * 100).otherwise(F.lit(0))
+        + F.when(has_t, F.greatest(td, F.lit(1)) * 10).otherwise(F.lit(0))
+        + digit_value(F.substring(s, -1, 1))
+    )
     bad_value = (
-        F.raise_error(F.concat(F.lit("undecodable floor count: "), raw))
-        if strict
-        else F.lit(None)
+        F.raise_error(F.concat(F.lit("undecodable floor count: "), raw)).cast("int") if strict else F.lit(None).cast("int")
     )
     return (
         F.when(raw.isNull(), F.lit(1))
-        .when(digits_only, numeric)
-        .when(invalid, bad_value.cast("int"))
+        .when(_digits_only(s), numeric)
+        .when(has_h & (hd == 0), bad_value)
         .otherwise(composed)
         .cast("int")
     )

@@ -1,27 +1,24 @@
-"""Size-checked dimension joins and global row positions."""
+"""Dimension lookups and global row positions.
+
+Joins with small tables are left to the planner: Catalyst broadcasts a side
+whose estimated size (file statistics for a scanned table) is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans a
+shuffle join as a broadcast once a stage has measured that a side is small.
+Above the threshold the join stays a shuffle join, and adaptive skew handling
+splits a partition that one hot key has swollen. Explicit broadcast hints are
+kept for tables whose size has a structural bound (one row per partition, per
+city of the city table).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension is broadcast to every task only when its row count is at most this.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` hinted for broadcast when a count proves it small, unchanged otherwise.
-
-    Beyond the bound the join stays a shuffle join that adaptive execution may
-    still turn into a broadcast once it has measured the real size.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def with_city(df: DataFrame, cities: DataFrame, code: Column, name: str = "city") -> DataFrame:
     """Add the city name of ``code`` from ``city_codes`` (null for unknown codes)."""
-    dim = broadcast_if_small(cities.select(F.col("city_code").alias("_code"), F.col("city_name").alias(name)))
+    dim = cities.select(F.col("city_code").alias("_code"), F.col("city_name").alias(name))
     return df.withColumn("_code", code).join(dim, "_code", "left").drop("_code")
 
 

@@ -5,7 +5,7 @@ key (a district or city holding a third of all rows) only ever costs one
 pre-aggregated row per task. Where a report counts "rows identical in all
 columns once", the exact duplicates are removed first with a distinct over
 every column. Small per-group results (one row per city, district or period)
-are joined back with a size-checked broadcast.
+are joined back; the planner broadcasts them once their size is known.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from landreg.functions import (
     source_tag,
 )
 from landreg.functions.text import is_blank
-from landreg.operators.lookup import broadcast_if_small, with_city
+from landreg.operators.lookup import with_city
 from landreg.operators.tower import RESIDENTIAL_USE
 
 # Lower bounds of the building-height bands, in floors.
@@ -356,7 +356,7 @@ def price_outliers(rows: DataFrame, cities: DataFrame, k: float = 1.5) -> DataFr
         F.col("_q")[1].alias("q3"),
     )
     joined = kept.join(
-        broadcast_if_small(bounds),
+        bounds,
         F.col("city").eqNullSafe(F.col("_c")) & F.col("district").eqNullSafe(F.col("_d")),
     )
     iqr = F.col("q3") - F.col("q1")

@@ -25,7 +25,6 @@ from landreg.operators import reports as rp
 from landreg.operators import sketches as sk
 from landreg.operators import tower as tw
 from landreg.operators import upsert as up
-from landreg.operators.lookup import broadcast_if_small
 from landreg.plans import etl
 from landreg.sources import archives as ar
 from landreg.sources import lines as ln
@@ -258,7 +257,7 @@ def manifest_scoped_tower_deals(spark: SparkSession, root: str, profile: str = "
     """The tower query over the files a download profile selects."""
     cities = _cities(spark, root)
     manifest = mf.manifest_for(load(spark, root, "download_profiles"), cities, profile)
-    scope = broadcast_if_small(manifest.select(F.col("rel_path").alias("_scope")).distinct())
+    scope = manifest.select(F.col("rel_path").alias("_scope")).distinct()
     rows = _rows(spark, root)
     in_scope = rows.join(scope, last_two_segments("file_path") == F.col("_scope"), "left_semi")
     return tw.tower_deals(in_scope, cities)

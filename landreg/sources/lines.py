@@ -16,9 +16,11 @@ Classification rules, per file:
 - line 2 names the fields; a data line's fields beyond the names are ignored and
   missing ones are null.
 
-Each data line needs its own file's header, so a small per-file table of
-(banner, header) is joined to the lines; it is broadcast when a count proves it
-small, and shuffle-joined otherwise. No step orders a whole file in one task.
+Each data line needs its own file's header, so a per-file table of (banner,
+header) is joined to the lines. It has one row per file: adaptive execution
+broadcasts it once measured small, and otherwise keeps a shuffle join whose
+skew handling splits a file holding a large share of all lines. No step orders
+a whole file in one task.
 """
 
 from __future__ import annotations
@@ -28,7 +30,6 @@ from pyspark.sql import functions as F
 
 from landreg.functions.paths import parent_folder
 from landreg.functions.text import csv_field_count, csv_fields, raw_csv_fields, strip_bom, strip_cr
-from landreg.operators.lookup import broadcast_if_small
 
 # English header names of registry CSV files and the column names used for them
 # in the registry tables, in header order of the sale layout, followed by the
@@ -85,15 +86,13 @@ def file_heads(lines: DataFrame) -> DataFrame:
 
 def with_heads(lines: DataFrame) -> DataFrame:
     """Lines with their file's ``banner``, ``header`` and header ``names`` columns."""
-    heads = broadcast_if_small(file_heads(lines))
+    heads = file_heads(lines)
     return lines.join(heads, "file_path", "left")
 
 
 def drop_banner(lines: DataFrame) -> DataFrame:
     """Lines other than those byte-equal to their file's banner, in their original numbering."""
-    heads = broadcast_if_small(
-        lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("banner"))
-    )
+    heads = lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("banner"))
     return lines.join(heads, "file_path").where(F.col("line") != F.col("banner")).select(
         "file_path", "line_no", "line"
     )

@@ -7,8 +7,8 @@ numbers); among those the greatest price (as an integer), then the greatest
 note (null lowest), then the greatest whole row (its columns compared in
 order, nulls lowest), so the choice is total.
 
-A state table keeps, per serial, the current row and the hashes of all
-distinct versions seen. Merging new rows into it is a per-serial "max" plus a
+A state table keeps, per serial, the ranking key of the current row (which
+ends with the row itself) and the hashes of all distinct versions seen. Merging new rows into it is a per-serial "max" plus a
 set union, both associative, commutative and idempotent: re-applying a batch
 changes nothing, and batches may be applied in any order with the same result.
 Each merge is one shuffle by serial number.
@@ -29,11 +29,14 @@ def _row_hash(columns: list[str]) -> F.Column:
 
 
 def versions_state(rows: DataFrame) -> DataFrame:
-    """State rows ``(serial_no, current struct, version hashes)`` for a batch of registry rows."""
+    """State rows ``(serial_no, rank, hashes)`` for a batch of registry rows.
+
+    ``rank`` is the ordering key of the current version and ends with the whole
+    row, so it also carries the current row's values.
+    """
     cols = rows.columns
     keyed = rows.select(
         "serial_no",
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
         F.struct(
             period_index("file_path").alias("q"),
             digits_int("total_price_ntd").alias("price"),
@@ -42,20 +45,13 @@ def versions_state(rows: DataFrame) -> DataFrame:
         ).alias("rank"),
         _row_hash(cols).alias("h"),
     )
-    return keyed.groupBy("serial_no").agg(
-        F.max_by("row", "rank").alias("row"),
-        F.max("rank").alias("rank"),
-        F.collect_set("h").alias("hashes"),
-    )
+    return keyed.groupBy("serial_no").agg(F.max("rank").alias("rank"), F.collect_set("h").alias("hashes"))
 
 
 def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` state rows into ``current``: changed serials updated, new ones inserted."""
-    both = current.select("serial_no", "row", "rank", "hashes").unionByName(
-        incoming.select("serial_no", "row", "rank", "hashes")
-    )
+    both = current.select("serial_no", "rank", "hashes").unionByName(incoming.select("serial_no", "rank", "hashes"))
     return both.groupBy("serial_no").agg(
-        F.max_by("row", "rank").alias("row"),
         F.max("rank").alias("rank"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hashes")))).alias("hashes"),
     )
@@ -65,11 +61,11 @@ def current_deals(state: DataFrame) -> DataFrame:
     """The current-deals view of a state table."""
     return state.select(
         "serial_no",
-        F.col("row.file_path").alias("file_path"),
-        F.col("row.roc_date").alias("roc_date"),
-        F.col("row.total_price_ntd").alias("total_price_ntd"),
-        F.col("row.unit_price_ntd_m2").alias("unit_price_ntd_m2"),
-        F.col("row.note").alias("note"),
+        F.col("rank.row.file_path").alias("file_path"),
+        F.col("rank.row.roc_date").alias("roc_date"),
+        F.col("rank.row.total_price_ntd").alias("total_price_ntd"),
+        F.col("rank.row.unit_price_ntd_m2").alias("unit_price_ntd_m2"),
+        F.col("rank.row.note").alias("note"),
         F.size("hashes").cast("long").alias("versions"),
     )
 

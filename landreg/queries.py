@@ -300,14 +300,12 @@ def typed_deals_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deals_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current version per serial number, built by upserting the presale files, then the sale files, then the presale files again."""
+    """Current version per serial number: the presale files are upserted into an empty table, then the sale files."""
     rows = _rows(spark, root)
     kind = file_kind("file_path")
     base = scratch_path(spark, "current-deals")
-    presale, sale = rows.where(kind == "B"), rows.where(kind != "B")
-    up.upsert(None, presale, f"{base}/s1")
-    up.upsert(f"{base}/s1", sale, f"{base}/s2")
-    state = up.upsert(f"{base}/s2", presale, f"{base}/s3")
+    up.upsert(None, rows.where(kind == "B"), f"{base}/s1")
+    state = up.upsert(f"{base}/s1", rows.where(~(kind == "B") | kind.isNull()), f"{base}/s2")
     return up.current_deals(state)
 
 

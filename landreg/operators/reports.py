@@ -209,10 +209,11 @@ def duplicate_deal_rows(rows: DataFrame) -> DataFrame:
 def serial_revisions(rows: DataFrame) -> DataFrame:
     """Serial numbers registered in two or more distinct versions, with period and price span.
 
-    Rows are shuffled once by serial number; the distinct and the per-serial
-    aggregate both run on that partitioning.
+    The distinct spreads rows by all their columns, and the per-serial
+    aggregate combines map-side, so a serial with very many versions is never
+    gathered into one task.
     """
-    versions = rows.repartition("serial_no").distinct()
+    versions = rows.distinct()
     price = digits_int("total_price_ntd")
     pidx = period_index("file_path")
     per = versions.groupBy("serial_no").agg(

@@ -7,11 +7,14 @@ numbers); among those the greatest price (as an integer), then the greatest
 note (null lowest), then the greatest whole row (its columns compared in
 order, nulls lowest), so the choice is total.
 
-A state table keeps, per serial, the ranking key of the current row (which
-ends with the row itself) and the hashes of all distinct versions seen. Merging new rows into it is a per-serial "max" plus a
-set union, both associative, commutative and idempotent: re-applying a batch
-changes nothing, and batches may be applied in any order with the same result.
-Each merge is one shuffle by serial number.
+A state is two tables: ``current`` with one row per serial holding the
+ranking key of its current row (the key ends with the row itself), and
+``versions`` with one row per distinct version (a hash of the whole row).
+Merging new rows is a per-serial maximum plus a set union, both associative,
+commutative and idempotent: re-applying a batch changes nothing, and batches
+may be applied in any order with the same result. Both merges aggregate
+map-side, so a serial with very many versions never gathers in one task or
+one row.
 """
 
 from __future__ import annotations
@@ -28,56 +31,58 @@ def _row_hash(columns: list[str]) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
-def versions_state(rows: DataFrame) -> DataFrame:
-    """State rows ``(serial_no, rank, hashes)`` for a batch of registry rows.
-
-    ``rank`` is the ordering key of the current version and ends with the whole
-    row, so it also carries the current row's values.
-    """
+def current_state(rows: DataFrame) -> DataFrame:
+    """``(serial_no, rank)``: the ranking key of each serial's current row in a batch of registry rows."""
     cols = rows.columns
-    keyed = rows.select(
-        "serial_no",
-        F.struct(
-            period_index("file_path").alias("q"),
-            digits_int("total_price_ntd").alias("price"),
-            F.col("note").alias("note"),
-            F.struct(*[F.col(c) for c in cols]).alias("row"),
-        ).alias("rank"),
-        _row_hash(cols).alias("h"),
+    rank = F.struct(
+        period_index("file_path").alias("q"),
+        digits_int("total_price_ntd").alias("price"),
+        F.col("note").alias("note"),
+        F.struct(*[F.col(c) for c in cols]).alias("row"),
     )
-    return keyed.groupBy("serial_no").agg(F.max("rank").alias("rank"), F.collect_set("h").alias("hashes"))
+    return rows.groupBy("serial_no").agg(F.max(rank).alias("rank"))
 
 
-def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` state rows into ``current``: changed serials updated, new ones inserted."""
-    both = current.select("serial_no", "rank", "hashes").unionByName(incoming.select("serial_no", "rank", "hashes"))
-    return both.groupBy("serial_no").agg(
-        F.max("rank").alias("rank"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hashes")))).alias("hashes"),
-    )
+def version_state(rows: DataFrame) -> DataFrame:
+    """``(serial_no, h)``: one row per distinct version of each serial."""
+    return rows.select("serial_no", _row_hash(rows.columns).alias("h")).distinct()
+
+
+def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert current rows: a serial's row is replaced when the incoming one ranks higher, new serials inserted."""
+    return current.unionByName(incoming).groupBy("serial_no").agg(F.max("rank").alias("rank"))
+
+
+def merge_versions(versions: DataFrame, incoming: DataFrame) -> DataFrame:
+    return versions.unionByName(incoming).distinct()
 
 
-def current_deals(state: DataFrame) -> DataFrame:
-    """The current-deals view of a state table."""
-    return state.select(
+def current_deals(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """The current-deals view: each serial's current row and its number of distinct versions."""
+    counts = versions.groupBy("serial_no").agg(F.count(F.lit(1)).alias("versions"))
+    return current.join(counts, "serial_no", "left").select(
         "serial_no",
         F.col("rank.row.file_path").alias("file_path"),
         F.col("rank.row.roc_date").alias("roc_date"),
         F.col("rank.row.total_price_ntd").alias("total_price_ntd"),
         F.col("rank.row.unit_price_ntd_m2").alias("unit_price_ntd_m2"),
         F.col("rank.row.note").alias("note"),
-        F.size("hashes").cast("long").alias("versions"),
+        F.coalesce("versions", F.lit(0)).cast("long").alias("versions"),
     )
 
 
-def upsert(state_path: str | None, rows: DataFrame, new_state_path: str) -> DataFrame:
+def upsert(state_path: str | None, rows: DataFrame, new_state_path: str) -> tuple[DataFrame, DataFrame]:
     """Merge ``rows`` into the state stored at ``state_path`` (None for an empty table).
 
-    The merged state is written to ``new_state_path`` (a new snapshot, since a
-    table cannot be overwritten while it is read) and returned as read back.
+    The merged state is written to ``new_state_path`` (``current`` and
+    ``versions`` folders; a new snapshot, since a table cannot be overwritten
+    while it is read) and returned as read back.
     """
     spark = rows.sparkSession
-    incoming = versions_state(rows)
-    merged = incoming if state_path is None else merge_states(spark.read.parquet(state_path), incoming)
-    merged.write.mode("overwrite").parquet(new_state_path)
-    return spark.read.parquet(new_state_path)
+    cur, ver = current_state(rows), version_state(rows)
+    if state_path is not None:
+        cur = merge_current(spark.read.parquet(f"{state_path}/current"), cur)
+        ver = merge_versions(spark.read.parquet(f"{state_path}/versions"), ver)
+    cur.write.mode("overwrite").parquet(f"{new_state_path}/current")
+    ver.write.mode("overwrite").parquet(f"{new_state_path}/versions")
+    return spark.read.parquet(f"{new_state_path}/current"), spark.read.parquet(f"{new_state_path}/versions")

@@ -305,8 +305,8 @@ def deals_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     kind = file_kind("file_path")
     base = scratch_path(spark, "current-deals")
     up.upsert(None, rows.where(kind == "B"), f"{base}/s1")
-    state = up.upsert(f"{base}/s1", rows.where(~(kind == "B") | kind.isNull()), f"{base}/s2")
-    return up.current_deals(state)
+    current, versions = up.upsert(f"{base}/s1", rows.where(~(kind == "B") | kind.isNull()), f"{base}/s2")
+    return up.current_deals(current, versions)
 
 
 def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:

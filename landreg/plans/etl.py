@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from landreg.operators.nesting import city_documents
 from landreg.operators.tower import distinct_tower_rows
-from landreg.sinks.json_parts import write_json_parts
+from landreg.sinks.json_parts import read_json_parts, write_json_parts
 from landreg.sources.archives import member_files, member_texts, zip_members
 from landreg.sources.files import lines_from_texts, read_file_texts
 from landreg.sources.lines import parse_lines, registry_columns
 from landreg.sources.listing import list_files
-from landreg.tables import checkpoint_root
 
 TOWER_INPUT_COLUMNS = ["roc_date", "total_floors", "building_type", "district", "main_use"]
 
@@ -48,10 +47,9 @@ def documents_from_lines(lines: DataFrame, cities: DataFrame, drop_last_slot: bo
 
 
 def _write(docs: DataFrame, out_dir: str) -> tuple[DataFrame, list[str]]:
-    """Cut the documents' lineage once (reliable checkpoint), then write both parts from it."""
-    checkpoint_root(docs.sparkSession)
-    kept = docs.checkpoint(eager=True)
-    return kept, write_json_parts(kept, out_dir)
+    """Write both part files, and return the documents as read back from them."""
+    outputs = write_json_parts(docs, out_dir)
+    return read_json_parts(docs.sparkSession, out_dir), outputs
 
 
 def run_files_to_json(

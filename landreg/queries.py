@@ -274,7 +274,7 @@ def archives_to_city_json(spark: SparkSession, root: str) -> DataFrame:
     """Extract the quarterly ZIP archives in the cluster and run the CSV-to-JSON job on their members.
 
     Both JSON array files are written below the session's checkpoint root; the
-    returned documents are the checkpointed rows they were written from.
+    returned documents are read back from them.
     """
     archives = load(spark, root, "deal_archives").select("archive_path", "content")
     out = scratch_path(spark, "city-json")

@@ -2,7 +2,7 @@
 
 ``root`` is a folder holding the registry tables as ``<name>.parquet``. Each
 function reads only the tables it needs and returns a lazy DataFrame; nothing
-is collected. The matching DuckDB reference SQL, where a query's result can be
+is collected. A DuckDB SQL statement of what a query returns, where one can be
 stated in SQL, lives in ``landreg/sql/<name>.sql`` and is used by the tests.
 """
 
@@ -34,7 +34,7 @@ from landreg.tables import load, scratch_path
 
 
 def sql_text(name: str) -> str:
-    """The DuckDB reference SQL ``landreg/sql/<name>.sql``."""
+    """The DuckDB SQL statement ``landreg/sql/<name>.sql`` of what query ``name`` returns."""
     return resources.files("landreg").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -76,7 +76,7 @@ def city_date_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_documents_drop_oldest(spark: SparkSession, root: str) -> DataFrame:
-    """Per-city documents without each city's oldest time slot, as the original row loop wrote them."""
+    """Per-city documents without each city's oldest time slot, matching earlier published output files."""
     return ns.city_documents(_flat(spark, root), drop_last_slot=True)
 
 

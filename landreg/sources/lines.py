@@ -191,7 +191,7 @@ def first_file_names(lines: DataFrame) -> list[str] | None:
 def union_by_position(lines: DataFrame) -> DataFrame:
     """Every data line of every file as ``values`` under the first file's column names, by position.
 
-    This is how the original job combined its per-file frames: field ``i`` goes
+    This combines per-file frames the way a positional union does: field ``i`` goes
     to name ``i`` whatever the line's own header says; missing fields are null
     and extra fields are dropped. Only the first file's header line is taken to
     the driver, to become a literal.

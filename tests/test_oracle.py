@@ -1,4 +1,4 @@
-"""Every query that has DuckDB reference SQL returns the same rows as that SQL."""
+"""Every query that has a DuckDB SQL statement of its result returns the same rows as that SQL."""
 
 from __future__ import annotations
 

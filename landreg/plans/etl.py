@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,17 @@ def documents_from_lines(lines: DataFrame, cities: DataFrame, drop_last_slot: bo
 
 
 def _write(docs: DataFrame, out_dir: str) -> tuple[DataFrame, list[str]]:
-    """Write both part files, and return the documents as read back from them."""
-    outputs = write_json_parts(docs, out_dir)
+    """Write both part files, and return the documents as read back from them.
+
+    Ranking the cities into parts and writing the documents both read the
+    documents, so they are kept (memory, spilling to disk) for the write; a
+    lost block is recomputed from the plan.
+    """
+    kept = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outputs = write_json_parts(kept, out_dir)
+    finally:
+        kept.unpersist()
     return read_json_parts(docs.sparkSession, out_dir), outputs
 
 

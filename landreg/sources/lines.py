@@ -25,10 +25,12 @@ a whole file in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landreg.functions.paths import parent_folder
+from landreg.functions.paths import parent_folder, source_tag
 from landreg.functions.text import csv_field_count, csv_fields, raw_csv_fields, strip_bom, strip_cr
 
 # English header names of registry CSV files and the column names used for them
@@ -218,3 +220,13 @@ def with_period(parsed: DataFrame) -> DataFrame:
 def write_parsed(parsed: DataFrame, path: str) -> None:
     """Write parsed lines as a Parquet table partitioned by period folder, replacing earlier output."""
     with_period(parsed).write.mode("overwrite").partitionBy("period").parquet(path)
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Union of DataFrames by column position, names from the first, duplicates kept."""
+    return reduce(DataFrame.union, frames)
+
+
+def with_source_tag(df: DataFrame, path_col: str = "file_path", name: str = "source_tag") -> DataFrame:
+    """Stamp each row with its file's tag (``103S1/A_lvr_land_A.csv`` gives ``103_1_A_A``)."""
+    return df.withColumn(name, source_tag(path_col))

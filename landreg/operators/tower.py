@@ -69,14 +69,19 @@ def project_deals(df: DataFrame, cities: DataFrame) -> DataFrame:
     return with_city(coded, cities, F.col("_city_code")).select(*FLAT_COLUMNS)
 
 
+def tower_rows(rows: DataFrame, cities: DataFrame, **kwargs) -> DataFrame:
+    """(city, date, type, district) of every tower deal, repeats kept."""
+    needed = rows.select("file_path", "roc_date", "total_floors", "building_type", "district", "main_use")
+    return project_deals(filter_deals(needed, **kwargs), cities)
+
+
 def distinct_tower_rows(rows: DataFrame, cities: DataFrame, **kwargs) -> DataFrame:
     """Distinct (city, date, type, district) of tower deals, unordered.
 
     Only the five needed columns are read, the use and type conditions reach the
     Parquet scan, and the distinct is a partial-then-final hash aggregate.
     """
-    needed = rows.select("file_path", "roc_date", "total_floors", "building_type", "district", "main_use")
-    return project_deals(filter_deals(needed, **kwargs), cities).distinct()
+    return tower_rows(rows, cities, **kwargs).distinct()
 
 
 def tower_order() -> list[Column]:

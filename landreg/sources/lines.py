@@ -125,23 +125,25 @@ def data_lines(with_head_cols: DataFrame) -> DataFrame:
     return with_head_cols.where(~is_header_line(F.col("line"), F.col("banner"), F.col("header")))
 
 
-def parse_lines(lines: DataFrame, heads_known: bool = False) -> DataFrame:
-    """One row per data line: ``file_path``, ``line_no`` and ``fields`` (name to value map)."""
+def parse_lines(lines: DataFrame, heads_known: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per data line: ``file_path``, ``line_no`` and ``fields`` (name to value map), plus ``carry`` columns."""
     withh = lines if heads_known else with_heads(lines)
     data = data_lines(withh).where(F.col("header").isNotNull())
     return data.select(
         "file_path",
+        *carry,
         "line_no",
         fields_map(F.col("names"), csv_fields(F.col("line"))).alias("fields"),
     )
 
 
-def registry_columns(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def registry_columns(parsed: DataFrame, keep: list[str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parsed field maps as registry columns (names aligned by header name, absent ones null)."""
     wanted = keep or list(HEADER_TO_COLUMN.values())
     inverse = {v: k for k, v in HEADER_TO_COLUMN.items()}
     return parsed.select(
         "file_path",
+        *carry,
         *[F.col("fields").getItem(inverse[c]).alias(c) for c in wanted],
     )
 

@@ -34,7 +34,7 @@ def test_ingest_resumes_exactly_once(spark, scratch):
         ingest.start_ingest(spark, pattern, f"{base}/parsed", f"{base}/stats", f"{base}/ckpt", 1).awaitTermination()
 
     def run_new_serials():
-        ingest.start_new_serials(spark, pattern, f"{base}/seen", f"{base}/new", f"{base}/ckpt2", 1).awaitTermination()
+        ingest.start_new_serials(spark, pattern, f"{base}/new", f"{base}/ckpt2", 1).awaitTermination()
 
     run()
     run_new_serials()
@@ -59,5 +59,4 @@ def test_ingest_resumes_exactly_once(spark, scratch):
         "108S1/A_lvr_land_A.csv": (2, 2),
         "108S1/B_lvr_land_B.csv": (1, 1),
         "108S2/A_lvr_land_A.csv": (2, 1),
-        "108S2/E_lvr_land_A.csv": (0, 0),
     }

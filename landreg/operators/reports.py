@@ -416,3 +416,49 @@ def deal_units_decode(rows: DataFrame) -> DataFrame:
         labelled_count("deal_units", "車位").alias("parking"),
         "n",
     )
+
+
+def presale_premium(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Median residential unit price of presales against sales per city and transaction year.
+
+    Rows as in :func:`residential_priced`; the year is the Gregorian transaction
+    year; the file kind says sale (``A``) or presale (``B``). ``premium`` is the
+    presale median over the sale median, minus 1 (null when either is missing).
+    """
+    priced = with_file_city(residential_priced(rows), cities).select(
+        "city", gregorian_year("roc_date").cast("int").alias("year"), file_kind("file_path").alias("_kind"), "unit_price"
+    )
+    per = priced.where(F.col("year").isNotNull()).groupBy("city", "year").agg(
+        F.count_if(F.col("_kind") == "A").alias("n_sale"),
+        F.count_if(F.col("_kind") == "B").alias("n_presale"),
+        F.median(F.when(F.col("_kind") == "A", F.col("unit_price"))).cast("double").alias("median_sale"),
+        F.median(F.when(F.col("_kind") == "B", F.col("unit_price"))).cast("double").alias("median_presale"),
+    )
+    return per.withColumn("premium", F.col("median_presale") / F.col("median_sale") - 1)
+
+
+def tower_share_by_city_year(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Residential rows, tower rows and the tower share per city and registration year, repeats included.
+
+    A health check for the tower job: how much of the residential volume its
+    filter keeps, file year by file year.
+    """
+    from landreg.operators.tower import tower_filter
+
+    flagged = rows.select(
+        city_code("file_path").alias("_code"),
+        (period_year("file_path") + 1911).alias("year"),
+        (F.col("main_use") == F.lit(RESIDENTIAL_USE)).alias("_res"),
+        F.coalesce(tower_filter(), F.lit(False)).alias("_tower"),
+    )
+    per = flagged.groupBy("_code", "year").agg(
+        F.count_if("_res").alias("n_residential"), F.count_if("_tower").alias("n_tower")
+    )
+    named = with_city(per, cities, F.col("_code"))
+    return named.select(
+        "city",
+        F.col("year").cast("int").alias("year"),
+        "n_residential",
+        "n_tower",
+        (F.col("n_tower") / F.col("n_residential")).alias("share"),
+    )

@@ -368,3 +368,13 @@ def main_use_imputation(spark: SparkSession, root: str) -> DataFrame:
 def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly price index per city from repeated sales of the same property."""
     return ix.repeat_sales_index(_rows(spark, root), _cities(spark, root))
+
+
+def presale_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Presale against sale median unit price of residential deals per city and year."""
+    return rp.presale_premium(_rows(spark, root), _cities(spark, root))
+
+
+def tower_share_by_city_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of residential rows that pass the tower filter, per city and registration year."""
+    return rp.tower_share_by_city_year(_rows(spark, root), _cities(spark, root))

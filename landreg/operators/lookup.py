@@ -16,10 +16,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_city(df: DataFrame, cities: DataFrame, code: Column, name: str = "city") -> DataFrame:
-    """Add the city name of ``code`` from ``city_codes`` (null for unknown codes)."""
+def with_city(df: DataFrame, cities: DataFrame, code: Column, name: str = "city", strict: bool = False) -> DataFrame:
+    """Add the city name of ``code`` from ``city_codes``.
+
+    Unknown codes give null, or with ``strict=True`` fail the job with the
+    offending code.
+    """
     dim = cities.select(F.col("city_code").alias("_code"), F.col("city_name").alias(name))
-    return df.withColumn("_code", code).join(dim, "_code", "left").drop("_code")
+    out = df.withColumn("_code", code).join(dim, "_code", "left")
+    if strict:
+        unknown = F.col(name).isNull()
+        out = out.withColumn(
+            name,
+            F.when(unknown, F.raise_error(F.concat(F.lit("unknown city code: "), F.coalesce("_code", F.lit("null")))))
+            .otherwise(F.col(name))
+            .cast("string"),
+        )
+    return out.drop("_code")
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:

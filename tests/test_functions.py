@@ -137,3 +137,13 @@ def test_sql_functions_match_columns(spark):
     tags = spark.createDataFrame([("103_1_A_B",), ("103_1_B_B",), ("108_4_H_B",), ("103_1_Z_A",), ("103_1",)], "t string")
     got = [r[0] for r in tags.select(F.expr("city_from_tag(t)")).collect()]
     assert got == ["台北市", "台中市", "桃園市", None, None]
+
+
+def test_city_lookup_strict(spark):
+    from landreg.operators.lookup import with_city
+
+    cities = spark.createDataFrame([("A", "台北市")], "city_code string, city_name string")
+    df = spark.createDataFrame([("A",), ("Z",)], "c string")
+    assert sorted((r.c, r.city) for r in with_city(df, cities, F.col("c")).collect()) == [("A", "台北市"), ("Z", None)]
+    with pytest.raises(Exception):
+        with_city(df, cities, F.col("c"), strict=True).collect()

@@ -10,7 +10,7 @@ index change between its two quarters (the repeat-sales method):
 
 The least-squares normal equations ``XᵀX b = Xᵀy`` are sums over pairs, so they
 are aggregated by Spark into one small matrix per city (quarters × quarters);
-each city's system is then solved in its own task. The index is ``100·exp(b)``.
+each city's system is then solved in its own task. The price index is ``100·exp(b)``.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def normal_equations(pairs: DataFrame) -> DataFrame:
 
 
 def repeat_sales_index(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """``(city, year, quarter, index, n_pairs)``: the city's price index, 100 in its first quarter with pairs."""
+    """``(city, year, quarter, price_index, n_pairs)``: the city's price index, 100 in its first quarter with pairs."""
 
     def _solve(key, pdf):
         """Solve one city's repeat-sales system on an executor (quarters × quarters).
@@ -99,20 +99,20 @@ def repeat_sales_index(rows: DataFrame, cities: DataFrame) -> DataFrame:
             {
                 "code": code,
                 "q": qs,
-                "index": 100.0 * np.exp(beta),
+                "price_index": 100.0 * np.exp(beta),
                 "n_pairs": counts.astype("int64"),
             }
         )
 
     eq = normal_equations(sale_pairs(sales(rows)))
     solved = eq.groupBy("code").applyInPandas(
-        _solve, "code string, q long, index double, n_pairs long"
+        _solve, "code string, q long, price_index double, n_pairs long"
     )
     named = with_city(solved, cities, F.col("code"))
     return named.select(
         "city",
         ((F.col("q") / 4).cast("int") + 1911).alias("year"),
         ((F.col("q") % 4) + 1).cast("int").alias("quarter"),
-        "index",
+        "price_index",
         "n_pairs",
     )

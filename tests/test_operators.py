@@ -141,3 +141,28 @@ def test_stratified_sample_reproducible_and_balanced(spark, data_root):
     kept = Counter((fp.split("/")[-1].split("_")[0], fp.split("/")[-2]) for fp in (r.file_path for r in a))
     for key, n in strata.items():
         assert abs(kept[key] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_repeat_sales_index_recovers_known_index(spark):
+    # Made-up resales: prices follow an exact index (x1.0, x1.1, x1.21, x0.9 over four quarters
+    # of ROC year 108) for several addresses, plus a range address and a land-only row that must not count.
+    from landreg.operators.indices import repeat_sales_index
+
+    true = {1: 1.0, 2: 1.1, 3: 1.21, 4: 0.9}
+    months = {1: "02", 2: "05", 3: "08", 4: "11"}
+    rows = []
+    k = 0
+    for a, base in enumerate([100000, 150000, 90000]):
+        for q in (1, 2, 3, 4):
+            if (a + q) % 4 == 0:
+                continue
+            k += 1
+            rows.append((f"d/108S{q}/A_lvr_land_A.csv", f"S{k}", f"路{a}號", f"108{months[q]}10", str(round(base * true[q]))))
+    rows.append(("d/108S1/A_lvr_land_A.csv", "X1", "路1~30號", "1080210", "100000"))
+    rows.append(("d/108S4/A_lvr_land_A.csv", "X2", "路1~30號", "1081110", "900000"))
+    df = spark.createDataFrame(rows, "file_path string, serial_no string, address string, roc_date string, unit_price_ntd_m2 string")
+    cities = spark.createDataFrame([("A", "台北市")], "city_code string, city_name string")
+    got = {(r.year, r.quarter): r.price_index for r in repeat_sales_index(df, cities).collect()}
+    assert set(got) == {(2019, q) for q in true}
+    for q, v in true.items():
+        assert abs(got[(2019, q)] - 100 * v) < 1e-3 * 100

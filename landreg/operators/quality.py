@@ -73,12 +73,12 @@ def split_valid(rows: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def write_validated(rows: DataFrame, cities: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write the typed table and the quarantine table, replacing earlier output.
+    """Write the typed table and the quarantine table to new paths.
 
     Each write scans its own columns of the source again rather than caching
     the whole input; the rule is deterministic, so the two writes partition the
     input exactly.
     """
     valid, quarantine = split_valid(rows, cities)
-    valid.write.mode("overwrite").parquet(valid_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.parquet(valid_path)
+    quarantine.write.parquet(quarantine_path)

@@ -83,6 +83,6 @@ def upsert(state_path: str | None, rows: DataFrame, new_state_path: str) -> tupl
     if state_path is not None:
         cur = merge_current(spark.read.parquet(f"{state_path}/current"), cur)
         ver = merge_versions(spark.read.parquet(f"{state_path}/versions"), ver)
-    cur.write.mode("overwrite").parquet(f"{new_state_path}/current")
-    ver.write.mode("overwrite").parquet(f"{new_state_path}/versions")
+    cur.write.parquet(f"{new_state_path}/current")
+    ver.write.parquet(f"{new_state_path}/versions")
     return spark.read.parquet(f"{new_state_path}/current"), spark.read.parquet(f"{new_state_path}/versions")

@@ -220,8 +220,8 @@ def with_period(parsed: DataFrame) -> DataFrame:
 
 
 def write_parsed(parsed: DataFrame, path: str) -> None:
-    """Write parsed lines as a Parquet table partitioned by period folder, replacing earlier output."""
-    with_period(parsed).write.mode("overwrite").partitionBy("period").parquet(path)
+    """Write parsed lines as a new Parquet table partitioned by period folder."""
+    with_period(parsed).write.partitionBy("period").parquet(path)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

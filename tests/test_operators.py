@@ -166,3 +166,17 @@ def test_repeat_sales_index_recovers_known_index(spark):
     assert set(got) == {(2019, q) for q in true}
     for q, v in true.items():
         assert abs(got[(2019, q)] - 100 * v) < 1e-3 * 100
+
+
+def test_validation_splits_every_row(spark, data_root, scratch):
+    from landreg.operators.quality import TYPED_COLUMNS, write_validated
+
+    sf = os.path.join(data_root, "odd")
+    rows = load(spark, sf, "deal_rows")
+    write_validated(rows, load(spark, sf, "city_codes"), f"{scratch}/typed", f"{scratch}/quarantine")
+    typed = spark.read.parquet(f"{scratch}/typed")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert typed.columns == TYPED_COLUMNS
+    assert typed.count() + quarantine.count() == rows.count()
+    assert quarantine.count() > 0 and quarantine.where(F.col("reason").isNull()).count() == 0
+    assert quarantine.drop("reason").columns == rows.columns

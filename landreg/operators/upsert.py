@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from landreg.functions import digits_int, period_index
 
-OUTPUT_COLUMNS = ["serial_no", "file_path", "roc_date", "total_price_ntd", "unit_price_ntd_m2", "note", "versions"]
-
-
 def _row_hash(columns: list[str]) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in columns])
 

@@ -8,20 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Only the columns a job names are read: Parquet scans prune the rest.
-TABLES = (
-    "deal_rows",
-    "deal_parking",
-    "deal_lines",
-    "deal_files",
-    "deal_archives",
-    "city_codes",
-    "download_profiles",
-)
-
-
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<root>/<name>.parquet``."""
+    """The table ``name`` stored as ``<root>/<name>.parquet``; scans read only the columns a job uses."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from landreg.functions import digits_int, period_index
 
+
 def _row_hash(columns: list[str]) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in columns])
 

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<root>/<name>.parquet``; scans read only the columns a job uses."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))

@@ -71,8 +71,14 @@ def source_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_date_events(spark: SparkSession, root: str) -> DataFrame:
-    """One record per city and date with its sorted distinct tower events."""
-    return ns.city_date_events(_flat(spark, root))
+    """One record per city and date with its sorted distinct tower events.
+
+    The records are written as JSON Lines, one folder per city, below the
+    checkpoint root, and returned as read back.
+    """
+    path = scratch_path(spark, "city-date-events")
+    ns.write_city_date_events(ns.city_date_events(_flat(spark, root)), path)
+    return ns.read_city_date_events(spark, path)
 
 
 def city_documents_drop_oldest(spark: SparkSession, root: str) -> DataFrame:

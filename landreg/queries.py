@@ -348,8 +348,8 @@ def unit_price_model(spark: SparkSession, root: str, last_train_year: int = 109)
     The trained pipeline is saved below the checkpoint root with its feature list.
     """
     train, test = md.split_by_year(_rows(spark, root), last_train_year)
-    model = md.train_unit_price_model(train)
-    md.save_with_metadata(spark, model, scratch_path(spark, "unit-price-model"), {"features": md.unit_price_features()})
+    model = md.train_unit_price_model(train, last_train_year)
+    md.save_price_model(spark, model, scratch_path(spark, "unit-price-model"))
     return md.predict_unit_price(model, test)
 
 

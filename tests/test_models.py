@@ -21,10 +21,10 @@ def rows(spark, data_root):
 
 def test_unit_price_model_beats_group_median(spark, rows, scratch):
     train, test = md.split_by_year(rows, 109)
-    model = md.train_unit_price_model(train)
-    md.save_with_metadata(spark, model, f"{scratch}/m", {"features": md.unit_price_features()})
-    loaded, meta = md.load_with_metadata(spark, f"{scratch}/m")
-    assert meta["features"] == md.unit_price_features()
+    model = md.train_unit_price_model(train, 109)
+    md.save_price_model(spark, model, f"{scratch}/m")
+    loaded = md.load_price_model(spark, f"{scratch}/m")
+    assert loaded.features() == model.features() and loaded.grouping == model.grouping
     pred = md.predict_unit_price(loaded, test).collect()
 
     def usable(df):

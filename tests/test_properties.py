@@ -109,3 +109,11 @@ def test_manifest_from_lists_and_helpers(spark, data_root):
     b = spark.createDataFrame([(2, "d/103S1/A_lvr_land_A.csv")], "y int, p string")
     assert union_all(a, a).count() == 2 and union_all(a, b.select("p", "y")).columns == ["file_path", "x"]
     assert with_source_tag(a).first().source_tag == "103_1_A_A"
+
+
+def test_command_line_lists_every_job():
+    from landreg.__main__ import jobs
+
+    names = jobs()
+    assert {"tower_deals", "files_to_city_json", "sql_text"} & set(names) == {"tower_deals"}
+    assert len(names) >= 50

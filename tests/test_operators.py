@@ -180,3 +180,12 @@ def test_validation_splits_every_row(spark, data_root, scratch):
     assert typed.count() + quarantine.count() == rows.count()
     assert quarantine.count() > 0 and quarantine.where(F.col("reason").isNull()).count() == 0
     assert quarantine.drop("reason").columns == rows.columns
+
+
+def test_mark_runs_matches_date_runs(spark, data_root):
+    from landreg.operators.nesting import date_run_ids, mark_runs
+
+    ordered = q.tower_deals(spark, os.path.join(data_root, "sf0.001"))
+    a = {(r.pos, r.run_id, r.is_break) for r in date_run_ids(ordered).collect()}
+    b = {(r.pos, r.run_id, r.is_break) for r in mark_runs(ordered, "date", ["city"], "pos").collect()}
+    assert a == b

@@ -149,3 +149,14 @@ def test_zip_members_round_trip(spark, scratch):
     df = spark.createDataFrame([("landing/b/zip/108S1.zip", bytearray(buf.getvalue()))], "archive_path string, content binary")
     got = {r.member: (r.period, r.n_bytes, bytes(r.content)) for r in zip_members(df).collect()}
     assert got == {k: ("108S1", len(v), v) for k, v in payload.items() if not k.endswith("/")}
+
+
+def test_single_json_array(spark, scratch):
+    from landreg.sinks.json_parts import write_json_array
+
+    docs = spark.createDataFrame(
+        [("台北市", json.dumps(DEFAULT_DOCS[3], ensure_ascii=False)), ("高雄市", json.dumps(DEFAULT_DOCS[0], ensure_ascii=False))],
+        "city string, doc string",
+    )
+    path = write_json_array(docs, os.path.join(scratch, "one"))
+    assert read_json(path) == [DEFAULT_DOCS[0], DEFAULT_DOCS[3]]

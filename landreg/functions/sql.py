@@ -78,7 +78,11 @@ def register_functions(spark: SparkSession, cities: DataFrame) -> None:
 
 
 # The tower query as one SQL statement over a ``deal_rows`` view, using the
-# registered decoders. The source tag is built from the path as the job stamps it.
+# registered decoders. The source tag is built from the path as the job stamps
+# it. A row's position is the number of rows in cities before its own, plus the
+# rows of earlier dates in its city, plus its number within its (city, date)
+# group; each window runs over one row per city, one row per date of a city, or
+# one (city, date) group, so no window gathers the whole result in one task.
 TOWER_DEALS_SPARK_SQL = """
 WITH tagged AS (
     SELECT
@@ -95,11 +99,26 @@ flat AS (
     SELECT DISTINCT city_from_tag(source_tag) AS city, roc_to_iso(roc_date) AS date,
         building_type AS type, district
     FROM tagged
+),
+per_date AS (SELECT city, date, count(*) AS n FROM flat GROUP BY city, date),
+per_city AS (SELECT city, sum(n) AS n FROM per_date GROUP BY city),
+city_offsets AS (
+    SELECT city, coalesce(sum(n) OVER (
+        ORDER BY city DESC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS city_off
+    FROM per_city
+),
+date_offsets AS (
+    SELECT city, date, coalesce(sum(n) OVER (
+        PARTITION BY city ORDER BY date DESC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS date_off
+    FROM per_date
+),
+numbered AS (
+    SELECT city, date, type, district,
+        row_number() OVER (PARTITION BY city, date ORDER BY type ASC NULLS FIRST, district ASC NULLS FIRST) AS rn
+    FROM flat
 )
-SELECT
-    CAST(row_number() OVER (
-        ORDER BY city DESC NULLS LAST, date DESC NULLS LAST, type ASC NULLS FIRST, district ASC NULLS FIRST
-    ) AS BIGINT) AS pos,
-    city, date, type, district
-FROM flat
+SELECT CAST(c.city_off + d.date_off + r.rn AS BIGINT) AS pos, r.city, r.date, r.type, r.district
+FROM numbered r
+JOIN date_offsets d ON r.city <=> d.city AND r.date <=> d.date
+JOIN city_offsets c ON r.city <=> c.city
 """

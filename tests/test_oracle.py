@@ -43,3 +43,10 @@ def test_tower_positions_are_ordered(spark, data_root):
         return (desc(r.city), desc(r.date), asc(r.type), asc(r.district))
 
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+def test_sql_form_positions_equal_dataframe_form(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    a = sorted(map(tuple, q.tower_deals(spark, sf).collect()))
+    b = sorted(map(tuple, q.tower_deals_sql(spark, sf).collect()))
+    assert a == b

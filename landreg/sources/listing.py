@@ -50,7 +50,7 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
         (
             str(s.getPath().toString()),
             int(s.getLen()),
-            dt.datetime.fromtimestamp(s.getModificationTime() / 1000.0, tz=dt.timezone.utc).replace(tzinfo=None),
+            dt.datetime.fromtimestamp(s.getModificationTime() / 1000.0, tz=dt.timezone.utc),
         )
         for s in statuses
         if s.isFile()

@@ -60,3 +60,21 @@ def test_ingest_resumes_exactly_once(spark, scratch):
         "108S1/B_lvr_land_B.csv": (1, 1),
         "108S2/A_lvr_land_A.csv": (2, 1),
     }
+
+
+def test_utc_month_start_ignores_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from landreg.streaming.ingest import utc_month_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Taipei")
+        # 2019-03-31 20:00 UTC is already April in Taipei; its UTC month is March.
+        df = spark.createDataFrame([(1554062400,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+        got = df.select(F.unix_timestamp(utc_month_start(F.col("t"))).alias("m")).first().m
+        assert got == int(dt.datetime(2019, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -34,7 +34,7 @@ def roc_year(text: Column | str) -> Column:
 
 def gregorian_year(text: Column | str) -> Column:
     """Gregorian year (ROC year + 1911) as BIGINT, null when the year part is unusable."""
-    return (roc_year(text) + ROC_EPOCH_OFFSET).try_cast("bigint")
+    return F.try_add(roc_year(text), F.lit(ROC_EPOCH_OFFSET)).try_cast("bigint")
 
 
 def roc_to_iso(text: Column | str, strict: bool = False) -> Column:
@@ -46,7 +46,7 @@ def roc_to_iso(text: Column | str, strict: bool = False) -> Column:
     s = _col(text)
     y = roc_year_text(s)
     iso = F.concat(
-        (y.try_cast("decimal(38,0)") + ROC_EPOCH_OFFSET).cast("decimal(38,0)").cast("string"),
+        F.try_add(y.try_cast("decimal(38,0)"), F.lit(ROC_EPOCH_OFFSET)).try_cast("decimal(38,0)").cast("string"),
         F.lit("-"),
         F.substring(s, -4, 2),
         F.lit("-"),

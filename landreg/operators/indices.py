@@ -24,7 +24,7 @@ from landreg.operators.ordered import with_previous
 
 def sales(rows: DataFrame) -> DataFrame:
     """One sale per serial (latest registered version) with property key, transaction quarter and unit price."""
-    tq = roc_year("roc_date").cast("bigint") * 4 + ((roc_month("roc_date") - 1) / 3).cast("bigint")
+    tq = F.try_add(F.try_multiply(roc_year("roc_date").try_cast("bigint"), F.lit(4)), ((roc_month("roc_date") - 1) / 3).cast("bigint"))
     keyed = rows.select(
         "serial_no",
         city_code("file_path").alias("code"),

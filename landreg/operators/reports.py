@@ -177,7 +177,7 @@ def rolling_deal_counts(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def lag_quarters(file_path: Column | str = "file_path", roc_date: Column | str = "roc_date") -> Column:
     """Quarters between the transaction date and the registering file's period (null when undecidable)."""
-    ty = roc_year(roc_date).cast("bigint")
+    ty = roc_year(roc_date).try_cast("bigint")
     tm = roc_month(roc_date)
     tq = ty * 4 + ((tm - 1) / 3).cast("bigint") + 1
     fq = period_year(file_path).cast("bigint") * 4 + period_quarter(file_path)
@@ -273,7 +273,7 @@ def parking_orphans(parking: DataFrame, rows: DataFrame) -> DataFrame:
 
 def building_age_at_sale(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Average and maximum building age at transaction per city and building type."""
-    age = (roc_year("roc_date") - roc_year("completed_roc")).cast("int")
+    age = F.try_subtract(roc_year("roc_date"), roc_year("completed_roc")).try_cast("int")
     aged = with_file_city(rows.distinct(), cities).withColumn("_age", age).where(F.col("_age") >= 0)
     return aged.groupBy("city", "building_type").agg(
         F.count(F.lit(1)).alias("n"),

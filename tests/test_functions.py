@@ -147,3 +147,11 @@ def test_city_lookup_strict(spark):
     assert sorted((r.c, r.city) for r in with_city(df, cities, F.col("c")).collect()) == [("A", "台北市"), ("Z", None)]
     with pytest.raises(Exception):
         with_city(df, cities, F.col("c"), strict=True).collect()
+
+
+def test_overlong_years_give_null_not_errors(spark):
+    from landreg.functions import gregorian_year
+
+    text = "9" * 38 + "0101"
+    row = spark.createDataFrame([(text,)], "t string").select(roc_to_iso("t").alias("iso"), gregorian_year("t").alias("y")).first()
+    assert row.y is None

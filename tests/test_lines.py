@@ -105,3 +105,15 @@ def test_odd_lines_made_up(spark):
     }
     assert {r.line_no for r in ln.drop_banner(lines).collect()} == {2, 3, 4, 5, 6, 7}
     assert {(r.line_no, r.n_fields) for r in ln.malformed_lines(lines).collect()} == {(6, 1), (7, 3)}
+
+
+def test_parse_lines_on_odd_tables(spark, data_root):
+    sf = os.path.join(data_root, "odd")
+    if not os.path.isdir(sf):
+        pytest.skip("no odd tables")
+    lines = load(spark, sf, "deal_lines")
+    parsed, _layouts, malformed, *_rest = brute_force(lines.collect())
+    got = {(r.file_path, r.line_no): dict(r.fields) for r in ln.parse_lines(lines).collect()}
+    assert got == parsed
+    got_bad = {(r.file_path, r.line_no): (r.n_fields, r.n_header) for r in ln.malformed_lines(lines).collect()}
+    assert got_bad == malformed

@@ -5,12 +5,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landreg.llm import near_text
+from landreg.llm import language, mixture, near_text, near_vectors, nearest, packing, personal_data, secret_scan, sharding, warc
 from landreg.tables import load
 
+SHARDS = 16
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def _span_report(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
+    """Per row of (doc_id, spans): counts and a digest of the spans of the ``base`` kinds, and all spans as text."""
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(_listed(of(*base)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of several permitted lengths holding every document."""
+    return packing.pack(load(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, predicted from its text; a quarter of the documents is held out of training."""
+    docs = load(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language.fit(docs.where(~held_out))
+    return language.predict(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document, with the shard it would have after one more shard was added."""
+    tree = sharding.even_tree(SHARDS)
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    placed = sharding.shard_documents(docs, tree)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of(F.col("doc_id"), sharding.with_shard(tree, SHARDS)).alias("grown_shard"),
+    )
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mixture of all sources by weight takes from each document."""
+    drawn = mixture.with_copies(load(spark, root, "documents").select("doc_id", "text", "source"))
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all spans."""
+    docs = load(spark, root, "documents")
+    return _span_report(docs.select("doc_id", personal_data.personal_data("text").alias("spans")), ("email", "ip", "card", "phone"))
+
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by three quarters or more."""
     return near_text.near_duplicate_groups(load(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts per kind and all spans."""
+    return _span_report(secret_scan.find_secrets(load(spark, root, "documents")), ("assign", "access", "hex"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every vector whose id is divisible by 20."""
+    vectors = load(spark, root, "embeddings")
+    return nearest.nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return near_vectors.near_duplicate_vectors(load(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives and read back, equal pages stored once."""
+    return warc.round_trip(load(spark, root, "pages"))

@@ -150,7 +150,7 @@ class _Members:
                 raise ValueError("the archive ends within a record")
             given, asked = self.data[self.at : self.at + 16384] if most else self.data[self.at :], True
             out = self.unpacker.decompress(given, most)
-            left = len(self.unpacker.unconsumed_tail) + len(self.unpacker.unused_data)
+            left = len(self.unpacker.unused_data if self.unpacker.eof else self.unpacker.unconsumed_tail)
             self.at += len(given) - left
             self.taken += len(given) - left
             if out:

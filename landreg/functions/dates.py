@@ -29,7 +29,7 @@ def roc_year_text(text: Column | str) -> Column:
 def roc_year(text: Column | str) -> Column:
     """ROC year as DECIMAL(38,0): the part before the last four characters, ASCII digits only."""
     y = roc_year_text(text)
-    return F.when(y.rlike("^[0-9]+$"), y.try_cast("decimal(38,0)"))
+    return F.when(y.rlike(r"^[0-9]+\z"), y.try_cast("decimal(38,0)"))
 
 
 def gregorian_year(text: Column | str) -> Column:
@@ -52,7 +52,7 @@ def roc_to_iso(text: Column | str, strict: bool = False) -> Column:
         F.lit("-"),
         F.substring(s, -2, 2),
     )
-    out = F.when(y.rlike("^[0-9]+$"), iso)
+    out = F.when(y.rlike(r"^[0-9]+\z"), iso)
     if strict:
         return F.coalesce(
             out, F.raise_error(F.concat(F.lit("undecodable ROC date: "), F.coalesce(s, F.lit("null")))).cast("string")
@@ -79,5 +79,5 @@ def roc_month(text: Column | str) -> Column:
     """Month 1..12 of a ROC date (the two characters after the year), null when missing or out of range."""
     s = _col(text)
     m = F.substring(s, -4, 2)
-    v = F.when(m.rlike("^[0-9]{2}$") & (F.length(s) > 4), m.cast("int"))
+    v = F.when(m.rlike(r"^[0-9]{2}\z") & (F.length(s) > 4), m.cast("int"))
     return F.when((v >= 1) & (v <= 12), v)

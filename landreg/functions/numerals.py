@@ -44,7 +44,7 @@ def _stripped(text: Column) -> Column:
 
 
 def _digits_only(s: Column) -> Column:
-    return s.rlike(f"^[0-9{FULL_WIDTH_DIGITS}]+$")
+    return s.rlike(rf"^[0-9{FULL_WIDTH_DIGITS}]+\z")
 
 
 def _digit_before_first(s: Column, mark: str) -> tuple[Column, Column]:

@@ -38,14 +38,14 @@ def period(path: Column | str) -> Column:
 def period_year(path: Column | str) -> Column:
     """ROC year of the period folder (digits before 'S'), as INT."""
     y = F.substring_index(period(path), "S", 1)
-    return F.when(y.rlike("^[0-9]+$"), y.try_cast("int"))
+    return F.when(y.rlike(r"^[0-9]+\z"), y.try_cast("int"))
 
 
 def period_quarter(path: Column | str) -> Column:
     """Quarter of the period folder (digits after 'S'), as INT."""
     p = period(path)
     q = F.substring_index(p, "S", -1)
-    return F.when((F.instr(p, "S") > 0) & q.rlike("^[0-9]+$"), q.try_cast("int"))
+    return F.when((F.instr(p, "S") > 0) & q.rlike(r"^[0-9]+\z"), q.try_cast("int"))
 
 
 def period_index(path: Column | str) -> Column:

@@ -30,7 +30,7 @@ def parse_floors_sql(t: str = "t") -> str:
     ld = _digit(f"substring({s}, -1, 1)")
     return (
         f"CASE WHEN {t} IS NULL THEN 1 "
-        f"WHEN {s} RLIKE '^[0-9{FULL_WIDTH_DIGITS}]+$' "
+        f"WHEN {s} RLIKE '^[0-9{FULL_WIDTH_DIGITS}]+\\\\z' "
         f"THEN try_cast(translate({s}, '{FULL_WIDTH_DIGITS}', '0123456789') AS INT) "
         f"WHEN {hi} > 0 AND {hd} = 0 THEN CAST(NULL AS INT) "
         f"ELSE CAST((CASE WHEN {hi} > 0 THEN {hd} * 100 ELSE 0 END) "
@@ -42,7 +42,7 @@ def parse_floors_sql(t: str = "t") -> str:
 def roc_to_iso_sql(t: str = "t") -> str:
     y = f"substring({t}, 1, length({t}) - 4)"
     return (
-        f"CASE WHEN length({t}) > 4 AND {y} RLIKE '^[0-9]+$' "
+        f"CASE WHEN length({t}) > 4 AND {y} RLIKE '^[0-9]+\\\\z' "
         f"THEN concat(CAST(CAST(try_cast({y} AS DECIMAL(38,0)) + 1911 AS DECIMAL(38,0)) AS STRING), "
         f"'-', substring({t}, -4, 2), '-', substring({t}, -2, 2)) END"
     )
@@ -77,7 +77,7 @@ def register_functions(spark: SparkSession, cities: DataFrame) -> None:
     )
 
 
-# The tower query as one SQL statement over a ``deal_rows`` view, using the
+# The tower query as one SQL statement over a table ``deal_rows``, using the
 # registered decoders. The source tag is built from the path as the job stamps
 # it. A row's position is the number of rows in cities before its own, plus the
 # rows of earlier dates in its city, plus its number within its (city, date)
@@ -88,11 +88,11 @@ WITH tagged AS (
     SELECT
         concat_ws('_',
             translate(substring_index(substring_index(translate(file_path, '\\\\', '/'), '/', -2), '/', 1), 'S', '_'),
-            substring(substring_index(substring_index(translate(file_path, '\\\\', '/'), '/', -1), '.', 1), 1, 1),
+            substring_index(substring_index(translate(file_path, '\\\\', '/'), '/', -1), '_', 1),
             substring(substring_index(substring_index(translate(file_path, '\\\\', '/'), '/', -1), '.', 1), -1, 1)
         ) AS source_tag,
         roc_date, building_type, district
-    FROM deal_rows
+    FROM {deal_rows}
     WHERE main_use = '住家用' AND startswith(building_type, '住宅大樓') AND parse_floors(total_floors) >= 13
 ),
 flat AS (

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-# One CSV field, starting at the line start or right after a comma: a double-quoted
-# field (inner quotes doubled) that ends at a comma or the end of the line; a quoted
-# field left open, which runs to the end of the line; or else any run of non-comma
-# characters.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
+# One CSV field, starting at the line start or right after a comma: characters other
+# than commas, and quoted stretches that may hold commas. A quote left open runs to
+# the end of the line.
+CSV_FIELD_PATTERN = r'(?<=^|,)((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +20,13 @@ def _col(c: Column | str) -> Column:
 def digits_int(text: Column | str, type_: str = "bigint") -> Column:
     """Integer of a non-empty string of ASCII digits, null for anything else."""
     s = _col(text)
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast(type_))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast(type_))
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A 256-bit digest of a row of texts; null differs from every text, and lengths keep neighbours apart."""
+    marked = (F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns)
+    return F.sha2(F.concat(*marked), 256)
 
 
 def is_blank(text: Column | str) -> Column:

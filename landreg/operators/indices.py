@@ -31,7 +31,7 @@ def sales(rows: DataFrame) -> DataFrame:
         "address",
         tq.alias("tq"),
         digits_int("unit_price_ntd_m2").alias("price"),
-        period_index("file_path").alias("_p"),
+        F.struct(period_index("file_path"), digits_int("unit_price_ntd_m2"), "address", tq).alias("_p"),
     )
     latest = keyed.groupBy("serial_no").agg(F.max_by(F.struct("code", "address", "tq", "price"), "_p").alias("s"))
     return latest.select("serial_no", "s.*").where(

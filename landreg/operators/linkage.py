@@ -6,15 +6,9 @@ unique and never link. Properties are the connected components of these links;
 a serial with no link is a property of its own, identified by its smallest
 serial (by UTF-8 bytes).
 
-Links are never materialised as pairs: each (city, address) group is a hub,
-and components are found by alternating minimum-label propagation over the
-serial-to-hub membership table: every hub takes the smallest label of its
-serials, every serial the smallest label of its hubs, until nothing changes.
-Each round is two aggregations whose partial (map-side) step absorbs a hub
-holding a third of all rows. Labels only ever decrease, so the loop ends after
-at most as many rounds as the longest chain of links. Each round's labels are
-written as a reliable checkpoint, so a lost executor never replays earlier
-rounds.
+Links are never materialised as pairs: every serial of a (city, address) group
+is linked to the group's smallest one, found by an aggregation whose partial
+(map-side) step absorbs a group holding a third of all rows.
 """
 
 from __future__ import annotations
@@ -23,41 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreg.functions import city_code
-from landreg.tables import checkpoint_root
+from landreg.operators.components import connected_components
+from landreg.tables import written
 
 
 def memberships(rows: DataFrame) -> DataFrame:
-    """Distinct ``(serial_no, hub)`` pairs: a serial's city-and-address groups that can link."""
+    """Distinct ``(serial_no, code, address)``: the city-and-address groups through which a serial can link."""
     linkable = rows.where(F.col("address").isNotNull() & (F.instr("address", "~") == 0))
-    return linkable.select(
-        "serial_no", F.struct(city_code("file_path").alias("code"), F.col("address")).alias("hub")
-    ).distinct()
-
-
-def connected_labels(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """``(serial_no, label)``: the smallest serial of each serial's component."""
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("serial_no", F.col("serial_no").alias("label"))
-    while True:
-        hub_min = members.join(labels, "serial_no").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        proposed = members.join(hub_min, "hub").groupBy("serial_no").agg(F.min("hub_label").alias("proposed"))
-        updated = labels.join(proposed, "serial_no", "left").select(
-            "serial_no",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("serial_no", "label")
-        if changed == 0:
-            return labels
+    return linkable.select("serial_no", F.coalesce(city_code("file_path"), F.lit("")).alias("code"), "address").distinct()
 
 
 def property_linkage(rows: DataFrame) -> DataFrame:
     """One row per serial: its property id (smallest serial of its component) and the component size."""
-    nodes = rows.select("serial_no").distinct()
-    labels = connected_labels(nodes, memberships(rows))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_serials"))
-    return labels.join(sizes, "label").select(
-        "serial_no", F.col("label").alias("property_id"), F.col("n_serials").cast("long").alias("n_serials")
-    )
+    members = written(memberships(rows), "linkage-members")
+    shared = members.groupBy("code", "address").agg(F.min("serial_no").alias("first"), F.max("serial_no").alias("last"))
+    links = members.join(written(shared.where("first < last"), "linkage-shared"), ["code", "address"]).select("serial_no", "first")
+    groups = connected_components(links).toDF("serial_no", "property_id")
+    labels = rows.select("serial_no").distinct().join(groups, "serial_no", "left")
+    labels = labels.select("serial_no", F.coalesce("property_id", "serial_no").alias("property_id"))
+    sizes = labels.groupBy("property_id").agg(F.count(F.lit(1)).cast("long").alias("n_serials"))
+    return labels.join(sizes, "property_id").select("serial_no", "property_id", "n_serials")

@@ -27,11 +27,11 @@ TYPED_COLUMNS = [
     "unit_price_ntd_m2",
     "building_area_m2",
 ]
-AREA_PATTERN = r"^[0-9]{1,10}(\.[0-9]{1,2})?$"
+AREA_PATTERN = r"^[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 
 def _digits_or_null(c: Column) -> Column:
-    return c.isNull() | c.rlike("^[0-9]+$")
+    return c.isNull() | digits_int(c).isNotNull()
 
 
 def failed_rule(rows_cols: dict[str, Column] | None = None) -> Column:

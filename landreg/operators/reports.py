@@ -3,8 +3,8 @@
 All reports are hash aggregates with map-side partial aggregation, so a hot
 key (a district or city holding a third of all rows) only ever costs one
 pre-aggregated row per task. Where a report counts "rows identical in all
-columns once", the exact duplicates are removed first with a distinct over
-every column. Small per-group results (one row per city, district or period)
+columns once", the exact duplicates are removed first; a digest stands for the
+whole row there, so long notes aren't shuffled. Small per-group results (one row per city, district or period)
 are joined back; the planner broadcasts them once their size is known.
 """
 
@@ -30,7 +30,7 @@ from landreg.functions import (
     roc_year,
     source_tag,
 )
-from landreg.functions.text import is_blank
+from landreg.functions.text import is_blank, row_digest
 from landreg.operators.lookup import with_city
 from landreg.operators.tower import RESIDENTIAL_USE
 
@@ -38,6 +38,11 @@ from landreg.operators.tower import RESIDENTIAL_USE
 FLOOR_BANDS = (0, 1, 6, 11, 13, 21, 31)
 
 
+def distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of ``rows``, with rows that are equal in every column of the table taken once."""
+    return rows.select(row_digest(rows.columns).alias("_row"), *columns).distinct().drop("_row")
+
+
 def with_file_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows with ``city``: the city name of the code before the first '_' of the file name."""
     return with_city(rows, cities, city_code("file_path"))
@@ -45,12 +50,9 @@ def with_file_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def residential_priced(rows: DataFrame) -> DataFrame:
     """Distinct residential rows with a positive unit price, as ``unit_price`` BIGINT."""
-    return (
-        rows.distinct()
-        .where(F.col("main_use") == F.lit(RESIDENTIAL_USE))
-        .withColumn("unit_price", digits_int("unit_price_ntd_m2"))
-        .where(F.col("unit_price") > 0)
-    )
+    homes = rows.where((F.col("main_use") == F.lit(RESIDENTIAL_USE)) & (digits_int("unit_price_ntd_m2") > 0))
+    once = distinct_rows(homes, "file_path", "district", "roc_date", "unit_price_ntd_m2")
+    return once.withColumn("unit_price", digits_int("unit_price_ntd_m2"))
 
 
 def floor_text_decode(rows: DataFrame) -> DataFrame:
@@ -97,8 +99,8 @@ def tower_events_by_city_quarter(flat: DataFrame) -> DataFrame:
     per group counts distinct events.
     """
     year = F.substring_index("date", "-", 1).try_cast("int")
-    month = F.substring(F.substring_index("date", "-", -2), 1, 2)
-    m = F.when(month.rlike("^[0-9]{2}$"), month.cast("int"))
+    month = F.col("date").substr(F.instr("date", "-") + 1, F.lit(2))
+    m = F.when(month.rlike(r"^[0-9]{2}\z"), month.cast("int"))
     quarter = F.when((m >= 1) & (m <= 12), ((m - 1) / 3).cast("int") + 1)
     return (
         flat.select("city", year.alias("year"), quarter.cast("int").alias("quarter"), "date", "type", "district")
@@ -110,22 +112,20 @@ def tower_events_by_city_quarter(flat: DataFrame) -> DataFrame:
 def deal_volume_by_file(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows, distinct serials, summed prices and unreadable prices per period, city and file kind."""
     price = digits_int("total_price_ntd", "decimal(38,0)")
-    keyed = rows.select(
+    keyed = with_file_city(rows, cities).select(
         period("file_path").alias("period"),
-        city_code("file_path").alias("_code"),
+        "city",
         file_kind("file_path").alias("kind"),
         "serial_no",
         price.alias("_price"),
     )
-    agg = keyed.groupBy("period", "_code", "kind").agg(
+    agg = keyed.groupBy("period", "city", "kind").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("serial_no").alias("n_serials"),
         F.coalesce(F.sum("_price"), F.lit(0)).cast("decimal(38,0)").alias("total_ntd"),
         F.count_if(F.col("_price").isNull()).alias("n_bad_price"),
     )
-    return with_city(agg, cities, F.col("_code")).select(
-        "period", "city", "kind", "n_rows", "n_serials", "total_ntd", "n_bad_price"
-    )
+    return agg
 
 
 def unit_price_by_district(rows: DataFrame, cities: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def unit_price_by_district(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def yoy_unit_price(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Median residential unit price per city and Gregorian transaction year, with year-on-year change."""
-    priced = with_file_city(residential_priced(rows), cities).withColumn("year", gregorian_year("roc_date"))
+    priced = with_file_city(residential_priced(rows), cities).withColumn("year", gregorian_year("roc_date").try_cast("int"))
     yearly = (
         priced.where(F.col("year").isNotNull())
         .groupBy("city", "year")
@@ -163,21 +163,20 @@ def yoy_unit_price(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def rolling_deal_counts(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Distinct deals per city and registration quarter, with the trailing four-quarter total."""
-    keyed = rows.select(
-        city_code("file_path").alias("_code"),
+    keyed = with_file_city(rows, cities).select(
+        "city",
         period("file_path").alias("period"),
         period_index("file_path").alias("_q"),
         "serial_no",
     )
-    per = keyed.groupBy("_code", "period", "_q").agg(F.count_distinct("serial_no").alias("n_deals"))
-    named = with_city(per, cities, F.col("_code"))
+    per = keyed.groupBy("city", "period", "_q").agg(F.count_distinct("serial_no").alias("n_deals"))
     w = Window.partitionBy("city").orderBy("_q").rangeBetween(-3, 0)
-    return named.select("city", "period", "n_deals", F.sum("n_deals").over(w).alias("n_last4"))
+    return per.select("city", "period", "n_deals", F.sum("n_deals").over(w).alias("n_last4"))
 
 
 def lag_quarters(file_path: Column | str = "file_path", roc_date: Column | str = "roc_date") -> Column:
     """Quarters between the transaction date and the registering file's period (null when undecidable)."""
-    ty = roc_year(roc_date).try_cast("bigint")
+    ty = roc_year(roc_date).try_cast("int").cast("bigint")
     tm = roc_month(roc_date)
     tq = ty * 4 + ((tm - 1) / 3).cast("bigint") + 1
     fq = period_year(file_path).cast("bigint") * 4 + period_quarter(file_path)
@@ -186,11 +185,9 @@ def lag_quarters(file_path: Column | str = "file_path", roc_date: Column | str =
 
 def registration_lag(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Distribution of registration lag in quarters per city, exact duplicate rows once."""
-    lagged = rows.distinct().select(city_code("file_path").alias("_code"), lag_quarters().alias("lag_quarters"))
-    per = lagged.where(F.col("lag_quarters").isNotNull()).groupBy("_code", "lag_quarters").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return with_city(per, cities, F.col("_code")).select("city", "lag_quarters", "n")
+    once = with_file_city(distinct_rows(rows, "file_path", "roc_date"), cities)
+    lagged = once.select("city", lag_quarters().alias("lag_quarters")).where(F.col("lag_quarters").isNotNull())
+    return lagged.groupBy("city", "lag_quarters").agg(F.count(F.lit(1)).alias("n"))
 
 
 def late_registrations(rows: DataFrame, min_lag: int = 2) -> DataFrame:
@@ -213,7 +210,7 @@ def serial_revisions(rows: DataFrame) -> DataFrame:
     aggregate combines map-side, so a serial with very many versions is never
     gathered into one task.
     """
-    versions = rows.distinct()
+    versions = distinct_rows(rows, "serial_no", "file_path", "total_price_ntd")
     price = digits_int("total_price_ntd")
     pidx = period_index("file_path")
     per = versions.groupBy("serial_no").agg(
@@ -229,7 +226,9 @@ def serial_revisions(rows: DataFrame) -> DataFrame:
 
 def presale_projects(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Per presale project: rows, distinct units, cancellations and price range."""
-    projects = with_file_city(rows.where(F.col("project_name").isNotNull()).distinct(), cities)
+    presales = rows.where(F.col("project_name").isNotNull())
+    once = distinct_rows(presales, "file_path", "project_name", "unit_no", "cancellation", "total_price_ntd")
+    projects = with_file_city(once, cities)
     price = digits_int("total_price_ntd")
     return projects.groupBy("city", "project_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -274,7 +273,8 @@ def parking_orphans(parking: DataFrame, rows: DataFrame) -> DataFrame:
 def building_age_at_sale(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Average and maximum building age at transaction per city and building type."""
     age = F.try_subtract(roc_year("roc_date"), roc_year("completed_roc")).try_cast("int")
-    aged = with_file_city(rows.distinct(), cities).withColumn("_age", age).where(F.col("_age") >= 0)
+    once = distinct_rows(rows, "file_path", "building_type", "roc_date", "completed_roc")
+    aged = with_file_city(once, cities).withColumn("_age", age).where(F.col("_age") >= 0)
     return aged.groupBy("city", "building_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("_age").alias("avg_age"),
@@ -294,7 +294,7 @@ def floor_band_mix(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Row counts per city and building-height band, exact duplicates once."""
     floors = parse_floors("total_floors")
     banded = (
-        rows.distinct()
+        distinct_rows(rows, "file_path", "total_floors")
         .select(city_code("file_path").alias("_code"), floor_band(floors).alias("band"))
         .where(F.col("band").isNotNull())
         .groupBy("_code", "band")
@@ -330,8 +330,7 @@ def top_districts_towers(flat: DataFrame, top: int = 3) -> DataFrame:
 def room_layout_mix(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Share of residential deals by room count per city, exact duplicates once."""
     kept = (
-        rows.distinct()
-        .where((F.col("main_use") == F.lit(RESIDENTIAL_USE)) & F.col("rooms").rlike("^[0-9]+$"))
+        distinct_rows(rows.where((F.col("main_use") == F.lit(RESIDENTIAL_USE)) & F.col("rooms").rlike(r"^[0-9]+\z")), "file_path", "rooms")
         .select(city_code("file_path").alias("_code"), F.col("rooms").try_cast("int").alias("rooms"))
         .groupBy("_code", "rooms")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -343,10 +342,9 @@ def room_layout_mix(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 def price_outliers(rows: DataFrame, cities: DataFrame, k: float = 1.5) -> DataFrame:
     """Deals whose unit price lies beyond ``k`` interquartile ranges from their district's quartiles."""
-    kept = with_file_city(
-        rows.distinct().withColumn("unit_price", digits_int("unit_price_ntd_m2")).where(F.col("unit_price") > 0),
-        cities,
-    ).select("serial_no", "file_path", "city", "district", "unit_price")
+    priced = rows.where(digits_int("unit_price_ntd_m2") > 0)
+    once = distinct_rows(priced, "serial_no", "file_path", "district", "unit_price_ntd_m2")
+    kept = with_file_city(once.withColumn("unit_price", digits_int("unit_price_ntd_m2")), cities).select("serial_no", "file_path", "city", "district", "unit_price")
     q = kept.groupBy("city", "district").agg(
         F.percentile(F.col("unit_price"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
     )
@@ -426,7 +424,7 @@ def presale_premium(rows: DataFrame, cities: DataFrame) -> DataFrame:
     presale median over the sale median, minus 1 (null when either is missing).
     """
     priced = with_file_city(residential_priced(rows), cities).select(
-        "city", gregorian_year("roc_date").cast("int").alias("year"), file_kind("file_path").alias("_kind"), "unit_price"
+        "city", gregorian_year("roc_date").try_cast("int").alias("year"), file_kind("file_path").alias("_kind"), "unit_price"
     )
     per = priced.where(F.col("year").isNotNull()).groupBy("city", "year").agg(
         F.count_if(F.col("_kind") == "A").alias("n_sale"),
@@ -445,17 +443,16 @@ def tower_share_by_city_year(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """
     from landreg.operators.tower import tower_filter
 
-    flagged = rows.select(
-        city_code("file_path").alias("_code"),
+    flagged = with_file_city(rows, cities).select(
+        "city",
         (period_year("file_path") + 1911).alias("year"),
         (F.col("main_use") == F.lit(RESIDENTIAL_USE)).alias("_res"),
         F.coalesce(tower_filter(), F.lit(False)).alias("_tower"),
     )
-    per = flagged.groupBy("_code", "year").agg(
+    per = flagged.groupBy("city", "year").agg(
         F.count_if("_res").alias("n_residential"), F.count_if("_tower").alias("n_tower")
     )
-    named = with_city(per, cities, F.col("_code"))
-    return named.select(
+    return per.select(
         "city",
         F.col("year").cast("int").alias("year"),
         "n_residential",

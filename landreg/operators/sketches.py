@@ -70,7 +70,9 @@ def stratified_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 7) ->
     """Each row kept independently with probability ``fraction``; repeated rows are decided separately.
 
     Every stratum (city code, period) is sampled at the same rate, so each one
-    keeps close to ``fraction`` of its rows. The same seed over the same input
-    files gives the same rows.
+    keeps close to ``fraction`` of its rows. A row is decided by its place in its
+    Parquet file, so the same seed over the same files gives the same rows,
+    however the scan is split. ``rows`` must come straight from such files.
     """
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return rows.where(F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000)))

@@ -9,7 +9,7 @@ order, nulls lowest), so the choice is total.
 
 A state is two tables: ``current`` with one row per serial holding the
 ranking key of its current row (the key ends with the row itself), and
-``versions`` with one row per distinct version (a hash of the whole row).
+``versions`` with one row per distinct version (a digest of the whole row).
 Merging new rows is a per-serial maximum plus a set union, both associative,
 commutative and idempotent: re-applying a batch changes nothing, and batches
 may be applied in any order with the same result. Both merges aggregate
@@ -23,10 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreg.functions import digits_int, period_index
-
-
-def _row_hash(columns: list[str]) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in columns])
+from landreg.functions.text import row_digest
 
 
 def current_state(rows: DataFrame) -> DataFrame:
@@ -43,7 +40,7 @@ def current_state(rows: DataFrame) -> DataFrame:
 
 def version_state(rows: DataFrame) -> DataFrame:
     """``(serial_no, h)``: one row per distinct version of each serial."""
-    return rows.select("serial_no", _row_hash(rows.columns).alias("h")).distinct()
+    return rows.select("serial_no", row_digest(rows.columns).alias("h")).distinct()
 
 
 def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -272,8 +272,7 @@ def manifest_scoped_tower_deals(spark: SparkSession, root: str, profile: str = "
 def tower_deals_sql(spark: SparkSession, root: str) -> DataFrame:
     """The tower query as one SQL statement calling the registered decoder functions."""
     register_functions(spark, _cities(spark, root))
-    _rows(spark, root).createOrReplaceTempView("deal_rows")
-    return spark.sql(TOWER_DEALS_SPARK_SQL)
+    return spark.sql(TOWER_DEALS_SPARK_SQL, deal_rows=_rows(spark, root))
 
 
 def archives_to_city_json(spark: SparkSession, root: str) -> DataFrame:

@@ -72,4 +72,4 @@ def member_files(members: DataFrame, name_regex: str = r"^[^/]*_lvr_land_[^/]*\.
 def member_texts(members: DataFrame) -> DataFrame:
     """``(file_path, text)`` of the non-empty registry CSV members, decoded as UTF-8."""
     files = member_files(members)
-    return files.where(F.col("n_bytes") > 0).select("file_path", F.decode("content", "UTF-8").alias("text"))
+    return files.where(F.col("n_bytes") > 0).select("file_path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))

@@ -94,7 +94,7 @@ def with_heads(lines: DataFrame) -> DataFrame:
 
 def drop_banner(lines: DataFrame) -> DataFrame:
     """Lines other than those byte-equal to their file's banner, in their original numbering."""
-    heads = lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("banner"))
+    heads = lines.where(F.col("line_no") == 1).select("file_path", F.col("line").alias("banner")).distinct()
     return lines.join(heads, "file_path").where(F.col("line") != F.col("banner")).select(
         "file_path", "line_no", "line"
     )
@@ -105,8 +105,21 @@ def is_header_line(line: Column, banner: Column, header: Column) -> Column:
 
 
 def header_names(header: Column) -> Column:
-    """Field names of a header line (carriage return and byte-order mark removed)."""
-    return csv_fields(strip_bom(strip_cr(header)))
+    """Field names of a header line (carriage return and byte-order mark removed), all different.
+
+    A field without a name is called ``_c`` and its position from 0; names that
+    occur more than once get their positions appended, as Spark's CSV reader does.
+    """
+
+    def apart(names: Column, between: str) -> Column:
+        def name(n: Column, i: Column) -> Column:
+            return F.when(F.size(F.filter(names, lambda m: m == n)) > 1, F.concat(n, F.lit(between), i.cast("string"))).otherwise(n)
+
+        return F.transform(names, name)
+
+    fields = csv_fields(strip_bom(strip_cr(header)))
+    named = F.transform(fields, lambda n, i: F.coalesce(n, F.concat(F.lit("_c"), i.cast("string"))))
+    return apart(apart(named, ""), "_")
 
 
 def fit_width(values: Column, width: Column) -> Column:

@@ -62,6 +62,46 @@ def test_ingest_resumes_exactly_once(spark, scratch):
     }
 
 
+def test_late_and_towerless_files(spark, scratch):
+    """A file a month older than the newest still counts, and the stream starts without any tower row."""
+    root, base = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    pattern, now = f"{root}/*/*_lvr_land_*.csv", time.time() - 1000
+    cities = spark.createDataFrame([("A", "甲市", "甲市"), ("B", "乙市", "乙市")], "city_code string, city_name string, form_name string")
+
+    def run():
+        ingest.start_ingest(spark, pattern, f"{base}/parsed", f"{base}/stats", f"{base}/ckpt").awaitTermination()
+        ingest.start_tower_stream(spark, pattern, cities, f"{base}/state", f"{base}/json", f"{base}/ckpt2").awaitTermination()
+
+    write_file(root, "108S1/A_lvr_land_A.csv", ["甲區,1080101,五層,公寓,住家用,S1"], now)
+    run()
+    assert ingest.tower_state(spark, f"{base}/state").count() == 0
+    write_file(root, "108S2/B_lvr_land_B.csv", ["乙區,1080401,十五層,住宅大樓,住家用,S2"], now - 30 * 86400)
+    run()
+    assert ingest.ingested_file_counts(spark, f"{base}/stats").count() == 2
+    assert [r.city for r in ingest.tower_state(spark, f"{base}/state").collect()] == ["乙市"]
+
+
+def test_replayed_batch_replaces_a_half_written_one(spark, scratch):
+    path = os.path.join(scratch, "table")
+    ingest.write_batch(spark.range(3), path, 0)
+    ingest.write_batch(spark.range(2), path, 1)
+    ingest.write_batch(spark.range(5), path, 1)
+    assert sorted((r.batch_id, r.id) for r in spark.read.parquet(path).collect()) == [(0, i) for i in range(3)] + [(1, i) for i in range(5)]
+
+
+def test_new_serials_with_small_python_batches(spark, scratch):
+    root, base = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i in range(3):
+        write_file(root, f"108S{i + 1}/A_lvr_land_A.csv", [f"甲區,1080101,五層,公寓,住家用,S{n}" for n in range(i, 20)], time.time() - 1000 + i)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+        ingest.start_new_serials(spark, f"{root}/*/*_lvr_land_*.csv", f"{base}/new", f"{base}/ckpt").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted((r.n_serials, r.n_new) for r in ingest.new_serial_counts(spark, f"{base}/new").collect()) == [(18, 0), (19, 0), (20, 20)]
+
+
 def test_utc_month_start_ignores_session_zone(spark):
     import datetime as dt
 

@@ -12,6 +12,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+#: Most rows of a table with whole texts that go to Python at once.
+TEXT_ROWS = 1000
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -33,3 +37,10 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             held_key = keys[start].as_py()
     if held:
         yield pa.Table.from_batches(held)
+
+
+def read_texts_in_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``TEXT_ROWS`` rows, as ten thousand long texts may not fit a worker."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXT_ROWS:
+        spark.conf.set(name, str(TEXT_ROWS))

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landreg.llm.cells import read_texts_in_small_batches
+
 WINDOW = 64
 UNITS = 8
 #: Training windows per language, the bound of the sample that reaches the driver.
@@ -183,6 +185,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Texts that are null or hold no letters get ``und`` and 0.0, as does every
     text when the model has learned no language. Columns of these names are replaced.
     """
+    read_texts_in_small_batches(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double")
     def label(texts: pd.Series) -> pd.DataFrame:

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landreg.llm.cells import runs
+from landreg.llm.cells import read_texts_in_small_batches, runs
 from landreg.operators.components import connected_components
 from landreg.tables import written
 
@@ -225,6 +225,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     is kept. Rows that repeat an id are each grouped by their own text; rows
     without an id get no component and are kept. Other columns are ignored.
     """
+    read_texts_in_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = written(signatures(docs), "near-text-signatures")
     named = signed.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())

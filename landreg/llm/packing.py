@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landreg.llm.cells import read_texts_in_small_batches
+
 LENGTHS = (1024, 2048, 4096, 8192)
 #: Characters packed together.
 BLOCK_CHARS = 16_000_000
@@ -123,6 +125,7 @@ def pack(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
     or empty text is one empty part. Repeated rows are packed as often as they
     occur. Other columns are ignored.
     """
+    read_texts_in_small_batches(docs.sparkSession)
     longest = max(lengths) - 1
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{longest}}}+"), F.lit(0))
     cut = F.when(F.coalesce(F.length("text"), F.lit(0)) == 0, F.array(F.lit(""))).when(F.length("text") <= longest, F.array("text")).otherwise(cut)

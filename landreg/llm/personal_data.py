@@ -25,10 +25,12 @@ import string
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
+from landreg.llm.cells import read_texts_in_small_batches
+
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id")
 CONTEXT = 40
 THRESHOLD = 0.5
@@ -140,12 +142,14 @@ def _redacted(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: None if text is None else redacted(text, find_spans(text)))
 
 
-def personal_data(text: Column | str) -> Column:
-    """Spans of personal data in a text column as an array; empty for null."""
-    return _spans(text)
+def with_personal_data(docs: DataFrame, name: str = "spans") -> DataFrame:
+    """``docs`` with the spans of personal data in ``text`` as an array; empty for null. A column of that name is replaced."""
+    read_texts_in_small_batches(docs.sparkSession)
+    return docs.withColumn(name, _spans("text"))
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by placeholders and ``n_chars``, where present, recounted."""
+    read_texts_in_small_batches(docs.sparkSession)
     clean = docs.withColumn("text", _redacted("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean

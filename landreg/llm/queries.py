@@ -67,8 +67,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts per kind and all spans."""
-    docs = load(spark, root, "documents")
-    return _span_report(docs.select("doc_id", personal_data.personal_data("text").alias("spans")), ("email", "ip", "card", "phone"))
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    return _span_report(personal_data.with_personal_data(docs), ("email", "ip", "card", "phone"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

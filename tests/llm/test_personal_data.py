@@ -53,7 +53,7 @@ def test_checks_and_context():
 
 def test_columns(spark):
     docs = spark.createDataFrame([(1, "write to a.b@x.org now", 22, "x"), (2, None, None, "x"), (3, "", 0, "x")], "doc_id long, text string, n_chars long, spans string")
-    got = {r.doc_id: r for r in pd_.redact_personal_data(docs.select("*", pd_.personal_data("text").alias("found"))).collect()}
+    got = {r.doc_id: r for r in pd_.redact_personal_data(pd_.with_personal_data(docs, "found")).collect()}
     assert got[1].text == "write to [EMAIL] now" and got[1].n_chars == 20 and got[1].found[0].end == 18
     assert got[2].text is None and got[2].found == [] and got[3].text == "" and got[3].spans == "x"
     assert pd_.redact_personal_data(docs.limit(0)).count() == 0

@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landreg.functions.numerals import CHINESE_DIGITS, FULL_WIDTH_DIGITS
 
-# Most city codes a city table may hold to be inlined into ``city_from_tag``.
-MAX_INLINE_CITIES = 10_000
-
 
 def _digit(ch: str) -> str:
     return f"(CASE WHEN length({ch}) = 1 THEN instr('{CHINESE_DIGITS}', {ch}) ELSE 0 END)"
@@ -48,32 +45,18 @@ def roc_to_iso_sql(t: str = "t") -> str:
     )
 
 
-def _quote(v: str) -> str:
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def city_from_tag_sql(codes: list[tuple[str, str]], tag: str = "tag") -> str:
-    if not codes:
-        return "CAST(NULL AS STRING)"
-    pairs = ", ".join(f"{_quote(c)}, {_quote(n)}" for c, n in codes)
-    return f"try_element_at(map({pairs}), try_element_at(split({tag}, '_'), 3))"
-
-
 def register_functions(spark: SparkSession, cities: DataFrame) -> None:
     """Define the three decoders as temporary SQL functions of the session.
 
-    The city table is a small dimension; it is checked against a bound and
-    inlined into ``city_from_tag`` as a map literal.
+    ``city_from_tag`` looks its code up in the city table, which the session then
+    knows as the view ``registry_city_codes``; queries plan it as a join.
     """
-    rows = cities.select("city_code", "city_name").limit(MAX_INLINE_CITIES + 1).collect()
-    if len(rows) > MAX_INLINE_CITIES:
-        raise ValueError("city table too large to inline into city_from_tag")
-    codes = [(r["city_code"], r["city_name"]) for r in rows if r["city_code"] is not None]
+    cities.createOrReplaceTempView("registry_city_codes")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION parse_floors(t STRING) RETURNS INT RETURN {parse_floors_sql()}")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION roc_to_iso(t STRING) RETURNS STRING RETURN {roc_to_iso_sql()}")
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION city_from_tag(tag STRING) RETURNS STRING "
-        f"RETURN {city_from_tag_sql(codes)}"
+        "CREATE OR REPLACE TEMPORARY FUNCTION city_from_tag(tag STRING) RETURNS STRING RETURN "
+        "(SELECT max(city_name) FROM registry_city_codes WHERE city_code = try_element_at(split(tag, '_'), 3))"
     )
 
 

@@ -10,16 +10,17 @@ order, nulls lowest), so the choice is total.
 A state is two tables: ``current`` with one row per serial holding the
 ranking key of its current row (the key ends with the row itself), and
 ``versions`` with one row per distinct version (a digest of the whole row).
-Merging new rows is a per-serial maximum plus a set union, both associative,
+An upsert adds files to both and rewrites none; readers merge what has been
+added. Merging is a per-serial maximum plus a set union, both associative,
 commutative and idempotent: re-applying a batch changes nothing, and batches
 may be applied in any order with the same result. Both merges aggregate
 map-side, so a serial with very many versions never gathers in one task or
-one row.
+one row. ``compact`` writes the merged table afresh from time to time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landreg.functions import digits_int, period_index
@@ -43,15 +44,6 @@ def version_state(rows: DataFrame) -> DataFrame:
     return rows.select("serial_no", row_digest(rows.columns).alias("h")).distinct()
 
 
-def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert current rows: a serial's row is replaced when the incoming one ranks higher, new serials inserted."""
-    return current.unionByName(incoming).groupBy("serial_no").agg(F.max("rank").alias("rank"))
-
-
-def merge_versions(versions: DataFrame, incoming: DataFrame) -> DataFrame:
-    return versions.unionByName(incoming).distinct()
-
-
 def current_deals(current: DataFrame, versions: DataFrame) -> DataFrame:
     """The current-deals view: each serial's current row and its number of distinct versions."""
     counts = versions.groupBy("serial_no").agg(F.count(F.lit(1)).alias("versions"))
@@ -66,18 +58,24 @@ def current_deals(current: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def upsert(state_path: str | None, rows: DataFrame, new_state_path: str) -> tuple[DataFrame, DataFrame]:
-    """Merge ``rows`` into the state stored at ``state_path`` (None for an empty table).
+def upsert(rows: DataFrame, state_path: str) -> None:
+    """Merge ``rows`` into the table at ``state_path``, which the first call makes.
 
-    The merged state is written to ``new_state_path`` (``current`` and
-    ``versions`` folders; a new snapshot, since a table cannot be overwritten
-    while it is read) and returned as read back.
+    Only what the rows themselves contribute is written: the best row of each
+    serial number they hold, and their versions.
     """
-    spark = rows.sparkSession
-    cur, ver = current_state(rows), version_state(rows)
-    if state_path is not None:
-        cur = merge_current(spark.read.parquet(f"{state_path}/current"), cur)
-        ver = merge_versions(spark.read.parquet(f"{state_path}/versions"), ver)
-    cur.write.parquet(f"{new_state_path}/current")
-    ver.write.parquet(f"{new_state_path}/versions")
-    return spark.read.parquet(f"{new_state_path}/current"), spark.read.parquet(f"{new_state_path}/versions")
+    current_state(rows).write.mode("append").parquet(f"{state_path}/current")
+    version_state(rows).write.mode("append").parquet(f"{state_path}/versions")
+
+
+def read_state(spark: SparkSession, state_path: str) -> tuple[DataFrame, DataFrame]:
+    """``current`` and ``versions`` of a table, merged over all upserts so far."""
+    current = spark.read.parquet(f"{state_path}/current").groupBy("serial_no").agg(F.max("rank").alias("rank"))
+    return current, spark.read.parquet(f"{state_path}/versions").distinct()
+
+
+def compact(spark: SparkSession, state_path: str, new_path: str) -> None:
+    """Write the merged table to ``new_path``, so that reading it no longer pays for superseded rows."""
+    current, versions = read_state(spark, state_path)
+    current.write.parquet(f"{new_path}/current")
+    versions.write.parquet(f"{new_path}/versions")

@@ -308,10 +308,10 @@ def deals_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current version per serial number: the presale files are upserted into an empty table, then the sale files."""
     rows = _rows(spark, root)
     kind = file_kind("file_path")
-    base = scratch_path(spark, "current-deals")
-    up.upsert(None, rows.where(kind == "B"), f"{base}/s1")
-    current, versions = up.upsert(f"{base}/s1", rows.where(~(kind == "B") | kind.isNull()), f"{base}/s2")
-    return up.current_deals(current, versions)
+    state = scratch_path(spark, "current-deals")
+    up.upsert(rows.where(kind == "B"), state)
+    up.upsert(rows.where(~(kind == "B") | kind.isNull()), state)
+    return up.current_deals(*up.read_state(spark, state))
 
 
 def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:

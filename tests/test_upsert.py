@@ -18,14 +18,12 @@ def test_upsert_order_and_reapply(spark, data_root, scratch):
     newer = rows.where(~(period("file_path") < "105"))
     one_pass = up.current_deals(up.current_state(rows), up.version_state(rows))
 
-    c1, v1 = up.upsert(None, newer, f"{scratch}/a1")
-    c1, v1 = up.upsert(f"{scratch}/a1", older, f"{scratch}/a2")
-    c2, v2 = up.upsert(None, older, f"{scratch}/b1")
-    c2, v2 = up.upsert(f"{scratch}/b1", newer, f"{scratch}/b2")
-    c3, v3 = up.upsert(f"{scratch}/b2", newer, f"{scratch}/b3")
-
     want = as_bag(one_pass.collect())
-    assert as_bag(up.current_deals(c1, v1).collect()) == want
-    assert as_bag(up.current_deals(c2, v2).collect()) == want
-    assert as_bag(up.current_deals(c3, v3).collect()) == want
+    for name, batches in {"newest_first": (newer, older), "oldest_first": (older, newer), "repeated": (older, newer, newer)}.items():
+        for batch in batches:
+            up.upsert(batch, f"{scratch}/{name}")
+        assert as_bag(up.current_deals(*up.read_state(spark, f"{scratch}/{name}")).collect()) == want
+    up.compact(spark, f"{scratch}/repeated", f"{scratch}/compact")
+    assert spark.read.parquet(f"{scratch}/compact/current").count() == len(want)
+    assert as_bag(up.current_deals(*up.read_state(spark, f"{scratch}/compact")).collect()) == want
     assert one_pass.where(F.col("versions") > 1).count() > 0

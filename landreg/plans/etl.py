@@ -5,7 +5,8 @@ drops each file's banner and header lines (and their repeats), parses fields
 by each file's own header (so layouts line up by column name), keeps the
 residential tower deals, decodes city and date, deduplicates, nests the rows
 into one document per city and writes the documents as two JSON array files.
-Zero-byte files are skipped and reported as empty.
+Zero-byte files are skipped and reported as empty in ``load-report.json``, which
+lists every file beside the documents.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 
 from landreg.operators.nesting import city_documents
 from landreg.operators.tower import distinct_tower_rows
-from landreg.sinks.json_parts import read_json_parts, write_json_parts
+from landreg.sinks.json_parts import read_json_parts, write_json_array, write_json_parts
 from landreg.sources.archives import member_files, member_texts, zip_members
-from landreg.sources.files import lines_from_texts, read_file_texts
+from landreg.sources.files import lines_from_texts, read_columns
 from landreg.sources.lines import parse_lines, registry_columns
 from landreg.sources.listing import list_files
 
+REPORT_NAME = "load-report.json"
 TOWER_INPUT_COLUMNS = ["roc_date", "total_floors", "building_type", "district", "main_use"]
 
 
@@ -48,6 +50,14 @@ def documents_from_lines(lines: DataFrame, cities: DataFrame, drop_last_slot: bo
     return city_documents(flat, drop_last_slot=drop_last_slot)
 
 
+def _report(listing: DataFrame, out_dir: str) -> DataFrame:
+    """Write a listing (file_path, size_bytes) with each file's status, and return it as read back."""
+    status = F.when(F.col("size_bytes") > 0, F.lit("loaded")).otherwise(F.lit("empty")).alias("status")
+    rows = listing.select("file_path", "size_bytes", status)
+    path = write_json_array(rows.select(F.col("file_path").alias("city"), F.to_json(F.struct("*")).alias("doc")), out_dir, REPORT_NAME)
+    return listing.sparkSession.read.schema(rows.schema).option("multiLine", "true").json(path)
+
+
 def _write(docs: DataFrame, out_dir: str) -> tuple[DataFrame, list[str]]:
     """Write both part files, and return the documents as read back from them.
 
@@ -68,14 +78,9 @@ def run_files_to_json(
 ) -> EtlResult:
     """Read ``<batch_root>/*/*_lvr_land_*.csv``, write ``result-part1.json`` and ``result-part2.json`` to ``out_dir``."""
     pattern = f"{batch_root.rstrip('/')}/*/*_lvr_land_*.csv"
-    listing = list_files(spark, pattern)
-    report = listing.select(
-        "file_path",
-        "size_bytes",
-        F.when(F.col("size_bytes") > 0, F.lit("loaded")).otherwise(F.lit("empty")).alias("status"),
-    )
-    lines = lines_from_texts(read_file_texts(spark, pattern))
-    docs, outputs = _write(documents_from_lines(lines, cities, drop_last_slot), out_dir)
+    report = _report(list_files(spark, pattern), out_dir)
+    flat = distinct_tower_rows(read_columns(spark, pattern, TOWER_INPUT_COLUMNS), cities)
+    docs, outputs = _write(city_documents(flat, drop_last_slot=drop_last_slot), out_dir)
     return EtlResult(docs, report, outputs)
 
 
@@ -87,15 +92,11 @@ def run_archives_to_json(
     ``archives`` has ``(archive_path, content)`` rows, e.g. from
     ``spark.read.format("binaryFile")`` renamed, or an archive table.
     """
-    members = zip_members(archives)
-    listing = member_files(members).select(
-        "file_path",
-        F.col("n_bytes").alias("size_bytes"),
-        F.when(F.col("n_bytes") > 0, F.lit("loaded")).otherwise(F.lit("empty")).alias("status"),
-    )
-    lines = lines_from_texts(member_texts(members))
+    listed = member_files(zip_members(archives, unpack=False))
+    report = _report(listed.select("file_path", F.col("n_bytes").alias("size_bytes")), out_dir)
+    lines = lines_from_texts(member_texts(zip_members(archives)))
     docs, outputs = _write(documents_from_lines(lines, cities, drop_last_slot), out_dir)
-    return EtlResult(docs, listing, outputs)
+    return EtlResult(docs, report, outputs)
 
 
 def read_archives(spark: SparkSession, pattern: str) -> DataFrame:

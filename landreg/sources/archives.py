@@ -25,8 +25,11 @@ MEMBER_SCHEMA = T.StructType(
 )
 
 
-def zip_members(archives: DataFrame) -> DataFrame:
-    """Every member of every archive as ``(archive_path, member, period, n_bytes, content)``."""
+def zip_members(archives: DataFrame, unpack: bool = True) -> DataFrame:
+    """Every member of every archive as ``(archive_path, member, period, n_bytes, content)``.
+
+    Without ``unpack`` only the archives' directories are read, and contents stay empty.
+    """
 
     def _extract(batches):
         """Yield one row per archive member (directories excluded); runs on executors.
@@ -48,13 +51,13 @@ def zip_members(archives: DataFrame) -> DataFrame:
                     for info in zf.infolist():
                         if info.is_dir():
                             continue
-                        data = zf.read(info)
+                        data = zf.read(info) if unpack else b""
                         yield pd.DataFrame(
                             {
                                 "archive_path": [path],
                                 "member": [info.filename],
                                 "period": [period],
-                                "n_bytes": [len(data)],
+                                "n_bytes": [info.file_size],
                                 "content": [data],
                             }
                         )

@@ -102,6 +102,8 @@ def test_files_to_json_default(spark, scratch):
     status = {os.path.relpath(r.file_path.replace("file:", ""), root): r.status for r in result.files.collect()}
     assert status["103S2/B_lvr_land_B.csv"] == "empty"
     assert sum(1 for s in status.values() if s == "loaded") == 7
+    report = {r["file_path"].split("data/")[-1]: (r["size_bytes"], r["status"]) for r in read_json(os.path.join(out, "load-report.json"))}
+    assert report["103S2/B_lvr_land_B.csv"] == (0, "empty") and len(report) == 8
     # running again replaces the earlier output
     run_files_to_json(spark, root, cities(spark), out, drop_last_slot=True)
     assert read_json(os.path.join(out, "result-part1.json")) == DROPPED_DOCS[:2]
@@ -110,6 +112,19 @@ def test_files_to_json_default(spark, scratch):
     assert "高雄市" in raw  # non-ASCII text is written unescaped
 
 
+def test_split_files_give_the_same_documents(spark, scratch):
+    root = os.path.join(scratch, "data")
+    write_tree(root)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        run_files_to_json(spark, root, cities(spark), os.path.join(scratch, "out"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert read_json(os.path.join(scratch, "out", "result-part1.json")) == DEFAULT_DOCS[:2]
+    assert read_json(os.path.join(scratch, "out", "result-part2.json")) == DEFAULT_DOCS[2:]
+
+
 def test_empty_part_is_empty_array(spark, scratch):
     root = os.path.join(scratch, "data")
     os.makedirs(os.path.join(root, "103S1"))

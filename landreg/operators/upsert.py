@@ -20,23 +20,31 @@ one row. ``compact`` writes the merged table afresh from time to time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landreg.functions import digits_int, period_index
 from landreg.functions.text import row_digest
 
 
-def current_state(rows: DataFrame) -> DataFrame:
-    """``(serial_no, rank)``: the ranking key of each serial's current row in a batch of registry rows."""
-    cols = rows.columns
-    rank = F.struct(
+def rank_in_order(columns: list[str]) -> Column:
+    """The ranking key of a registry row with these columns; the greatest of a serial is its current row."""
+    return F.struct(
         period_index("file_path").alias("q"),
         digits_int("total_price_ntd").alias("price"),
         F.col("note").alias("note"),
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
+        F.struct(*[F.col(c) for c in columns]).alias("row"),
     )
-    return rows.groupBy("serial_no").agg(F.max(rank).alias("rank"))
+
+
+def current_state(rows: DataFrame) -> DataFrame:
+    """``(serial_no, rank)``: the ranking key of each serial's current row in a batch of registry rows."""
+    return rows.groupBy("serial_no").agg(F.max(rank_in_order(rows.columns)).alias("rank"))
+
+
+def current_rows(rows: DataFrame) -> DataFrame:
+    """Each serial number's current row, with the columns of ``rows``."""
+    return current_state(rows).select("rank.row.*")
 
 
 def version_state(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landreg.functions.paths import last_two_segments
 from landreg.functions.sql import TOWER_DEALS_SPARK_SQL, register_functions
 from landreg.functions.paths import file_kind
+from landreg.operators import history as hs
 from landreg.operators import indices as ix
 from landreg.operators import linkage as lk
 from landreg.operators import models as md
@@ -25,6 +26,7 @@ from landreg.operators import reports as rp
 from landreg.operators import sketches as sk
 from landreg.operators import tower as tw
 from landreg.operators import upsert as up
+from landreg.operators import valuation as vl
 from landreg.plans import etl
 from landreg.sources import archives as ar
 from landreg.sources import lines as ln
@@ -383,3 +385,27 @@ def presale_premium(spark: SparkSession, root: str) -> DataFrame:
 def tower_share_by_city_year(spark: SparkSession, root: str) -> DataFrame:
     """Share of residential rows that pass the tower filter, per city and registration year."""
     return rp.tower_share_by_city_year(_rows(spark, root), _cities(spark, root))
+
+
+def deal_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each deal with the quarters in which it held.
+
+    The presale files are added to an empty history, then the sale files, which
+    take their places between them.
+    """
+    rows = _rows(spark, root)
+    presale = F.coalesce(file_kind("file_path") == "B", F.lit(False))
+    path = scratch_path(spark, "deal-history")
+    hs.add_files(rows.where(presale), path)
+    hs.add_files(rows.where(~presale), path)
+    return hs.read_history(spark, path)
+
+
+def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Homes sold in the latest year, valued from the five most similar sales of the year before."""
+    return vl.comparable_sales(_rows(spark, root), _cities(spark, root))
+
+
+def special_trade_discount(spark: SparkSession, root: str) -> DataFrame:
+    """How far prices of deals with a noted circumstance lie from ordinary deals."""
+    return vl.special_trade_discount(_rows(spark, root), _cities(spark, root))

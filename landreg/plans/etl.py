@@ -22,7 +22,7 @@ from landreg.operators.nesting import city_documents
 from landreg.operators.tower import distinct_tower_rows
 from landreg.sinks.json_parts import read_json_parts, write_json_array, write_json_parts
 from landreg.sources.archives import member_files, member_texts, zip_members
-from landreg.sources.files import lines_from_texts, read_columns
+from landreg.sources.files import lines_from_texts, read_columns, read_fields
 from landreg.sources.lines import parse_lines, registry_columns
 from landreg.sources.listing import list_files
 
@@ -51,9 +51,9 @@ def documents_from_lines(lines: DataFrame, cities: DataFrame, drop_last_slot: bo
 
 
 def _report(listing: DataFrame, out_dir: str) -> DataFrame:
-    """Write a listing (file_path, size_bytes) with each file's status, and return it as read back."""
+    """Write a listing (file_path, size_bytes and more) with each file's status, and return it as read back."""
     status = F.when(F.col("size_bytes") > 0, F.lit("loaded")).otherwise(F.lit("empty")).alias("status")
-    rows = listing.select("file_path", "size_bytes", status)
+    rows = listing.select("*", status)
     path = write_json_array(rows.select(F.col("file_path").alias("city"), F.to_json(F.struct("*")).alias("doc")), out_dir, REPORT_NAME)
     return listing.sparkSession.read.schema(rows.schema).option("multiLine", "true").json(path)
 
@@ -78,7 +78,7 @@ def run_files_to_json(
 ) -> EtlResult:
     """Read ``<batch_root>/*/*_lvr_land_*.csv``, write ``result-part1.json`` and ``result-part2.json`` to ``out_dir``."""
     pattern = f"{batch_root.rstrip('/')}/*/*_lvr_land_*.csv"
-    report = _report(list_files(spark, pattern), out_dir)
+    report = _report(list_files(spark, pattern).select("file_path", "size_bytes"), out_dir)
     flat = distinct_tower_rows(read_columns(spark, pattern, TOWER_INPUT_COLUMNS), cities)
     docs, outputs = _write(city_documents(flat, drop_last_slot=drop_last_slot), out_dir)
     return EtlResult(docs, report, outputs)
@@ -99,6 +99,22 @@ def run_archives_to_json(
     return EtlResult(docs, report, outputs)
 
 
+def run_files_to_table(spark: SparkSession, pattern: str, table_path: str, report_dir: str) -> DataFrame:
+    """Write every data line of the files matching a glob to a table of (file_path, fields), and return it.
+
+    ``load-report.json`` in ``report_dir`` lists every file as loaded or empty, with
+    its number of rows. Damaged lines and headers are loaded too (see ``read_fields``).
+    """
+    read_fields(spark, pattern).write.parquet(table_path)
+    table = spark.read.parquet(table_path)
+    # File listings and scans write the start of a path with one slash or three.
+    place = F.regexp_replace("file_path", "^[a-z0-9]+:/+", "/").alias("place")
+    counts = table.groupBy(place).agg(F.count(F.lit(1)).alias("n_rows"))
+    listed = list_files(spark, pattern).select("*", place).join(counts, "place", "left")
+    _report(listed.select("file_path", "size_bytes", F.coalesce("n_rows", F.lit(0)).alias("n_rows")), report_dir)
+    return table
+
+
 def read_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """``(archive_path, content)`` of ZIP files matching a glob."""
     return spark.read.format("binaryFile").load(pattern).select(F.col("path").alias("archive_path"), "content")

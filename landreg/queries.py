@@ -28,6 +28,7 @@ from landreg.operators import tower as tw
 from landreg.operators import upsert as up
 from landreg.operators import valuation as vl
 from landreg.plans import etl
+from landreg.plans import refresh as rf
 from landreg.sources import archives as ar
 from landreg.sources import lines as ln
 from landreg.sources import listing as ls
@@ -409,3 +410,13 @@ def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
 def special_trade_discount(spark: SparkSession, root: str) -> DataFrame:
     """How far prices of deals with a noted circumstance lie from ordinary deals."""
     return vl.special_trade_discount(_rows(spark, root), _cities(spark, root))
+
+
+def redownload_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Tower events that change when newly downloaded files replace their stored versions.
+
+    The new store is written below the checkpoint root.
+    """
+    downloaded = ln.registry_columns(ln.parse_lines(_lines(spark, root)))
+    files = load(spark, root, "deal_files")
+    return rf.run_refresh(_rows(spark, root), files, downloaded, _cities(spark, root), scratch_path(spark, "refreshed-deals"))

@@ -76,3 +76,62 @@ def member_texts(members: DataFrame) -> DataFrame:
     """``(file_path, text)`` of the non-empty registry CSV members, decoded as UTF-8."""
     files = member_files(members)
     return files.where(F.col("n_bytes") > 0).select("file_path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+
+
+CHECK_SCHEMA = "archive_path string, member string, listed_bytes long, actual_bytes long"
+
+
+def check_members(archives: DataFrame) -> DataFrame:
+    """Each archive's members against its own ``manifest.csv`` (a line ``name,bytes`` for each).
+
+    One row per member listed or present, the manifest left out, with ``status``
+    ok, size_differs, missing (only listed) or unlisted (only present). Members are
+    unpacked to count their bytes. An archive that can't be opened or unpacked
+    gives one row without a member, with status broken.
+    """
+
+    def _compare(batches):
+        """Yield listed and actual sizes per member; runs on executors, one archive at a time."""
+        import csv
+        import io
+        import zipfile
+        import zlib
+
+        import pandas as pd
+
+        def sizes(content):
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                actual = {}
+                for info in zf.infolist():
+                    if not info.is_dir():
+                        with zf.open(info) as member:
+                            actual[info.filename] = sum(map(len, iter(lambda: member.read(1 << 20), b"")))
+                manifest = zf.read("manifest.csv").decode("utf-8-sig", "replace") if "manifest.csv" in actual else ""
+            listed = {r["name"]: r["bytes"] for r in csv.DictReader(io.StringIO(manifest)) if r.get("name")}
+            return [(m, listed.get(m), actual.get(m)) for m in sorted(listed.keys() | actual.keys()) if m != "manifest.csv"]
+
+        for batch in batches:
+            for path, content in zip(batch["archive_path"], batch["content"]):
+                try:
+                    rows = sizes(bytes(content or b""))
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                    rows = [(None, None, None)]
+                found = pd.DataFrame(rows, columns=["member", "listed_bytes", "actual_bytes"])
+                for column in ("listed_bytes", "actual_bytes"):
+                    found[column] = pd.to_numeric(found[column], errors="coerce").astype("Int64")
+                yield found.assign(archive_path=path)[["archive_path", "member", "listed_bytes", "actual_bytes"]]
+
+    sizes = archives.select("archive_path", "content").mapInPandas(_compare, CHECK_SCHEMA)
+    status = (
+        F.when(F.col("member").isNull(), "broken")
+        .when(F.col("actual_bytes").isNull(), "missing")
+        .when(F.col("listed_bytes").isNull(), "unlisted")
+        .when(F.col("listed_bytes") != F.col("actual_bytes"), "size_differs")
+        .otherwise("ok")
+    )
+    return sizes.withColumn("status", status)
+
+
+def archives_to_fetch(checked: DataFrame) -> DataFrame:
+    """``archive_path`` of the archives to download again: those with any status but ok."""
+    return checked.where("status != 'ok'").select("archive_path").distinct()

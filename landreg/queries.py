@@ -366,16 +366,25 @@ def building_type_classifier(spark: SparkSession, root: str, last_train_year: in
     return md.predict_building_type(model, test)
 
 
+def resales(spark: SparkSession, root: str) -> DataFrame:
+    """Deals of units that change hands several times, with null for the registry columns they lack."""
+    columns = _rows(spark, root).columns
+    rows = load(spark, root, "resale_rows")
+    return rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in columns))
+
+
 def main_use_imputation(spark: SparkSession, root: str) -> DataFrame:
-    """Missing main use of deals filled from their other attributes by a learned model."""
-    rows = _rows(spark, root)
-    model = md.train_main_use_model(rows)
-    return md.impute_main_use(model, rows)
+    """Missing main use of deals filled from their other attributes.
+
+    The registry's deals and those of resold units each have a model of their own.
+    """
+    deals, resold = (md.impute_main_use(md.train_main_use_model(rows), rows) for rows in (_rows(spark, root), resales(spark, root)))
+    return deals.union(resold)
 
 
 def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
-    """Quarterly price index per city from repeated sales of the same property."""
-    return ix.repeat_sales_index(_rows(spark, root), _cities(spark, root))
+    """Quarterly price index per city from repeated sales of the same property, over all deals and resales."""
+    return ix.repeat_sales_index(_rows(spark, root).union(resales(spark, root)), _cities(spark, root))
 
 
 def presale_premium(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from landreg.functions import digits_int, parse_floors, roc_to_iso
 from landreg.functions.text import csv_fields
 from landreg.operators import models, quality, reports, sketches, upsert
 from landreg.operators.components import connected_components
+from landreg.plans.etl import run_files_to_table
 from landreg.sources.files import read_file_lines
 from landreg.sources.lines import parse_lines
 
@@ -29,6 +30,32 @@ def test_broken_bytes_and_header_names(spark, scratch):
     assert got == {"a.csv": {"x": "1", "y": "2"}, "b.csv": {"x0": "1", "_c1": "\ufffd\ufffd2", "x2": "3", "z": "4"}}
 
 
+def test_every_line_of_damaged_files_is_loaded(spark, scratch):
+    mark = b"\xef\xbb\xbf"
+    files = {
+        "marked.csv": mark + b"b1,b2\nx,y\n1,2\nb1,b2\nx,y\n\xff3,4\nb1,b2",
+        "plain.csv": b"b1,b2\nx,,x\n1,2,3\nb1,b2\n1,2,3\n",
+        "heads.csv": mark + b"b1\nx\n",
+        "none.csv": b"",
+    }
+    for name, content in files.items():
+        with open(os.path.join(scratch, name), "wb") as out:
+            out.write(content)
+    table = run_files_to_table(spark, f"{scratch}/*.csv", f"{scratch}/table", f"{scratch}/report")
+    assert sorted((os.path.basename(r.file_path), *r.fields.items()) for r in table.collect()) == [
+        ("marked.csv", ("x", "1"), ("y", "2")),
+        ("marked.csv", ("x", "b1"), ("y", "b2")),
+        ("marked.csv", ("x", "b1"), ("y", "b2")),
+        ("marked.csv", ("x", "\ufffd3"), ("y", "4")),
+        ("plain.csv", ("x0", "1"), ("_c1", "2"), ("x2", "3")),
+        ("plain.csv", ("x0", "1"), ("_c1", "2"), ("x2", "3")),
+    ]
+    report = spark.read.option("multiLine", "true").json(f"{scratch}/report/load-report.json").collect()
+    assert {os.path.basename(r.file_path): (r.status, r.n_rows) for r in report} == {
+        "marked.csv": ("loaded", 4), "plain.csv": ("loaded", 2), "heads.csv": ("loaded", 0), "none.csv": ("empty", 0)
+    }
+
+
 def test_numbers_do_not_end_in_a_newline(spark):
     row = spark.createDataFrame([("13\n", "1010213\n")], "n string, d string").select(digits_int("n"), parse_floors("n"), roc_to_iso("d")).first()
     assert row[0] is None and row[1] != 13

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from landreg import queries
 from landreg.functions import city_code, digits_int, period_year
 from landreg.operators import models as md
 from landreg.tables import load
@@ -87,3 +88,20 @@ def test_main_use_imputation_held_out(spark, rows):
     accuracy = sum(1 for g, t in zip(got, truth) if g == t) / len(truth)
     baseline = sum(1 for t in truth if t == majority) / len(truth)
     assert accuracy >= baseline - 0.01, (accuracy, baseline)
+
+
+def test_main_use_follows_building_and_floor(spark, data_root):
+    known = queries.resales(spark, os.path.join(data_root, "sf0.01")).where("trim(main_use) != ''")
+    train, test = md.split_by_year(known, 109)
+    blank = test.withColumn("truth", F.trim("main_use")).withColumn("main_use", F.lit(" "))
+    truth = blank.groupBy("serial_no").agg(F.first("truth").alias("truth"))
+    filled = md.impute_main_use(md.train_main_use_model(train), blank)
+    assert filled.where("not imputed").isEmpty()
+    majority = train.groupBy("main_use").count().orderBy(F.desc("count")).first()[0]
+    right = filled.join(truth, "serial_no").agg(F.avg((F.col("main_use_filled") == F.col("truth")).cast("int")), F.avg((F.col("truth") == majority).cast("int"))).first()
+    assert right[0] >= right[1] + 0.15, right
+
+
+def test_index_rests_on_manyresales(spark, data_root):
+    index = queries.repeat_sales_index(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert len({r.city for r in index}) == 5 and sum(r.n_pairs for r in index) > 2000

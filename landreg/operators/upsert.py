@@ -31,7 +31,7 @@ def rank_in_order(columns: list[str]) -> Column:
     """The ranking key of a registry row with these columns; the greatest of a serial is its current row."""
     return F.struct(
         period_index("file_path").alias("q"),
-        digits_int("total_price_ntd").alias("price"),
+        digits_int("total_price_ntd", "decimal(38,0)").alias("price"),
         F.col("note").alias("note"),
         F.struct(*[F.col(c) for c in columns]).alias("row"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landreg.operators import history, valuation
+from landreg.operators import history, upsert, valuation
 
 COLUMNS = "file_path string, serial_no string, roc_date string, total_price_ntd string, unit_price_ntd_m2 string, note string"
 
@@ -31,6 +31,11 @@ def test_late_quarters_take_their_place(spark, scratch):
     assert register == {"107S4": [], "109S1": [("S1", "20"), ("S2", "5")], "110S1": [("S1", "30"), ("S2", "5")]}
 
 
+def test_prices_of_any_length_rank_as_numbers(spark):
+    rows = spark.createDataFrame([deal("108S1", "S1", "9"), deal("108S1", "S1", "1" + "0" * 20), deal("108S1", "S1", "?")], COLUMNS)
+    assert [r.total_price_ntd for r in upsert.current_rows(rows).collect()] == ["1" + "0" * 20]
+
+
 def test_comparables_of_crowded_areas(spark):
     def home(year: int, serial: str, area: str, price: str) -> tuple:
         return f"data/b/{year}S1/A_lvr_land_A.csv", serial, None, "套房", "住家用", area, price, price, None

@@ -9,7 +9,7 @@ Kinds found by form and check alone, which always stand once confirmed:
 
 Kinds that ordinary numbers can imitate, which need a score of ``THRESHOLD``:
 
-- ``iban``: an account number whose remainder modulo 97 is 1.
+- ``iban``: an account number, as long as its country prescribes, whose remainder modulo 97 is 1.
 - ``national_id``: nine digits as 3-2-4 with no impossible group.
 
 A span's score starts at its kind's base. Words that name the kind within
@@ -51,8 +51,32 @@ _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
+#: Characters of an account number by country; other countries' numbers may have any length that passes the check.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LENGTHS = {country: (n,) for n, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+_ANY_IBAN_LENGTH = tuple(range(34, 14, -1))
+_IBAN_OF_LENGTH = {n: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}\b" if n % 4 else r"\b")) for n in _ANY_IBAN_LENGTH}
 _SPAN = StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("score", DoubleType())
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORDS = {k: re.compile(r"\b(?:" + "|".join(v) + r")", re.IGNORECASE) for k, v in SUPPORTING.items()}
@@ -86,6 +110,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, free
 
 
+def _ibans(text: str) -> list[tuple[int, int]]:
+    """Each account number cut to its own length, whatever upper-case words or numbers stand around it.
+
+    Countries of known length go first, so that a chance match of other letters can't hide their numbers.
+    """
+    found, taken = [], set()
+    for _, start, country in sorted((m[1] not in _IBAN_LENGTHS, m.start(), m[1]) for m in _IBAN_START.finditer(text)):
+        for length in _IBAN_LENGTHS.get(country, _ANY_IBAN_LENGTH):
+            account = _IBAN_OF_LENGTH[length].match(text, start)
+            if account and taken.isdisjoint(range(*account.span())) and mod97(account[0]):
+                found.append(account.span())
+                taken.update(range(*account.span()))
+                break
+    return sorted(found)
+
+
 def _found(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
@@ -99,9 +139,7 @@ def _found(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0]):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _ibans(text))
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", *m.span()
 

@@ -51,6 +51,15 @@ def test_checks_and_context():
     assert pd_.find_spans("shelf 123-45-6789") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    spanish, belgian, norwegian = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "NO93 8601 1117 947"
+    for account in (spanish, belgian, norwegian, belgian.replace(" ", "")):
+        for after in ("", " BIC CAIXESBB", " BANK", " A", ", thanks"):
+            assert [s[:3] for s in pd_.find_spans(f"to {account}{after}")] == [("iban", 3, 3 + len(account))], (account, after)
+    row = f"REF AB12 {belgian} {spanish} {norwegian}"
+    assert [row[s[1] : s[2]] for s in pd_.find_spans(row) if s[0] == "iban"] == [belgian, spanish, norwegian]
+
+
 def test_columns(spark):
     docs = spark.createDataFrame([(1, "write to a.b@x.org now", 22, "x"), (2, None, None, "x"), (3, "", 0, "x")], "doc_id long, text string, n_chars long, spans string")
     got = {r.doc_id: r for r in pd_.redact_personal_data(pd_.with_personal_data(docs, "found")).collect()}

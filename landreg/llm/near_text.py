@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreg.llm.cells import read_texts_in_small_batches, runs
@@ -94,6 +94,11 @@ def sketch_limit(similarity: float, deviations: float = 5.0) -> int:
     return int(np.ceil(bits + deviations * (bits * (1 - bits / SKETCH_BITS)) ** 0.5 / 2))
 
 
+def _text_hash(docs: DataFrame) -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(docs["text"]).alias("text_hash")
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
@@ -111,32 +116,32 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 band = _mix(band * _WORD_FACTORS[0] + rows[:, i])
             bands.append(band.view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "digest", "bands"],
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            names=["doc_id", "text_hash", "n_shingles", "digest", "bands"],
         )
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document the size and digest of its shingle set and its band values."""
+    """Per document the hash of its text, the size and digest of its shingle set and its band values."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        _sign, f"doc_id {kind}, n_shingles long, digest binary, bands array<long>"
+    return docs.select("doc_id", "text", _text_hash(docs)).mapInArrow(
+        _sign, f"doc_id {kind}, text_hash long, n_shingles long, digest binary, bands array<long>"
     )
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """``(doc_id, group_id)`` of class representatives that share a band with another one, directly or over others."""
-    keys = classes.select("doc_id", F.explode("bands").alias("band"))
+    """``(class, group_id)`` of classes that share a band with another one, directly or over others."""
+    keys = classes.select("class", F.explode("bands").alias("band"))
     shared = written(
-        keys.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
+        keys.groupBy("band").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last"),
         "near-text-bands",
     )
-    links = keys.join(shared, "band").where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
-    return connected_components(links).toDF("doc_id", "group_id")
+    links = keys.join(shared, "band").where(F.col("class") != F.col("first")).select("class", "first")
+    return connected_components(links).toDF("class", "group_id")
 
 
 class _Links:
-    """Union of documents by index."""
+    """Union of classes by index."""
 
     def __init__(self, n: int):
         self.label = np.arange(n)
@@ -147,10 +152,10 @@ class _Links:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Confirmed links of each cell, as each document's smallest linked document within the cell."""
+    """Confirmed links of each cell, as each class's smallest linked class within the cell."""
     limit = sketch_limit(LINK_PERCENT / 100)
     for cell in runs(batches, "cell"):
-        ids = np.array(cell.column("doc_id").to_pylist(), dtype=object)
+        ids = np.array(cell.column("class").to_pylist(), dtype=np.int64)
         outside = np.array(cell.column("outside").to_pylist(), dtype=bool)
         order = np.argsort(ids, kind="stable")
         ids, outside = ids[order], outside[order]
@@ -174,86 +179,109 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if 100 * common >= LINK_PERCENT * (len(sets[i]) + len(sets[j]) - common):
                     links.join(i, j)
         (moved,) = np.nonzero(links.label != np.arange(len(ids)))
-        kind = cell.schema.field("doc_id").type
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(ids[moved]), kind), pa.array(list(ids[links.label[moved]]), kind)], names=["doc_id", "other"]
+            [pa.array(ids[moved], pa.int64()), pa.array(ids[links.label[moved]], pa.int64())], names=["class", "other"]
         )
 
 
-def _confirm(docs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Confirmed links among the documents placed in ``cells`` (doc_id, cell, outside)."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    held = docs.join(cells, "doc_id").select("cell", "doc_id", "outside", "text")
-    found = held.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare, f"doc_id {kind}, other {kind}")
+def _confirm(docs: DataFrame, firsts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Confirmed links among the classes placed in ``cells`` (class, cell, outside), by the texts of their ``firsts``."""
+    placed = firsts.join(cells, "class")
+    held = docs.join(placed, (docs["doc_id"] == placed["first_id"]) & (_text_hash(docs) == placed["first_hash"]))
+    held = held.select("cell", "class", "outside", "text")
+    found = held.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare, "class long, other long")
     return written(found, "near-text-links")
 
 
-def _confirmed_groups(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``(doc_id, component_id)`` of documents with a confirmed link, from ``candidates`` (doc_id, group_id, size)."""
+def _confirmed_groups(docs: DataFrame, firsts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(class, component)`` of classes with a confirmed link, from ``candidates`` (class, group_id, size)."""
     totals = written(
         candidates.groupBy("group_id").agg(F.ceil(F.sum("size") / CELL_SHINGLES).alias("n_cells"), F.count(F.lit(1)).alias("n_docs")),
         "near-text-totals",
     )
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**31))
+    draw = F.pmod(F.xxhash64("class"), F.lit(2**31))
     placed = candidates.join(totals, "group_id").select("*", F.pmod(draw, "n_cells").alias("part"), (draw * F.col("n_docs") / 2**31 < SHARED_PER_CELL).alias("shared"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)).alias("part")
-    copies = placed.where("shared and n_cells > 1").select("doc_id", "group_id", every_part)
-    cells = placed.select("doc_id", "group_id", "part").union(copies).distinct()
-    links = _confirm(docs, cells.select("doc_id", F.xxhash64("group_id", "part").alias("cell"), F.lit(True).alias("outside")))
+    copies = placed.where("shared and n_cells > 1").select("class", "group_id", every_part)
+    cells = placed.select("class", "group_id", "part").union(copies).distinct()
+    links = _confirm(docs, firsts, cells.select("class", F.xxhash64("group_id", "part").alias("cell"), F.lit(True).alias("outside")))
 
     large = written(placed.where("n_cells > 1"), "near-text-large")
     if large.isEmpty():
-        return connected_components(links).toDF("doc_id", "component_id")
-    labels = connected_components(links).toDF("doc_id", "label")
-    labelled = written(large.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "near-text-labelled")
+        return connected_components(links).toDF("class", "component")
+    labels = connected_components(links).toDF("class", "label")
+    labelled = written(large.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class")), "near-text-labelled")
     main = labelled.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("group_id").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
     rest = labelled.join(main, "group_id").where(F.col("label") != F.col("main"))
     packs = rest.groupBy("group_id").agg(F.ceil(F.sum("size") / CELL_SHINGLES).alias("n_packs"))
     every_pack = F.explode(F.sequence(F.lit(0), F.col("n_packs") - 1)).alias("pack")
     across = F.xxhash64("group_id", "part", "pack").alias("cell")
-    packed = rest.join(packs, "group_id").withColumn("pack", F.pmod(F.xxhash64("doc_id", F.lit(1)), "n_packs"))
-    seekers = packed.select("doc_id", "group_id", "pack", every_part).select("doc_id", across, F.lit(True).alias("outside"))
-    others = labelled.join(packs, "group_id").select("doc_id", "group_id", "part", every_pack).select("doc_id", across, F.lit(False).alias("outside"))
-    more = _confirm(docs, seekers.union(others))
-    return connected_components(links.union(more)).toDF("doc_id", "component_id")
+    packed = rest.join(packs, "group_id").withColumn("pack", F.pmod(F.xxhash64("class", F.lit(1)), "n_packs"))
+    seekers = packed.select("class", "group_id", "pack", every_part).select("class", across, F.lit(True).alias("outside"))
+    others = labelled.join(packs, "group_id").select("class", "group_id", "part", every_pack).select("class", across, F.lit(False).alias("outside"))
+    more = _confirm(docs, firsts, seekers.union(others))
+    return connected_components(links.union(more)).toDF("class", "component")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest linked id) and kept.
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``near_duplicate_groups`` with each row's ``text_hash``.
 
-    A text that is null or has no words has an empty set, links with nothing and
-    is kept. Rows that repeat an id are each grouped by their own text; rows
-    without an id get no component and are kept. Other columns are ignored.
+    Classes are numbered, so that two texts of one id stay apart; the row with
+    the smallest id, then hash, stands for a class and for a group.
     """
     read_texts_in_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = written(signatures(docs), "near-text-signatures")
     named = signed.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
-    classes = written(named.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "near-text-classes")
-    firsts = written(named.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "near-text-firsts")
-    sizes = firsts.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
-    candidates = written(_candidates(firsts).join(sizes, "doc_id"), "near-text-candidates")
-    groups = _confirmed_groups(docs, candidates).withColumnRenamed("doc_id", "first")
-    of_text = classes.join(groups, "first", "left").where("copies > 1 or component_id is not null")
-    of_text = written(of_text.select("digest", F.coalesce("component_id", "first").alias("component_id")), "near-text-components")
+    found = named.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    found = found.select("digest", "copies", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    classes = written(found.withColumn("class", F.monotonically_increasing_id()), "near-text-classes")
+    same = (named["digest"] == classes["digest"]) & (named["doc_id"] == classes["first_id"]) & (named["text_hash"] == classes["first_hash"])
+    firsts = written(named.join(classes, same).select("class", "n_shingles", "bands"), "near-text-firsts")
+    sizes = firsts.groupBy("class").agg(F.sum("n_shingles").alias("size"))
+    candidates = written(_candidates(firsts).join(sizes, "class"), "near-text-candidates")
+    groups = _confirmed_groups(docs, classes.select("class", "first_id", "first_hash"), candidates)
+    linked = written(classes.join(groups, "class").select("digest", "component", "first_id", "first_hash"), "near-text-linked")
+    heads = linked.groupBy("component").agg(F.min(F.struct("first_id", "first_hash")).alias("head"))
+    linked = linked.select("digest", "component").join(written(heads, "near-text-heads"), "component").select("digest", "head")
+    copied = classes.where("copies > 1").join(linked, "digest", "left_anti").select("digest", F.struct("first_id", "first_hash").alias("head"))
+    of_text = written(linked.union(copied), "near-text-components")
+    first = F.col("head.first_id")
     return signed.join(of_text, "digest", "left").select(
         "doc_id",
+        "text_hash",
         "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce(first, "doc_id")).alias("component_id"),
+        F.coalesce((F.col("doc_id") == first) & (F.col("text_hash") == F.col("head.first_hash")), F.lit(True)).alias("kept"),
     )
 
 
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest linked id) and kept.
+
+    A text that is null or has no words has an empty set, links with nothing and
+    is kept. Rows that repeat an id are each grouped by their own text; rows
+    without an id get no component and are kept. Other columns are ignored.
+    """
+    return _grouped(docs).drop("text_hash")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
     Rows that repeat an id and its text are copies too, and one of them stays.
+    Different texts under one id are different documents.
     """
-    groups = written(near_duplicate_groups(docs), "near-text-result")
-    dropped = written(groups.where(~F.col("kept")).select("doc_id").distinct(), "near-text-dropped")
-    repeated = written(groups.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "near-text-repeated")
-    kept = docs.join(dropped, "doc_id", "left_anti")
+    groups = written(_grouped(docs), "near-text-result")
+    rows = groups.where("doc_id is not null").groupBy("doc_id", "text_hash")
+    dropped = written(groups.where(~F.col("kept")).select("doc_id", "text_hash").distinct(), "near-text-dropped")
+    repeated = written(rows.agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id", "text_hash"), "near-text-repeated")
+
+    def listed(rows: DataFrame, among: DataFrame) -> Column:
+        return (rows["doc_id"] == among["doc_id"]) & (_text_hash(rows) == among["text_hash"])
+
+    kept = docs.join(dropped, listed(docs, dropped), "left_anti")
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    once = kept.join(repeated, listed(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, listed(kept, repeated), "left_anti").select(docs.columns).union(once.select(docs.columns))

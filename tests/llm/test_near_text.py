@@ -73,6 +73,19 @@ def test_odd_rows(spark):
     assert nt.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_may_share_an_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    long, near = " ".join(words), " ".join([*words[:-1], "other"])
+    rows = [(1, "a b c d e f g"), (1, long), (1, "h i j k l m n"), (1, "h i j k l m n"), (2, near), (2, "a b c d e f g"), (2, "o p q r s t u"), (3, long), (3, near), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stay = nt.drop_near_duplicates(docs).collect()
+    texts = [r.text for r in stay]
+    assert sorted(t for t in texts if t not in (None, long, near)) == ["a b c d e f g", "h i j k l m n", "o p q r s t u"]
+    assert texts.count(None) == 1 and texts.count(long) + texts.count(near) == 1
+    both = docs.where(docs.text.isin(long, near)).selectExpr("1L as doc_id", "text")
+    assert nt.drop_near_duplicates(both).count() == 1
+
+
 def test_sketches_estimate_similarity():
     draw = random.Random(1)
     for overlap in (0.75, 0.8, 0.95):

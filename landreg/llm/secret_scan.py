@@ -12,8 +12,11 @@ even use of the alphabet, the number of runs in its upper and lower half, and
 the correlation of neighbouring symbols. Their squared deviations together must
 not reject randomness.
 
-Short words pass such tests by luck. So each token also gets the probability
-that ordinary writing of its length uses the alphabet as evenly, and these are
+Short words pass such tests by luck. So each token also gets a bound on the
+probability that ordinary writing looks as random: how likely ordinary writing
+is to produce the token, by its letters and by its changes between lower case,
+upper case, digits and signs, over how likely a random draw from the token's
+alphabet is. A token that the three tests reject gets 1. These probabilities are
 held to a false-discovery rate over the whole corpus, by Benjamini and Hochberg
 within each class of lengths: of the tokens reported, at most that share is
 expected to be ordinary writing.
@@ -21,6 +24,7 @@ expected to be ordinary writing.
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,8 +41,6 @@ KINDS = ("assign", "access", "hex", "random")
 FALSE_DISCOVERIES = 0.01
 #: Chi-squared with three degrees of freedom at 0.1 %: above it a token isn't random.
 NOT_RANDOM = 16.27
-#: Chance that two letters of ordinary writing are equal.
-LETTER_REPEAT = 0.065
 #: Shortest tokens of the length classes within which false discoveries are counted.
 LENGTH_CLASSES = (20, 32, 64)
 #: Matches whose positions are summed at a time.
@@ -52,6 +54,15 @@ _ALPHABETS = {
     "^[A-Za-z0-9+/]+$": string.ascii_letters + string.digits + "+/",
     "": string.ascii_letters + string.digits + "-_+/",
 }
+#: How often ordinary writing uses each letter, in thousandths, over several European languages.
+_LETTERS = dict(zip(string.ascii_lowercase, (85, 16, 32, 45, 145, 15, 18, 35, 72, 4, 8, 45, 27, 75, 60, 24, 6, 65, 70, 70, 45, 13, 11, 3, 9, 5)))
+_SIGNS = "-_+/"
+_SYMBOLS = string.ascii_lowercase + string.ascii_uppercase + string.digits + _SIGNS
+_SYMBOL_KINDS = "0" * 26 + "1" * 26 + "2" * 10 + "3" * 4
+#: Chance of each kind of character (lower case, upper case, digit, sign) after each kind; a token begins as after a sign.
+_NEXT_KIND = ((0.84, 0.04, 0.03, 0.09), (0.25, 0.65, 0.04, 0.06), (0.07, 0.06, 0.72, 0.15), (0.55, 0.2, 0.2, 0.05))
+_SYMBOL_BITS = [-math.log2(_LETTERS[c.lower()] / sum(_LETTERS.values()) if c.isalpha() else 0.1 if c.isdigit() else 0.25) for c in _SYMBOLS]
+_KIND_BITS = [-math.log2(chance) for row in _NEXT_KIND for chance in row]
 _PLACE = "struct<start:int,found:string>"
 
 
@@ -100,8 +111,21 @@ def _alphabet(token: Column) -> Column:
     return found
 
 
+def _ordinary_bits(token: Column) -> Column:
+    """Minus the binary logarithm of the chance that ordinary writing produces the token."""
+    symbols = F.aggregate(F.split(token, ""), F.lit(0.0), lambda s, c: s + F.get(F.lit(_SYMBOL_BITS), F.instr(F.lit(_SYMBOLS), c) - 1))
+    kinds = F.split(F.translate(token, _SYMBOLS, _SYMBOL_KINDS), "")
+    start = F.struct(F.lit(0.0).alias("bits"), F.lit(3).alias("kind"))
+
+    def step(state: Column, kind: Column) -> Column:
+        kind = kind.cast("int")
+        return F.struct((state["bits"] + F.get(F.lit(_KIND_BITS), state["kind"] * 4 + kind)).alias("bits"), kind.alias("kind"))
+
+    return symbols + F.aggregate(kinds, start, step)["bits"]
+
+
 def _statistics(tokens: DataFrame) -> DataFrame:
-    """Test results of rows with a ``token``: ``deviation`` from randomness and ``ordinary``, the chance of ordinary writing."""
+    """Test results of rows with a ``token``: ``deviation`` from randomness and ``ordinary``, the chance that ordinary writing looks as random."""
     n, base, values = F.col("n").cast("double"), F.length("alphabet").cast("double"), F.col("values")
     rows = tokens.select("*", F.length("token").alias("n"), _alphabet(F.col("token")).alias("alphabet"))
     rows = rows.withColumn("values", F.transform(F.split("token", ""), lambda c: F.instr(F.col("alphabet"), c) - 1))
@@ -121,12 +145,11 @@ def _statistics(tokens: DataFrame) -> DataFrame:
     both = 2 * F.col("high") * (n - F.col("high"))
     runs = F.when((both > n), (F.col("changes") - both / n - 1) / F.sqrt(both * (both - n) / (n * n * (n - 1)))).otherwise(F.sqrt(n))
     serial = F.when(F.col("spread") > 0, (F.col("together") / F.col("spread") + 1 / n) * F.sqrt(n)).otherwise(F.sqrt(n))
-    excess = (n - 1) * (base * F.greatest(F.lit(LETTER_REPEAT), 1.5 / base) - 1)
-    below = (base - 1 + excess - F.col("chi")) / F.sqrt(2 * (base - 1) + 4 * excess)
-    tail = 0.5 * F.exp(-0.717 * F.abs(below) - 0.416 * below * below)
-    return rows.select(
-        *tokens.columns, (even * even + runs * runs + serial * serial).alias("deviation"), F.when(below > 0, tail).otherwise(1 - tail).alias("ordinary")
-    )
+    deviation = even * even + runs * runs + serial * serial
+    random_bits = n * F.log2(base) + math.log2(len(_ALPHABETS))
+    chance = F.pow(F.lit(2.0), F.least(random_bits - _ordinary_bits(F.col("token")), F.lit(0.0)))
+    rows = rows.select(*tokens.columns, deviation.alias("deviation"), chance.alias("chance"))
+    return rows.select(*tokens.columns, "deviation", F.when(F.col("deviation") <= NOT_RANDOM, F.col("chance")).otherwise(1.0).alias("ordinary"))
 
 
 def _length_class(length: Column) -> Column:

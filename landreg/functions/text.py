@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` mentions it.
+
+    A column expression is copied into every place that mentions it, and Spark may
+    put the expressions of earlier steps there too. A lambda's variable is neither.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def digits_int(text: Column | str, type_: str = "bigint") -> Column:
     """Integer of a non-empty string of ASCII digits, null for anything else."""
     s = _col(text)

@@ -25,6 +25,7 @@ from landreg.sources.archives import member_files, member_texts, zip_members
 from landreg.sources.files import lines_from_texts, read_columns, read_fields
 from landreg.sources.lines import parse_lines, registry_columns
 from landreg.sources.listing import list_files
+from landreg.tables import written
 
 REPORT_NAME = "load-report.json"
 TOWER_INPUT_COLUMNS = ["roc_date", "total_floors", "building_type", "district", "main_use"]
@@ -51,9 +52,12 @@ def documents_from_lines(lines: DataFrame, cities: DataFrame, drop_last_slot: bo
 
 
 def _report(listing: DataFrame, out_dir: str) -> DataFrame:
-    """Write a listing (file_path, size_bytes and more) with each file's status, and return it as read back."""
-    status = F.when(F.col("size_bytes") > 0, F.lit("loaded")).otherwise(F.lit("empty")).alias("status")
-    rows = listing.select("*", status)
+    """Write a listing (file_path, size_bytes and more) with each file's status, and return it as read back.
+
+    Files without a size could not be read and are broken.
+    """
+    status = F.when(F.col("size_bytes") > 0, "loaded").when(F.col("size_bytes") == 0, "empty").otherwise("broken")
+    rows = listing.select("*", status.alias("status"))
     path = write_json_array(rows.select(F.col("file_path").alias("city"), F.to_json(F.struct("*")).alias("doc")), out_dir, REPORT_NAME)
     return listing.sparkSession.read.schema(rows.schema).option("multiLine", "true").json(path)
 
@@ -90,11 +94,14 @@ def run_archives_to_json(
     """Extract quarterly ZIP archives in the cluster and run the same job on their CSV members.
 
     ``archives`` has ``(archive_path, content)`` rows, e.g. from
-    ``spark.read.format("binaryFile")`` renamed, or an archive table.
+    ``spark.read.format("binaryFile")`` renamed, or an archive table. Archives and
+    members that can't be unpacked are reported as broken and left out.
     """
-    listed = member_files(zip_members(archives, unpack=False))
-    report = _report(listed.select("file_path", F.col("n_bytes").alias("size_bytes")), out_dir)
-    lines = lines_from_texts(member_texts(zip_members(archives)))
+    members = written(zip_members(archives), "archive-members")
+    size = F.when(F.col("content").isNotNull(), F.col("n_bytes")).alias("size_bytes")
+    closed = members.where("member is null").select(F.col("archive_path").alias("file_path"), F.lit(None).cast("long").alias("size_bytes"))
+    report = _report(member_files(members).select("file_path", size).union(closed), out_dir)
+    lines = lines_from_texts(member_texts(members))
     docs, outputs = _write(documents_from_lines(lines, cities, drop_last_slot), out_dir)
     return EtlResult(docs, report, outputs)
 

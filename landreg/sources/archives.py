@@ -17,18 +17,19 @@ from pyspark.sql import types as T
 MEMBER_SCHEMA = T.StructType(
     [
         T.StructField("archive_path", T.StringType(), False),
-        T.StructField("member", T.StringType(), False),
+        T.StructField("member", T.StringType(), True),
         T.StructField("period", T.StringType(), True),
-        T.StructField("n_bytes", T.LongType(), False),
-        T.StructField("content", T.BinaryType(), False),
+        T.StructField("n_bytes", T.LongType(), True),
+        T.StructField("content", T.BinaryType(), True),
     ]
 )
 
 
-def zip_members(archives: DataFrame, unpack: bool = True) -> DataFrame:
+def zip_members(archives: DataFrame) -> DataFrame:
     """Every member of every archive as ``(archive_path, member, period, n_bytes, content)``.
 
-    Without ``unpack`` only the archives' directories are read, and contents stay empty.
+    A member that can't be unpacked has no content. An archive that can't be opened
+    gives one row without a member.
     """
 
     def _extract(batches):
@@ -40,27 +41,31 @@ def zip_members(archives: DataFrame, unpack: bool = True) -> DataFrame:
         import io
         import posixpath
         import zipfile
+        import zlib
 
         import pandas as pd
 
+        damage = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
+
+        def members(content):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if not info.is_dir():
+                            try:
+                                yield info.filename, info.file_size, zf.read(info)
+                            except damage:
+                                yield info.filename, info.file_size, None
+            except damage:
+                yield None, None, None
+
         for batch in batches:
             for path, content in zip(batch["archive_path"], batch["content"]):
                 name = posixpath.basename(str(path).replace("\\", "/"))
                 period = name[:-4] if name.lower().endswith(".zip") else name
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        data = zf.read(info) if unpack else b""
-                        yield pd.DataFrame(
-                            {
-                                "archive_path": [path],
-                                "member": [info.filename],
-                                "period": [period],
-                                "n_bytes": [info.file_size],
-                                "content": [data],
-                            }
-                        )
+                for member, n_bytes, data in members(bytes(content or b"")):
+                    size = pd.array([n_bytes], dtype="Int64")
+                    yield pd.DataFrame({"archive_path": [path], "member": [member], "period": [period], "n_bytes": size, "content": [data]})
 
     return archives.select("archive_path", "content").mapInPandas(_extract, MEMBER_SCHEMA)
 

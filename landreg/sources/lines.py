@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreg.functions.paths import parent_folder, source_tag
-from landreg.functions.text import csv_field_count, csv_fields, raw_csv_fields, strip_bom, strip_cr
+from landreg.functions.text import computed_once, csv_field_count, csv_fields, raw_csv_fields, strip_bom, strip_cr
 
 # English header names of registry CSV files and the column names used for them
 # in the registry tables, in header order of the sale layout, followed by the
@@ -117,9 +117,11 @@ def header_names(header: Column) -> Column:
 
         return F.transform(names, name)
 
-    fields = csv_fields(strip_bom(strip_cr(header)))
-    named = F.transform(fields, lambda n, i: F.coalesce(n, F.concat(F.lit("_c"), i.cast("string"))))
-    return apart(apart(named, ""), "_")
+    def names(line: Column) -> Column:
+        fields = F.transform(csv_fields(strip_bom(strip_cr(line))), lambda n, i: F.coalesce(n, F.concat(F.lit("_c"), i.cast("string"))))
+        return computed_once(computed_once(fields, lambda n: apart(n, "")), lambda n: apart(n, "_"))
+
+    return computed_once(header, names)
 
 
 def fit_width(values: Column, width: Column) -> Column:

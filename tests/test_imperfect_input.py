@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+import zipfile
 
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from landreg.functions import digits_int, parse_floors, roc_to_iso
 from landreg.functions.text import csv_fields
 from landreg.operators import models, quality, reports, sketches, upsert
 from landreg.operators.components import connected_components
-from landreg.plans.etl import run_files_to_table
-from landreg.sources.files import read_file_lines
+from landreg.plans.etl import run_archives_to_json, run_files_to_table, tower_rows_from_lines
+from landreg.sources.files import lines_from_texts, read_file_lines
 from landreg.sources.lines import parse_lines
 
 CITIES = [("A", "甲市", "甲市")]
@@ -129,3 +131,36 @@ def test_main_use_follows_a_clear_rule(spark, data_root):
     assert shops.where("main_use_filled = '商業用'").count() >= 0.9 * shops.count() > 0
     land = filled.join(rows.where("deal_target = '土地'").select("serial_no").distinct(), "serial_no")
     assert land.where("imputed or main_use_filled is not null").count() <= 0.05 * land.count()
+
+
+def test_header_names_do_not_repeat_the_text_of_a_file(spark, scratch):
+    spark.createDataFrame([("108S1/A_lvr_land_A.csv", "banner\nmain use,rooms\na,1\n")], "file_path string, text string").write.parquet(f"{scratch}/texts")
+    lines = lines_from_texts(spark.read.parquet(f"{scratch}/texts"))
+    plan = tower_rows_from_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    naming = [step for step in plan.splitlines() if "_c" in step and "regexp_extract_all" in step]
+    assert naming and not any("split(" in step for step in naming)
+
+
+def test_broken_archives_are_reported_and_left_out(spark, scratch):
+    def archive(compressed: bool) -> bytes:
+        held = io.BytesIO()
+        with zipfile.ZipFile(held, "w", zipfile.ZIP_DEFLATED if compressed else zipfile.ZIP_STORED) as zf:
+            header = "main use,building state,total floor number,transaction year month and day,The villages and towns urban district"
+            zf.writestr("A_lvr_land_A.csv", f"banner\n{header}\n住家用,住宅大樓,十三層,1080102,中區\n")
+            zf.writestr("E_lvr_land_A.csv", "")
+        return held.getvalue()
+
+    whole, damaged = archive(True), archive(False).replace("中區".encode(), "北區".encode())
+    rows = [("x/108S1.zip", whole), ("x/108S2.zip", damaged), ("x/108S3.zip", whole[:60]), ("x/108S4.zip", None)]
+    result = run_archives_to_json(
+        spark, spark.createDataFrame(rows, "archive_path string, content binary"), spark.createDataFrame(CITIES, CITY_SCHEMA), f"{scratch}/out"
+    )
+    assert {(r.file_path, r.status) for r in result.files.collect()} == {
+        ("108S1/A_lvr_land_A.csv", "loaded"),
+        ("108S1/E_lvr_land_A.csv", "empty"),
+        ("108S2/A_lvr_land_A.csv", "broken"),
+        ("108S2/E_lvr_land_A.csv", "empty"),
+        ("x/108S3.zip", "broken"),
+        ("x/108S4.zip", "broken"),
+    }
+    assert result.documents.count() == 1

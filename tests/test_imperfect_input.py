@@ -137,8 +137,8 @@ def test_header_names_do_not_repeat_the_text_of_a_file(spark, scratch):
     spark.createDataFrame([("108S1/A_lvr_land_A.csv", "banner\nmain use,rooms\na,1\n")], "file_path string, text string").write.parquet(f"{scratch}/texts")
     lines = lines_from_texts(spark.read.parquet(f"{scratch}/texts"))
     plan = tower_rows_from_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
-    naming = [step for step in plan.splitlines() if "_c" in step and "regexp_extract_all" in step]
-    assert naming and not any("split(" in step for step in naming)
+    # One parse of the header line, one of each data line, and a fixed few splits of the text.
+    assert plan.count("regexp_extract_all") == 2 and plan.count("split(") < 10
 
 
 def test_broken_archives_are_reported_and_left_out(spark, scratch):

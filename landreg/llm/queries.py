@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landreg.llm import language, mixture, near_text, near_vectors, nearest, packing, personal_data, secret_scan, sharding, warc
+from landreg.llm import collocations, language, mixture, near_text, near_vectors, nearest, packing, personal_data, quality_ranking, secret_scan, sharding, token_alignment, warc
 from landreg.tables import load
 
 SHARDS = 16
+PHRASES_PER_LANGUAGE = 2000
 
 
 def _listed(spans: Column) -> Column:
@@ -29,6 +30,11 @@ def _span_report(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(_listed(of(*base)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def _held_out() -> Column:
+    """True for the quarter of all documents that no model learns from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences of several permitted lengths holding every document."""
     return packing.pack(load(spark, root, "documents"))
@@ -37,7 +43,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, predicted from its text; a quarter of the documents is held out of training."""
     docs = load(spark, root, "documents").select("doc_id", "text", "lang")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    held_out = _held_out()
     model = language.fit(docs.where(~held_out))
     return language.predict(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -95,3 +101,25 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to web archives and read back, equal pages stored once."""
     return warc.round_trip(load(spark, root, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, byte_level_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """Every document's tokens of two vocabularies in aligned groups, with how common the links between them are."""
+    docs = load(spark, root, "documents")
+    files = byte_level_path or token_alignment.tokenizer_file("byte_bpe_50k.json"), piece_path or token_alignment.tokenizer_file("piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = token_alignment.align(docs, *files).select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links")
+    return token_alignment.link_statistics(aligned)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by its text, learned from labelled ones; a quarter of the documents is held out of training."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    model = quality_ranking.fit(docs.where(~_held_out()), load(spark, root, "labels"))
+    good = (F.col("score") >= quality_ranking.CUT).cast("int").alias("predicted")
+    return quality_ranking.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score", good)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.collocations(load(spark, root, "documents"), PHRASES_PER_LANGUAGE)

@@ -1,9 +1,10 @@
 """Web archives (WARC 1.1) as a Spark data source, for reading and writing.
 
 ``spark.read.format("warc").load(folder)`` gives one row per record of the
-``*.warc.gz`` files in a folder, after ``register(spark)``. Each record is a gzip
-member, as the format recommends. Members written here also carry their own
-compressed length in the gzip header, which other readers pass over.
+``*.warc.gz`` files in a folder, after ``register(spark)``. Each record written here
+is a gzip member, as the format recommends, and carries its compressed length in the
+gzip header, which other readers pass over. Archives of other writers may put any
+number of records into a member.
 
 - Files are planned into partitions of about ``PARTITION_BYTES``.
 - Filters on record_type, record_id and target_uri are checked in the reader.
@@ -157,12 +158,14 @@ class _Members:
                 return out
         return b""
 
+    def next_text(self, held: bytes) -> bytes:
+        """What follows the line ends in ``held`` and after it; nothing at the end of the member."""
+        while not (held := held.lstrip(b"\r\n")) and (held := self.unpack(4096)):
+            pass
+        return held
+
     def skip(self) -> None:
-        """Leave the member: by its stored length, else by unpacking what is left."""
-        if self.length is None:
-            while self.unpack():
-                pass
-            return
+        """Leave a member of known length."""
         ahead = self.length - self.taken - (len(self.data) - self.at)
         if ahead <= 0:
             self.at += self.length - self.taken
@@ -213,38 +216,42 @@ class _Reader(DataSourceReader):
         return all(tests[test](row[name], value) for name, test, value in self.filters)
 
     def _rows(self, source: pa.NativeFile) -> Iterator[dict]:
+        """The wanted records; a member may hold one, as written here, or any number."""
         members = _Members(source)
         while members.start():
-            data = b""
-            while b"\r\n\r\n" not in data and (more := members.unpack(4096)):
-                data += more
-            head, _, block = data.partition(b"\r\n\r\n")
-            fields = _fields(head)
-            row = {
-                "record_id": fields.get("warc-record-id", "").strip("<>"),
-                "record_type": fields.get("warc-type"),
-                "target_uri": fields.get("warc-target-uri"),
-                "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
-                "payload_digest": _hexadecimal(fields.get("warc-payload-digest")),
-            }
-            if not self._wanted(row):
-                members.skip()
-                continue
-            length = int(fields.get("content-length", 0))
-            is_http = fields.get("content-type", "").startswith("application/http")
-            while is_http and b"\r\n\r\n" not in block and (more := members.unpack(4096)):
-                block += more
-            http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
-            before = len(http) + 4 if is_http else 0
-            row["payload_length"] = int(_fields(http).get("content-length", length - before)) if is_http else length
-            row["payload"] = None
-            if self.payload and row["record_type"] != "revisit":
-                pieces = [payload]
-                while more := members.unpack():
-                    pieces.append(more)
-                row["payload"] = b"".join(pieces)[: length - before]
-            members.skip()
-            yield row
+            held = b""
+            while held := members.next_text(held):
+                while b"\r\n\r\n" not in held and (more := members.unpack(4096)):
+                    held += more
+                head, _, held = held.partition(b"\r\n\r\n")
+                fields = _fields(head)
+                row = {
+                    "record_id": fields.get("warc-record-id", "").strip("<>"),
+                    "record_type": fields.get("warc-type"),
+                    "target_uri": fields.get("warc-target-uri"),
+                    "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
+                    "payload_digest": _hexadecimal(fields.get("warc-payload-digest")),
+                    "payload": None,
+                }
+                wanted, left = self._wanted(row), int(fields.get("content-length", 0))
+                is_http = wanted and fields.get("content-type", "").startswith("application/http")
+                while is_http and len(held) < left and b"\r\n\r\n" not in held and (more := members.unpack(4096)):
+                    held += more
+                http = held[:left].partition(b"\r\n\r\n")[0] if is_http else b""
+                before = len(http) + 4 if is_http else 0
+                row["payload_length"] = int(_fields(http).get("content-length", left - before)) if is_http else left
+                unpacked = wanted and self.payload and row["record_type"] != "revisit"
+                pieces = []
+                while (unpacked or members.length is None) and left and (held or (held := members.unpack(1 << 20))):
+                    pieces += [held[:left]] if unpacked else []
+                    left, held = left - len(held[:left]), held[left:]
+                if unpacked:
+                    row["payload"] = b"".join(pieces)[before:]
+                if wanted:
+                    yield row
+                if members.length is not None:
+                    members.skip()
+                    break
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
         kinds = [("payload_length", pa.int64()), ("payload", pa.binary())]
@@ -297,16 +304,18 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     """Write every row of ``pages`` (page_id, url, html) as a record named ``urn:page:<page_id>``.
 
     Of pages with equal payloads of ``REVISIT_BYTES`` or more, the one with the
-    largest id is a response, and the others revisit it. A null page is an empty
-    payload. Other columns are ignored.
+    largest id is a response, and the others revisit it. Each row is a page of its own:
+    different pages under one id keep their own payloads. A null page is an empty
+    payload, and a page without an id is always a response. Other columns are ignored.
     """
     register(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"))
-    large = rows.where(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", F.sha1("payload").alias("digest"))
+    digest = F.when(F.octet_length("payload") >= REVISIT_BYTES, F.sha1("payload"))
+    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", digest)
+    large = rows.where("digest is not null").select("page_id", "digest")
     repeated = written(large.groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1"), "warc-repeated")
-    revisits = written(large.join(repeated, "digest").where("page_id <> response").select("page_id", "response").distinct(), "warc-revisits")
-    rows = rows.join(revisits, "page_id", "left")
+    revisits = written(large.join(repeated, "digest").where("page_id <> response").select("page_id", "digest", "response").distinct(), "warc-revisits")
+    rows = rows.join(revisits, ["page_id", "digest"], "left")
 
     def urn(name: str):
         return F.concat(F.lit("urn:page:"), F.col(name).cast("string"))

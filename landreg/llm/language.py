@@ -26,6 +26,8 @@ WINDOW = 64
 UNITS = 8
 #: Training windows per language, the bound of the sample that reaches the driver.
 PER_LANGUAGE = 2000
+#: Buckets in which the windows of a language are drawn before the whole sample is.
+BUCKETS = 64
 #: Places in each text where a training window may start.
 PER_TEXT = 3
 STEPS, BATCH = 240, 128
@@ -157,8 +159,12 @@ def fit(docs: DataFrame, seed: int = 1) -> LanguageModel:
     windows = F.transform(starts, lambda start: F.substring("text", start, F.lit(WINDOW)))
     drawn = docs.where("text is not null and lang is not null").select("lang", F.explode(windows).alias("window"))
     drawn = drawn.where(F.col("window").rlike(r"\p{L}")).distinct()
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("window", F.lit(seed)), "window")
-    sample = drawn.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= PER_LANGUAGE)
+    drawn = drawn.withColumn("draw", F.xxhash64("window", F.lit(seed)))
+    # First the sample of each bucket of a language, so that no task ranks all its windows.
+    sample = drawn
+    for group in (["lang", F.pmod("draw", F.lit(BUCKETS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "window"))
+        sample = sample.withColumn("place", place).where(F.col("place") <= PER_LANGUAGE)
     rows = sample.orderBy("lang", "place").collect()
     languages = tuple(sorted({r.lang for r in rows}))
     if not languages:
@@ -202,9 +208,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.select(*others, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.select(*others, has_letters.alias("_letters"), label(F.when(has_letters, F.col("text")).otherwise("a")).alias("_found"))
+    found = docs.select(F.struct(*others).alias("row"), has_letters.alias("letters"), label(F.when(has_letters, F.col("text")).otherwise("a")).alias("found"))
     return found.select(
-        *others,
-        F.when(F.col("_letters"), F.col("_found.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("_letters"), F.col("_found.score")).otherwise(0.0).alias("score"),
+        "row.*",
+        F.when(F.col("letters"), F.col("found.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("letters"), F.col("found.score")).otherwise(0.0).alias("score"),
     )

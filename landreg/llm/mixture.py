@@ -6,12 +6,13 @@ share by weight, but at most ``MOST_REPEATS`` times its own words, and what such
 sources leave is shared out again by weight.
 
 A source's rate (target by size) is the expected number of copies of each of
-its documents. Running sums of the rate over the source's documents, from the
-shortest to the longest, plus one random offset, cross whole numbers; each
-crossing emits the document once. A document so gets its rate rounded down or
-up, and neighbours of like length even each other out. The offset is drawn
-several times, and the draw that brings a source's words closest to its target
-is kept, which matters to sources of few documents.
+its documents. Running sums of the rate over the source's documents, plus one random
+offset, cross whole numbers; each crossing emits the document once. A document so
+gets its rate rounded down or up, and neighbours of like length even each other out.
+Half of the documents, drawn by a hash, come from the shortest to the longest and then
+the others from the longest to the shortest, so that what the offset adds to the words
+of one half it takes from the other. A source of a few documents can still miss its
+target, but not on average: many such sources meet theirs together.
 
 The running sums are split: a small table holds how many documents come before
 each group of like length, and rows are only numbered within a group, so a
@@ -29,8 +30,6 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 #: Documents that one task numbers at a time.
 GROUP_ROWS = 100_000
-#: Random offsets drawn for each source.
-DRAWS = 16
 _RESULTS = ("size", "source_size", "target", "copies")
 
 
@@ -64,8 +63,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return levels.select("source", "source_size", F.least(limit.cast("double"), level * F.col("weight")).alias("target"))
 
 
+def shortening() -> Column:
+    """True for the documents of the second half, which is ordered from the longest to the shortest."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 1
+
+
 def _length_class(size: Column) -> Column:
-    return F.floor(4 * F.log2(size + 1)).cast("int")
+    """Groups of like length in the order of the running sums."""
+    rising = F.floor(4 * F.log2(size + 1)).cast("int")
+    return F.when(shortening(), 1000 - rising).otherwise(rising)
 
 
 def _part(parts: Column) -> Column:
@@ -88,34 +94,12 @@ def _groups(sizes: DataFrame) -> DataFrame:
     targets = source_targets(classes.select("source", "size")).alias("t")
     found = groups.join(targets, F.col("g.source").eqNullSafe(F.col("t.source"))).drop(F.col("t.source"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    return written(found.select(*(F.col(c).alias(f"_{c}") for c in found.columns), rate.alias("_rate")), "mixture-groups")
-
+    return written(found.withColumn("rate", rate), "mixture-groups")
 
-def _placed(sized: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
-    """``sized`` with the columns of each row's group and ``_place``, its number within the source from 1."""
-    joined = sized.join(
-        groups,
-        F.col("source").eqNullSafe(F.col("_source"))
-        & (_length_class(F.col("size")) == F.col("_length_class"))
-        & (_part(F.col("_parts")) == F.col("_part")),
-    )
-    in_group = Window.partitionBy("_source", "_length_class", "_part").orderBy("size", F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    return joined.withColumn("_place", F.col("_before") + F.row_number().over(in_group))
 
-
-def _crossed(offset: Column) -> Column:
-    """Whole numbers that the running sum of the rate crosses at this row."""
-    rate = F.col("_rate")
-    return F.floor(F.col("_place") * rate + offset) - F.floor((F.col("_place") - 1) * rate + offset)
-
-
-def _offsets(sizes: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
-    """Per source the random offset, of ``DRAWS`` drawn, whose words come closest to the target."""
-    draws = [F.pmod(F.xxhash64("_source", F.lit(seed), F.lit(i)), F.lit(1024)) / 1024 for i in range(DRAWS)]
-    taken = [F.sum(F.col("size") * _crossed(draw)).alias(f"taken{i}") for i, draw in enumerate(draws)]
-    sums = _placed(sizes, groups, seed).groupBy("_source").agg(F.first("_target").alias("target"), *taken)
-    best = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken{i}") - F.col("target")).alias("off"), draw.alias("offset")) for i, draw in enumerate(draws))))
-    return sums.select("_source", best["offset"].alias("_offset"))
+def offset_of(source: Column, seed: int) -> Column:
+    """The random offset of a source, from 0 to below 1."""
+    return F.pmod(F.xxhash64(source, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
 
 
 def with_copies(docs: DataFrame, seed: int = 1) -> DataFrame:
@@ -125,19 +109,21 @@ def with_copies(docs: DataFrame, seed: int = 1) -> DataFrame:
     input and seed give equal copies. Columns named as results are replaced.
     """
     others = [c for c in docs.columns if c.lower() not in _RESULTS]
-    sized = docs.select(*others, word_count("text").alias("size"))
-    sizes = written(docs.select("source", "doc_id", word_count("text").alias("size")), "mixture-sizes")
-    groups = _groups(sizes)
-    offsets = _offsets(sizes, groups, seed).alias("o")
-    groups = groups.alias("g").join(offsets, F.col("g._source").eqNullSafe(F.col("o._source"))).drop(F.col("o._source"))
-    drawn = _placed(sized, written(groups, "mixture-offsets"), seed)
-    return drawn.select(
-        *others, "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), _crossed(F.col("_offset")).alias("copies")
+    keys = "source", "doc_id", word_count("text").alias("size")
+    groups = _groups(written(docs.select(*keys), "mixture-sizes")).alias("g")
+    joined = docs.select(F.struct(*others).alias("row"), *keys).alias("d").join(
+        groups,
+        F.col("d.source").eqNullSafe(F.col("g.source")) & (_length_class(F.col("size")) == F.col("length_class")) & (_part(F.col("parts")) == F.col("part")),
     )
+    in_order = F.when(shortening(), -F.col("size")).otherwise(F.col("size"))
+    in_group = Window.partitionBy("g.source", "length_class", "part").orderBy(in_order, F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    placed = joined.withColumn("place", F.col("before") + F.row_number().over(in_group))
+    # Whole numbers that the running sum of the rate crosses at this row.
+    until, after = (F.floor((F.col("place") - i) * F.col("rate") + offset_of(F.col("d.source"), seed)) for i in (1, 0))
+    return placed.select("row.*", "size", "source_size", "target", (after - until).alias("copies"))
 
 
 def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mixture itself: each row of ``docs`` as often as it is drawn, with the columns of ``docs``."""
-    kept = docs.withColumnsRenamed({c: f"_kept_{c}" for c in docs.columns if c.lower() in _RESULTS})
-    drawn = with_copies(kept, seed).where("copies > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return drawn.select(*(F.col(f"_kept_{c}" if c.lower() in _RESULTS else c).alias(c) for c in docs.columns))
+    drawn = with_copies(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("whole_row")), seed).where("copies > 0")
+    return drawn.select("whole_row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("whole_row.*")

@@ -51,13 +51,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document, with the shard it would have after one more shard was added."""
     tree = sharding.even_tree(SHARDS)
-    docs = load(spark, root, "documents").select("doc_id", "text")
-    placed = sharding.shard_documents(docs, tree)
     text = F.coalesce("text", F.lit(""))
-    return placed.select(
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
+    docs = load(spark, root, "documents").select("doc_id", size, F.crc32(text).alias("text_crc32"))
+    return sharding.shard_documents(docs, tree).select(
         "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("key").alias("law"),
         "shard",
         "slot",

@@ -75,16 +75,14 @@ def with_slots(sharded: DataFrame) -> DataFrame:
     the shard's groups before; rows with equal ids are numbered next to each other.
     """
     others = [c for c in sharded.columns if c.lower() != "slot"]
-    sizes = sharded.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("n_groups"))
-    sizes = written(sizes, "sharding-sizes").withColumnsRenamed({"shard": "_shard", "n_groups": "_n_groups"})
-    group = F.pmod(F.xxhash64("doc_id", F.lit("slot")), "_n_groups").alias("_group")
-    grouped = sharded.join(sizes, F.col("shard") == F.col("_shard")).select(*others, group)
-    earlier = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = grouped.groupBy("shard", "_group").agg(F.count(F.lit(1)).alias("n"))
-    starts = starts.select(F.col("shard").alias("_s"), F.col("_group").alias("_g"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
-    placed = grouped.join(written(starts, "sharding-starts"), (F.col("shard") == F.col("_s")) & (F.col("_group") == F.col("_g")))
-    in_group = Window.partitionBy("shard", "_group").orderBy("doc_id")
-    return placed.select(*others, (F.col("_start") + F.row_number().over(in_group) - 1).alias("slot"))
+    sizes = written(sharded.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("n_groups")), "sharding-sizes")
+    rows = sharded.select("shard", "doc_id", F.struct(*others).alias("row")).join(sizes, "shard")
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", F.lit("slot")), "n_groups"))
+    earlier = Window.partitionBy("shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    counts = grouped.groupBy("shard", "group").agg(F.count(F.lit(1)).alias("n"))
+    starts = written(counts.select("shard", "group", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")), "sharding-starts")
+    in_group = Window.partitionBy("shard", "group").orderBy("doc_id")
+    return grouped.join(starts, ["shard", "group"]).select("row.*", (F.col("start") + F.row_number().over(in_group) - 1).alias("slot"))
 
 
 def shard_documents(docs: DataFrame, tree: Tree) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
@@ -63,6 +64,25 @@ def test_mixture_meets_targets(spark, monkeypatch, group):
     assert mixture.mix(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_copies_equal_a_running_sum(spark):
+    rows = [(i, "w " * (1 + i // 3), "en", f"s{i % 3}") for i in range(900)]
+    got = mixture.with_copies(frame(spark, rows), seed=5)
+    by_source = {}
+    for r in got.withColumns({"offset": mixture.offset_of(F.col("source"), 5), "later": mixture.shortening()}).collect():
+        by_source.setdefault(r.source, []).append(r)
+    for docs in by_source.values():
+        rate, crossed = docs[0].target / docs[0].source_size, 0
+        for place, r in enumerate(sorted(docs, key=lambda r: (r.later, -r.size if r.later else r.size)), 1):
+            assert r.copies == math.floor(place * rate + r.offset) - crossed
+            crossed += r.copies
+
+
+def test_many_tiny_sources_meet_their_targets_together(spark):
+    rows = [(i, "w " * 10, "en", f"host{i:04}") for i in range(3000)]
+    taken = mixture.with_copies(frame(spark, rows)).groupBy(F.col("target").cast("int")).agg(F.sum(F.col("copies") * 10), F.sum("target")).collect()
+    assert len(taken) == 3 and all(words == pytest.approx(target, rel=0.1) for _, words, target in taken)
+
+
 def test_packing_keeps_every_character(spark):
     rows = made_up_documents() + [(5000, "é😀\n" * 9000, "en", "a")]
     got = packing.pack(frame(spark, rows), (256, 1024, 4096)).collect()
@@ -143,6 +163,60 @@ def test_gradients_match_differences():
         assert grads[name][place] == pytest.approx((sums[0] - sums[1]) / 2e-2, rel=0.02, abs=0.01)
 
 
+def test_callers_columns_are_kept(spark):
+    names = "letters found row group start place rate before _found _letters _group _start _source _place _copy copies part parts whole_row".split()
+    docs = frame(spark, [(i, "the house " * i, "en", "a") for i in range(1, 9)]).select("doc_id", "text", "source", "lang", *(F.lit(c).alias(c) for c in names))
+    results = [
+        language.predict(docs, language.fit(docs)),
+        sharding.shard_documents(docs, sharding.even_tree(2)),
+        mixture.with_copies(docs.drop("copies")),
+        mixture.mix(docs),
+        corpus_pipeline.known_language(spark, docs, ""),
+    ]
+    for result in results:
+        rows = result.collect()
+        assert rows and all(r[c] == c for r in rows for c in names if c != "copies" or result.columns == docs.columns)
+
+
+def test_documents_without_any_label_are_kept(spark):
+    docs = frame(spark, [(1, "the house", None, "a"), (2, "12 34", None, "a"), (3, None, None, "a")])
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_sampling_ranks_no_language_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(language, "PER_LANGUAGE", 20)
+    taught = {}
+    monkeypatch.setattr(language, "train", lambda symbols, labels, names, seed: taught.update(rows=len(symbols), names=names))
+    language.fit(frame(spark, [(i, f"text number {i}", "en", "a") for i in range(500)]))
+    assert taught == {"rows": 20, "names": ("en",)}
+
+
+def test_network_equals_a_plain_forward_pass():
+    draw = np.random.default_rng(6)
+    n, texts = 3, [b"abc", b"", b"a longer text " * 9]
+    sides = tuple({"input": draw.normal(size=(257, 3 * n)), "recur": draw.normal(size=(n, 3 * n)), "bias": draw.normal(size=n), "output": draw.normal(size=(n, 2))} for _ in "ab")
+    model = language.LanguageModel(("a", "b"), tuple({k: v.astype(np.float32) for k, v in w.items()} for w in sides), np.array([0.1, -0.2], np.float32))
+
+    def walk(w, symbols):
+        hidden = np.zeros(n)
+        for s in symbols:
+            x, h = w["input"][s], hidden @ w["recur"]
+            reset, update = (1 / (1 + np.exp(-(x[i * n : i * n + n] + h[i * n : i * n + n]))) for i in (0, 1))
+            hidden = update * hidden + (1 - update) * np.tanh(x[2 * n :] + reset * (h[2 * n :] + w["bias"]))
+            yield hidden
+
+    for text, got in zip(texts, language.document_probabilities(model, texts)):
+        expected = np.zeros(2)
+        for start in range(0, len(text), language.WINDOW):
+            seen = list(text[start : start + language.WINDOW])
+            padded = seen + [256] * (language.WINDOW - len(seen))
+            back = list(walk(sides[1], padded[::-1]))[::-1]
+            for ahead, behind, _ in zip(walk(sides[0], padded), back, seen):
+                scores = np.exp(ahead @ sides[0]["output"] + behind @ sides[1]["output"] + [0.1, -0.2])
+                expected += scores / scores.sum() / len(text)
+        assert got == pytest.approx(expected, abs=1e-4)
+
+
 def test_pipeline(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     docs = load(spark, root, "documents")

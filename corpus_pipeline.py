@@ -9,6 +9,7 @@ below the checkpoint root and hands the next stage the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landreg.llm import language, mixture, near_text, packing, personal_data
 from landreg.tables import load, written
@@ -18,10 +19,15 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents written in one of the languages that their labels teach; texts without letters go."""
-    found = language.predict(docs.withColumnsRenamed({c: f"_{c}" for c in docs.columns if c != "text"}), language.fit(docs))
-    kept = found.where((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
-    return kept.select(*(kept[c if c == "text" else f"_{c}"].alias(c) for c in docs.columns))
+    """Documents written in one of the languages that their labels teach; texts without letters go.
+
+    If no document has a label, all texts with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = language.predict(docs.select("text", F.struct("*").alias("document")), model)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from landreg.functions import city_code, digits_int, period_year
 from landreg.operators.lookup import with_city
+from landreg.operators.selection import group_medians
 from landreg.operators.tower import use_is
 from landreg.operators.upsert import current_rows
 from landreg.tables import written
@@ -78,6 +79,6 @@ def special_trade_discount(rows: DataFrame, cities: DataFrame) -> DataFrame:
     parts = F.transform(F.split(F.coalesce("note", F.lit("")), REASON_SEPARATOR), lambda part: F.trim(part))
     reasons = F.array_distinct(F.filter(parts, lambda part: part != "")).alias("reasons")
     deals = written(_priced(rows, cities).select(F.struct("city", "district", "year").alias("market"), "price", reasons), "noted-deals")
-    ordinary = deals.where(F.size("reasons") == 0).groupBy("market").agg(F.median("price").alias("usual"))
+    ordinary = group_medians(deals.where(F.size("reasons") == 0), "market", "price").select("market", F.col("median").alias("usual"))
     noted = deals.join(ordinary, "market").select(F.explode("reasons").alias("reason"), (F.col("price") / F.col("usual")).alias("ratio"))
-    return noted.groupBy("reason").agg(F.count(F.lit(1)).alias("n_deals"), F.median("ratio").alias("median_ratio"))
+    return group_medians(noted, "reason", "ratio").select("reason", F.col("n").alias("n_deals"), F.col("median").alias("median_ratio"))

@@ -23,11 +23,14 @@ from landreg.operators import models as md
 from landreg.operators import nesting as ns
 from landreg.operators import quality as ql
 from landreg.operators import reports as rp
+from landreg.operators import selection as se
 from landreg.operators import sketches as sk
+from landreg.operators import spellings as sp
 from landreg.operators import tower as tw
 from landreg.operators import upsert as up
 from landreg.operators import valuation as vl
 from landreg.plans import etl
+from landreg.plans import price_view as pv
 from landreg.plans import refresh as rf
 from landreg.sources import archives as ar
 from landreg.sources import lines as ln
@@ -429,3 +432,24 @@ def redownload_refresh(spark: SparkSession, root: str) -> DataFrame:
     downloaded = ln.registry_columns(ln.parse_lines(_lines(spark, root)))
     files = load(spark, root, "deal_files")
     return rf.run_refresh(_rows(spark, root), files, downloaded, _cities(spark, root), scratch_path(spark, "refreshed-deals"))
+
+
+def exact_group_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median prices of the market, of each city and of each building type in a city."""
+    return se.exact_group_medians(_rows(spark, root), _cities(spark, root))
+
+
+def address_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of street addresses that are probably one address written in two ways."""
+    return sp.address_spellings(_rows(spark, root), _cities(spark, root))
+
+
+def district_price_view(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table of district prices after a download replaced and added files.
+
+    The table is created and updated below the checkpoint root.
+    """
+    path = scratch_path(spark, "district-prices")
+    pv.create_price_view(_rows(spark, root), _cities(spark, root), path)
+    downloaded = ln.registry_columns(ln.parse_lines(_lines(spark, root)))
+    return pv.update_price_view(load(spark, root, "deal_files"), downloaded, _cities(spark, root), path, 1)

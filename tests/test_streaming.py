@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import time
 
-from landreg.streaming import ingest
+from landreg.streaming import ingest, revisions
 
 BANNER = "鄉鎮市區,交易年月日,總樓層數,建物型態,主要用途,編號"
 HEADER = "The villages and towns urban district,transaction year month and day,total floor number,building state,main use,serial number"
@@ -118,3 +118,31 @@ def test_utc_month_start_ignores_session_zone(spark):
         assert got == int(dt.datetime(2019, 3, 1, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_alerts_for_changed_prices(spark, scratch):
+    header = "serial number,total price NTD"
+    day, start = 86_400, time.time() - 900 * 86_400
+    arrivals = [
+        (0, ["S1,100", "S1,90", "S2,5", ",7", "S3,x"]),
+        (10, ["S1,100", "S3,8"]),
+        (20, ["S1,120", "S2,5", "S1,"]),
+        (200, ["S2,6", "S3,9"]),
+        (390, ["S1,130", "S3,9"]),
+        (600, ["S2,7", "S3,10"]),
+    ]
+    expected = {("S1", 20, 100, 120), ("S2", 200, 5, 6), ("S3", 200, 8, 9), ("S3", 600, 9, 10)}
+    for max_files, stops in ((1, [6]), (100, [6]), (2, [1, 3, 6])):
+        root = f"{scratch}/{max_files}"
+        os.makedirs(f"{root}/landing")
+        done = 0
+        for stop in stops:
+            for days, lines in arrivals[done:stop]:
+                path = f"{root}/landing/{days}_lvr_land_A.csv"
+                with open(path, "w", encoding="utf-8") as out:
+                    out.write("\n".join(["banner", header, *lines]) + "\n")
+                os.utime(path, (start + days * day,) * 2)
+            done = stop
+            revisions.start_revision_alerts(spark, f"{root}/landing/*.csv", f"{root}/alerts", f"{root}/ckpt", max_files).awaitTermination()
+        got = revisions.revision_alerts(spark, f"{root}/alerts").collect()
+        assert sorted((r.serial_no, int(os.path.basename(r.file_path).split("_")[0]), r.old_price, r.new_price) for r in got) == sorted(expected)

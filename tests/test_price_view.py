@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import statistics
 
 from pyspark.sql import functions as F
 
+from landreg import queries
 from landreg.operators.reports import unit_price_by_district
 from landreg.operators.selection import group_medians
 from landreg.plans import price_view, refresh
+from landreg.sources.lines import parse_lines, registry_columns
+from landreg.tables import load
 from tests.helpers import as_bag
 
 COLUMNS = "file_path string, district string, roc_date string, main_use string, unit_price_ntd_m2 string"
@@ -63,3 +67,11 @@ def test_medians_by_counting_equal_a_sort(spark):
     counted = {k: [v for v in group if v is not None and v == v] for k, group in values.items()}
     assert got == {k: (len(group), statistics.median(group)) for k, group in counted.items() if group}
     assert group_medians(rows.limit(0), "k", "v").count() == 0
+
+
+def test_view_after_the_stored_download(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    rows, cities = load(spark, root, "deal_rows"), load(spark, root, "city_codes")
+    downloaded = registry_columns(parse_lines(load(spark, root, "deal_lines")))
+    renewed = refresh.refreshed(rows, load(spark, root, "deal_files"), downloaded)
+    assert as_bag(queries.district_price_view(spark, root).collect()) == as_bag(unit_price_by_district(renewed, cities).collect())

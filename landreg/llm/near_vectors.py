@@ -120,17 +120,22 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
 
     Null, empty and all-zero vectors and those with a null or non-finite
     component link with nothing and are kept. Only vectors of the same length
-    are compared. Other columns are ignored.
+    are compared. Rows that repeat an id are each linked by their own vector. Other
+    columns are ignored.
     """
     vectors = vectors.select("vec_id", "embedding")
     valid = usable(vectors).withColumn("vec_id", F.col("vec_id").cast("long"))
-    distinct = written(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "near-vectors-distinct")
+    distinct = valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    # Different vectors may share an id, so that they are told apart by a number of their own.
+    distinct = written(distinct.withColumn("number", F.monotonically_increasing_id()), "near-vectors-distinct")
     tables, bits = table_plan(distinct.count())
-    bucketed = written(_bucketed(distinct.select("vec_id", "copies", "embedding"), tables, bits), "near-vectors-buckets")
-    found = written(_found(bucketed, tables, bits), "near-vectors-links")
-    groups = connected_components(found.select("vec_id", "other")).toDF("vec_id", "component_id")
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    of_vector = distinct.join(links, "vec_id", "left").join(groups, "vec_id", "left").where("copies > 1 or links is not null")
+    bucketed = written(_bucketed(distinct.select(F.col("number").alias("vec_id"), "copies", "embedding"), tables, bits), "near-vectors-buckets")
+    found = written(_found(bucketed, tables, bits).toDF("number", "links", "other"), "near-vectors-links")
+    groups = written(connected_components(found.select("number", "other")).toDF("number", "part"), "near-vectors-parts")
+    smallest = groups.join(distinct.select("number", "vec_id"), "number").groupBy("part").agg(F.min("vec_id").alias("component_id"))
+    groups = groups.join(smallest, "part").select("number", "component_id")
+    links = found.groupBy("number").agg(F.sum("links").alias("links"))
+    of_vector = distinct.join(links, "number", "left").join(groups, "number", "left").where("copies > 1 or links is not null")
     of_vector = of_vector.select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

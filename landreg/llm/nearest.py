@@ -90,9 +90,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     Returns query_id, rank from 1, vec_id and score in double precision, ties to
     the smaller id. Both tables have vec_id and embedding; null, empty and
     all-zero vectors and those with a null or non-finite component take no
-    part. Queries meet vectors of their own length only.
+    part. Queries meet vectors of their own length only. Repeated rows count once, and
+    of several vectors under one id the nearest counts.
     """
-    vectors, queries = (usable(t).withColumn("vec_id", F.col("vec_id").cast("long")) for t in (vectors, queries))
+    vectors, queries = (written(usable(t).withColumn("vec_id", F.col("vec_id").cast("long")).distinct(), "nearest-rows") for t in (vectors, queries))
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     rows, longest = vectors.agg(F.count(F.lit(1)), F.sqrt(F.max(squares))).first()
     n_shards, n_blocks = (max(1, -(-n // most)) for n, most in ((rows, SHARD_ROWS), (queries.count(), BLOCK_QUERIES)))
@@ -112,11 +113,14 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
         if shard.num_rows and block.num_rows:
             ids, forest = shard.column("vec_id").to_numpy(), Forest(matrix(shard.column("embedding")), longest)
             points = matrix(block.column("embedding"))
+            # An id that has several vectors has all of them in this shard.
+            most = (k + 1) * int(np.unique(ids, return_counts=True)[1].max())
             ranges = forest.ranges(points)
             for i, own in enumerate(block.column("vec_id").to_numpy()):
-                near, scores = forest.search(points[i], ranges[:, i], k + 1)
+                near, scores = forest.search(points[i], ranges[:, i], most)
                 near, scores = ids[near], scores
                 best = np.lexsort((near, -scores))
+                best = best[np.sort(np.unique(near[best], return_index=True)[1])]
                 best = best[near[best] != own][:k]
                 found.append((np.full(len(best), own), near[best], scores[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -125,5 +129,6 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     cell = ["size", "shard", "block"]
     found = index.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = written(found, "nearest-found").select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -61,3 +61,22 @@ def test_few_and_no_vectors(spark):
     assert [tuple(r) for r in nearest.nearest(vectors.where("vec_id = 1"), vectors).collect()] == [(1, 1, 2, 1.0)]
     assert nearest.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
     assert near_vectors.near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_repeated_ids(spark):
+    draw = np.random.default_rng(8)
+    points = draw.standard_normal((40, 8)).astype("f4")
+    rows = [(i // 2, v.tolist(), "x") for i, v in enumerate(points)]
+    rows += rows[:30] + rows[:10]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    got = nearest.nearest(vectors.where("vec_id < 3"), vectors, 5).orderBy("query_id", "rank").collect()
+    scores = points.astype("f8") @ points.astype("f8").T
+    for q in range(3):
+        best = {i: scores[2 * q : 2 * q + 2, 2 * i : 2 * i + 2].max() for i in range(20) if i != q}
+        order = sorted(best, key=lambda i: (-best[i], i))[:5]
+        assert [(r.rank, r.vec_id) for r in got if r.query_id == q] == list(enumerate(order, 1))
+
+    # Two unrelated pairs share id 1; each stays with its own partner.
+    pairs = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (1, [0.0, -1.0]), (3, [0.1, -1.0]), (3, [0.1, -1.0]), (4, [-1.0, 1.0])]
+    linked = near_vectors.near_duplicate_vectors(spark.createDataFrame([(i, v, "x") for i, v in pairs], SCHEMA))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in linked.collect()) == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1), (4, 0, 4)]

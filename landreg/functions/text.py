@@ -3,16 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-# One CSV field, starting at the line start or right after a comma: characters other
-# than commas, and quoted stretches that may hold commas. A quote left open runs to
-# the end of the line.
-CSV_FIELD_PATTERN = r'(?<=^|,)((?:[^,"]++|"[^"]*+(?:"|$))*+)'
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """The two characters that give a CSV line its structure."""
+
+    separator: str = ","
+    quote: str = '"'
+
+    def field_pattern(self) -> str:
+        """One field, starting at the line start or right after a separator.
+
+        It holds characters other than separators, and quoted stretches that may hold
+        them. A quote left open runs to the end of the line.
+        """
+        separator, quote = (rf"\x{{{ord(c):x}}}" for c in (self.separator, self.quote))
+        return f"(?<=^|{separator})((?:[^{separator}{quote}]++|{quote}[^{quote}]*+(?:{quote}|$))*+)"
+
+
+COMMAS = CsvFormat()
 
 
 def _col(c: Column | str) -> Column:
@@ -56,20 +72,21 @@ def strip_bom(text: Column | str) -> Column:
     return F.when(s.startswith(BOM), F.substring(s, 2, 1 << 30)).otherwise(s)
 
 
-def raw_csv_fields(line: Column | str) -> Column:
-    """Fields of a CSV line split on commas outside double quotes, still quoted."""
+def raw_csv_fields(line: Column | str, form: CsvFormat = COMMAS) -> Column:
+    """Fields of a CSV line split on separators outside quotes, still quoted."""
     s = _col(line)
-    return F.when(s == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(s, F.lit(CSV_FIELD_PATTERN), 1))
+    return F.when(s == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(s, F.lit(form.field_pattern()), 1))
 
 
-def unquote_fields(fields: Column) -> Column:
+def unquote_fields(fields: Column, quote: str = COMMAS.quote) -> Column:
     """Remove surrounding quotes, undouble inner quotes, and turn empty fields into null."""
+    doubled, single = F.lit(quote * 2), F.lit(quote)
 
     def one(f: Column) -> Column:
-        closed = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+        closed = (F.length(f) >= 2) & f.startswith(quote) & f.endswith(quote)
         inner = (
-            F.when(closed, F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
-            .when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f)), F.lit('""'), F.lit('"')))
+            F.when(closed, F.replace(f.substr(F.lit(2), F.length(f) - 2), doubled, single))
+            .when(f.startswith(quote), F.replace(f.substr(F.lit(2), F.length(f)), doubled, single))
             .otherwise(f)
         )
         return F.when(inner != "", inner)
@@ -77,9 +94,9 @@ def unquote_fields(fields: Column) -> Column:
     return F.transform(fields, one)
 
 
-def csv_fields(line: Column | str) -> Column:
+def csv_fields(line: Column | str, form: CsvFormat = COMMAS) -> Column:
     """Unquoted field values of a CSV line (one trailing carriage return ignored)."""
-    return unquote_fields(raw_csv_fields(strip_cr(line)))
+    return unquote_fields(raw_csv_fields(strip_cr(line), form), form.quote)
 
 
 def csv_field_count(line: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landreg.functions import city_code, parse_floors, roc_to_iso
+from landreg.functions import city_code, floors_valid, parse_floors, roc_to_iso
 from landreg.operators.lookup import with_city, with_position
 
 RESIDENTIAL_USE = "住家用"
@@ -84,6 +84,37 @@ def distinct_tower_rows(rows: DataFrame, cities: DataFrame, **kwargs) -> DataFra
     return tower_rows(rows, cities, **kwargs).distinct()
 
 
+def undecodable_deals(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """``(file_path, bad_floors, bad_dates, bad_cities)``: per file the tower candidates with values that can't be decoded.
+
+    The tower query turns such values into null. Floor counts matter for all homes in
+    residential towers; dates and cities only for those that are high enough, and one
+    row can lack both. Files without faults are left out.
+    """
+    homes = rows.where(use_is(F.col("main_use")) & type_starts(F.col("building_type")))
+    high = F.coalesce(floors_at_least(F.col("total_floors")), F.lit(False))
+    known = with_city(homes.select("file_path", "roc_date", "total_floors"), cities, city_code("file_path"))
+    counts = {
+        "bad_floors": ~floors_valid("total_floors"),
+        "bad_dates": high & roc_to_iso("roc_date").isNull(),
+        "bad_cities": high & F.col("city").isNull(),
+    }
+    found = known.groupBy("file_path").agg(*(F.count_if(fault).alias(name) for name, fault in counts.items()))
+    return found.where("bad_floors + bad_dates + bad_cities > 0")
+
+
+class UndecodableDeals(ValueError):
+    """A strict run met values that it can't decode."""
+
+
+def require_decodable(rows: DataFrame, cities: DataFrame) -> None:
+    """Raise ``UndecodableDeals``, naming a file and its faults, if any tower candidate can't be decoded."""
+    worst = undecodable_deals(rows, cities).orderBy("file_path").first()
+    if worst is not None:
+        faults = ((worst.bad_floors, "floor counts"), (worst.bad_dates, "dates"), (worst.bad_cities, "city codes"))
+        raise UndecodableDeals(f"{worst.file_path}: " + ", ".join(f"{n} undecodable {what}" for n, what in faults if n))
+
+
 def tower_order() -> list[Column]:
     """City and date descending with nulls last, then type and district ascending with nulls first."""
     return [

@@ -11,6 +11,7 @@ lists every file beside the documents.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,8 +19,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landreg.functions.text import CsvFormat
 from landreg.operators.nesting import city_documents
-from landreg.operators.tower import distinct_tower_rows
+from landreg.operators.tower import distinct_tower_rows, require_decodable
 from landreg.sinks.json_parts import read_json_parts, write_json_array, write_json_parts
 from landreg.sources.archives import member_files, member_texts, zip_members
 from landreg.sources.files import lines_from_texts, read_columns, read_fields
@@ -78,41 +80,54 @@ def _write(docs: DataFrame, out_dir: str) -> tuple[DataFrame, list[str]]:
 
 
 def run_files_to_json(
-    spark: SparkSession, batch_root: str, cities: DataFrame, out_dir: str, drop_last_slot: bool = False
+    spark: SparkSession, batch_root: str, cities: DataFrame, out_dir: str, drop_last_slot: bool = False, strict: bool = False
 ) -> EtlResult:
-    """Read ``<batch_root>/*/*_lvr_land_*.csv``, write ``result-part1.json`` and ``result-part2.json`` to ``out_dir``."""
+    """Read ``<batch_root>/*/*_lvr_land_*.csv``, write ``result-part1.json`` and ``result-part2.json`` to ``out_dir``.
+
+    A ``strict`` run raises ``UndecodableDeals`` before it writes anything if the tower
+    query would have to turn a floor count, date or city into null.
+    """
     pattern = f"{batch_root.rstrip('/')}/*/*_lvr_land_*.csv"
+    rows = read_columns(spark, pattern, TOWER_INPUT_COLUMNS)
+    if strict:
+        require_decodable(rows, cities)
     report = _report(list_files(spark, pattern).select("file_path", "size_bytes"), out_dir)
-    flat = distinct_tower_rows(read_columns(spark, pattern, TOWER_INPUT_COLUMNS), cities)
+    flat = distinct_tower_rows(rows, cities)
     docs, outputs = _write(city_documents(flat, drop_last_slot=drop_last_slot), out_dir)
     return EtlResult(docs, report, outputs)
 
 
 def run_archives_to_json(
-    spark: SparkSession, archives: DataFrame, cities: DataFrame, out_dir: str, drop_last_slot: bool = False
+    spark: SparkSession, archives: DataFrame, cities: DataFrame, out_dir: str, drop_last_slot: bool = False, strict: bool = False
 ) -> EtlResult:
     """Extract quarterly ZIP archives in the cluster and run the same job on their CSV members.
 
     ``archives`` has ``(archive_path, content)`` rows, e.g. from
     ``spark.read.format("binaryFile")`` renamed, or an archive table. Archives and
-    members that can't be unpacked are reported as broken and left out.
+    members that can't be unpacked are reported as broken and left out. ``strict`` is as
+    in ``run_files_to_json``.
     """
     members = written(zip_members(archives), "archive-members")
+    lines = lines_from_texts(member_texts(members))
+    if strict:
+        require_decodable(tower_rows_from_lines(lines), cities)
     size = F.when(F.col("content").isNotNull(), F.col("n_bytes")).alias("size_bytes")
     closed = members.where("member is null").select(F.col("archive_path").alias("file_path"), F.lit(None).cast("long").alias("size_bytes"))
     report = _report(member_files(members).select("file_path", size).union(closed), out_dir)
-    lines = lines_from_texts(member_texts(members))
     docs, outputs = _write(documents_from_lines(lines, cities, drop_last_slot), out_dir)
     return EtlResult(docs, report, outputs)
 
 
-def run_files_to_table(spark: SparkSession, pattern: str, table_path: str, report_dir: str) -> DataFrame:
+def run_files_to_table(
+    spark: SparkSession, pattern: str, table_path: str, report_dir: str, formats: Mapping[str, CsvFormat] | None = None
+) -> DataFrame:
     """Write every data line of the files matching a glob to a table of (file_path, fields), and return it.
 
     ``load-report.json`` in ``report_dir`` lists every file as loaded or empty, with
-    its number of rows. Damaged lines and headers are loaded too (see ``read_fields``).
+    its number of rows. Damaged lines and headers are loaded too, and ``formats`` tells
+    kinds of files with their own separator and quote (see ``read_fields``).
     """
-    read_fields(spark, pattern).write.parquet(table_path)
+    read_fields(spark, pattern, formats).write.parquet(table_path)
     table = spark.read.parquet(table_path)
     # File listings and scans write the start of a path with one slash or three.
     place = F.regexp_replace("file_path", "^[a-z0-9]+:/+", "/").alias("place")

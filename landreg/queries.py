@@ -453,3 +453,8 @@ def district_price_view(spark: SparkSession, root: str) -> DataFrame:
     pv.create_price_view(_rows(spark, root), _cities(spark, root), path)
     downloaded = ln.registry_columns(ln.parse_lines(_lines(spark, root)))
     return pv.update_price_view(load(spark, root, "deal_files"), downloaded, _cities(spark, root), path, 1)
+
+
+def strict_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files with deals that would stop a strict run of the tower job, and their faults."""
+    return tw.undecodable_deals(_rows(spark, root), _cities(spark, root))

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreg.functions.paths import parent_folder, source_tag
-from landreg.functions.text import computed_once, csv_field_count, csv_fields, raw_csv_fields, strip_bom, strip_cr
+from landreg.functions.text import COMMAS, CsvFormat, computed_once, csv_field_count, csv_fields, raw_csv_fields, strip_bom, strip_cr
 
 # English header names of registry CSV files and the column names used for them
 # in the registry tables, in header order of the sale layout, followed by the
@@ -104,7 +104,7 @@ def is_header_line(line: Column, banner: Column, header: Column) -> Column:
     return F.coalesce(line == banner, F.lit(False)) | F.coalesce(line == header, F.lit(False))
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Column, form: CsvFormat = COMMAS) -> Column:
     """Field names of a header line (carriage return and byte-order mark removed), all different.
 
     A field without a name is called ``_c`` and its position from 0; names that
@@ -118,7 +118,7 @@ def header_names(header: Column) -> Column:
         return F.transform(names, name)
 
     def names(line: Column) -> Column:
-        fields = F.transform(csv_fields(strip_bom(strip_cr(line))), lambda n, i: F.coalesce(n, F.concat(F.lit("_c"), i.cast("string"))))
+        fields = F.transform(csv_fields(strip_bom(strip_cr(line)), form), lambda n, i: F.coalesce(n, F.concat(F.lit("_c"), i.cast("string"))))
         return computed_once(computed_once(fields, lambda n: apart(n, "")), lambda n: apart(n, "_"))
 
     return computed_once(header, names)

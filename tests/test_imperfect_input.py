@@ -6,13 +6,16 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from landreg.functions import digits_int, parse_floors, roc_to_iso
 from landreg.functions.text import csv_fields
 from landreg.operators import models, quality, reports, sketches, upsert
 from landreg.operators.components import connected_components
-from landreg.plans.etl import run_archives_to_json, run_files_to_table, tower_rows_from_lines
+from landreg.operators.tower import UndecodableDeals
+from landreg.plans.etl import run_archives_to_json, run_files_to_json, run_files_to_table, tower_rows_from_lines
+from landreg.sinks.json_parts import read_json_parts
 from landreg.sources.files import lines_from_texts, read_file_lines
 from landreg.sources.lines import parse_lines
 
@@ -164,3 +167,28 @@ def test_broken_archives_are_reported_and_left_out(spark, scratch):
         ("x/108S4.zip", "broken"),
     }
     assert result.documents.count() == 1
+
+
+def test_strict_runs_stop_before_they_write(spark, scratch):
+    header = "main use,building state,total floor number,transaction year month and day,The villages and towns urban district"
+    row = "住家用,住宅大樓,%s,%s,中區"
+    cities = spark.createDataFrame(CITIES, CITY_SCHEMA)
+
+    def run(**files):
+        root = f"{scratch}/{len(os.listdir(scratch))}"
+        for name, lines in files.items():
+            os.makedirs(f"{root}/{name[2:]}", exist_ok=True)
+            with open(f"{root}/{name[2:]}/{name[0]}_lvr_land_A.csv", "w", encoding="utf-8") as out:
+                out.write("\n".join(["banner", header, *lines]) + "\n")
+        return run_files_to_json(spark, root, cities, f"{scratch}/out", strict=True).documents.collect()
+
+    good = run(A_108S1=[row % ("十三層", "1080230"), row % ("三層", "x"), "商業用,住宅大樓,百層,x,中區"])
+    assert len(good) == 1
+    for name, lines, fault in [
+        ("A_108S2", [row % ("百層", "1080101")], "1 undecodable floor counts"),
+        ("A_108S2", [row % ("二十層", "0101"), row % ("二十層", "")], "2 undecodable dates"),
+        ("a_108S2", [row % ("二十層", "1080101")], "1 undecodable city codes"),
+    ]:
+        with pytest.raises(UndecodableDeals, match=f"108S2/{name[0]}_lvr_land_A.csv: {fault}$"):
+            run(A_108S1=[row % ("十四層", "1080101")], **{name: lines})
+        assert [r.doc for r in read_json_parts(spark, f"{scratch}/out").collect()] == [r.doc for r in good]

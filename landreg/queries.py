@@ -29,6 +29,7 @@ from landreg.operators import spellings as sp
 from landreg.operators import tower as tw
 from landreg.operators import upsert as up
 from landreg.operators import valuation as vl
+from landreg.plans import address_summaries as su
 from landreg.plans import etl
 from landreg.plans import price_view as pv
 from landreg.plans import refresh as rf
@@ -458,3 +459,10 @@ def district_price_view(spark: SparkSession, root: str) -> DataFrame:
 def strict_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Files with deals that would stop a strict run of the tower job, and their faults."""
     return tw.undecodable_deals(_rows(spark, root), _cities(spark, root))
+
+
+def quarter_sketch_store(spark: SparkSession, root: str) -> DataFrame:
+    """Different addresses traded in every span of quarters, from summaries stored below the checkpoint root."""
+    path = scratch_path(spark, "address-summaries")
+    su.store_summaries(_rows(spark, root), _cities(spark, root), path)
+    return su.addresses_by_span(spark, path)

@@ -15,28 +15,37 @@ each city's system is then solved in its own task. The price index is ``100·exp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreg.functions import city_code, digits_int, period_index, roc_month, roc_year
 from landreg.operators.lookup import with_city
 from landreg.operators.ordered import with_previous
 
-def sales(rows: DataFrame) -> DataFrame:
-    """One sale per serial (latest registered version) with property key, transaction quarter and unit price."""
+
+def registered_sales(rows: DataFrame, *columns: str) -> DataFrame:
+    """One sale per serial number, in its latest registered version, if it has a transaction quarter and a unit price.
+
+    ``columns`` are kept; ``code`` is the city's, ``tq`` numbers the quarter of the transaction (four times the
+    ROC year, plus 0 to 3) and ``price`` is the unit price.
+    """
     tq = F.try_add(F.try_multiply(roc_year("roc_date").try_cast("bigint"), F.lit(4)), ((roc_month("roc_date") - 1) / 3).cast("bigint"))
-    keyed = rows.select(
-        "serial_no",
-        city_code("file_path").alias("code"),
-        "address",
-        tq.alias("tq"),
-        digits_int("unit_price_ntd_m2").alias("price"),
-        F.struct(period_index("file_path"), digits_int("unit_price_ntd_m2"), "address", tq).alias("_p"),
-    )
-    latest = keyed.groupBy("serial_no").agg(F.max_by(F.struct("code", "address", "tq", "price"), "_p").alias("s"))
-    return latest.select("serial_no", "s.*").where(
-        F.col("address").isNotNull() & (F.instr("address", "~") == 0) & F.col("tq").isNotNull() & (F.col("price") > 0)
-    )
+    price = digits_int("unit_price_ntd_m2")
+    sale = F.struct(city_code("file_path").alias("code"), tq.alias("tq"), price.alias("price"), *columns)
+    version = F.struct(period_index("file_path"), price, *columns, tq)
+    latest = rows.groupBy("serial_no").agg(F.max_by(sale, version).alias("s"))
+    return latest.select("serial_no", "s.*").where(F.col("tq").isNotNull() & (F.col("price") > 0))
+
+
+def sales(rows: DataFrame) -> DataFrame:
+    """Registered sales of a property with an exact address."""
+    found = registered_sales(rows, "address").where(F.col("address").isNotNull() & (F.instr("address", "~") == 0))
+    return found.select("serial_no", "code", "address", "tq", "price")
+
+
+def quarter_name(tq: Column) -> Column:
+    """The name of a numbered quarter, such as 108S1."""
+    return F.concat(F.floor(tq / 4).cast("string"), F.lit("S"), (F.pmod(tq, F.lit(4)) + 1).cast("string"))
 
 
 def sale_pairs(s: DataFrame) -> DataFrame:
@@ -69,7 +78,10 @@ def normal_equations(pairs: DataFrame) -> DataFrame:
 
 
 def repeat_sales_index(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """``(city, year, quarter, price_index, n_pairs)``: the city's price index, 100 in its first quarter with pairs."""
+    """``(city, year, quarter, price_index, n_pairs)``: the city's price index, 100 in its first quarter with pairs.
+
+    A quarter that no chain of pairs connects with the first one has no index.
+    """
 
     def _solve(key, pdf):
         """Solve one city's repeat-sales system on an executor (quarters × quarters).
@@ -95,6 +107,10 @@ def repeat_sales_index(rows: DataFrame, cities: DataFrame) -> DataFrame:
         if n > 1:
             sub = xtx[1:, 1:] + 1e-9 * np.eye(n - 1)
             beta[1:] = np.linalg.lstsq(sub, xty[1:], rcond=None)[0]
+        reached = np.arange(n) == 0
+        while (grown := reached | (xtx[:, reached] != 0).any(axis=1)).sum() > reached.sum():
+            reached = grown
+        beta[~reached] = np.nan
         return pd.DataFrame(
             {
                 "code": code,
@@ -113,6 +129,51 @@ def repeat_sales_index(rows: DataFrame, cities: DataFrame) -> DataFrame:
         "city",
         ((F.col("q") / 4).cast("int") + 1911).alias("year"),
         ((F.col("q") % 4) + 1).cast("int").alias("quarter"),
-        "price_index",
+        F.nanvl("price_index", F.lit(None).cast("double")).alias("price_index"),
         "n_pairs",
     )
+
+
+def hedonic_price_index(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """``(city, quarter, n_sales, index)``: prices of like homes, 100 in the city's quarter with the most sales.
+
+    Per city the log unit price of a sale is modelled as the sum of a level of its
+    quarter, one of its district, one of its building type, and the log of its floor
+    area times a factor. The squares of all these but the quarters' levels are added to
+    the squared errors, so that there is always one solution.
+
+    Sales that share quarter, district and type enter the equations only by sums. Spark
+    adds those up, and one small system per city is solved in its own task.
+    """
+    area = F.when(F.col("building_area_m2").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("building_area_m2").try_cast("double"))
+    sold = registered_sales(rows, "district", "building_type", "building_area_m2").withColumn("area", area).where("area > 0").select("code", "tq", "district", "building_type", F.ln("area").alias("x"), F.ln("price").alias("y"))
+    sums = {"n": F.lit(1.0), "x": F.col("x"), "y": F.col("y"), "xx": F.col("x") * F.col("x"), "xy": F.col("x") * F.col("y")}
+    cells = sold.groupBy("code", "tq", "district", "building_type").agg(*(F.sum(value).alias(f"sum_{name}") for name, value in sums.items()))
+
+    def solve(cells):
+        """The index of one city. Defined here so that it is shipped by value."""
+        import numpy as np
+        import pandas as pd
+
+        quarters = np.sort(cells["tq"].unique())
+        places, width = [np.searchsorted(quarters, cells["tq"])], len(quarters)
+        for column in ("district", "building_type"):
+            codes, names = pd.factorize(cells[column], use_na_sentinel=False)
+            places.append(codes + width)
+            width += len(names)
+        n, x, y, xx, xy = (cells[f"sum_{name}"].to_numpy() for name in ("n", "x", "y", "xx", "xy"))
+        left, right = np.zeros((width + 1, width + 1)), np.zeros(width + 1)
+        for rows in places:
+            for columns in places:
+                np.add.at(left, (rows, columns), n)
+            np.add.at(left[:, width], rows, x)
+            np.add.at(left[width], rows, x)
+            np.add.at(right, rows, y)
+        left[width, width], right[width] = xx.sum(), xy.sum()
+        left[np.arange(len(quarters), width + 1), np.arange(len(quarters), width + 1)] += 1
+        levels = np.linalg.solve(left, right)[: len(quarters)]
+        sales = np.bincount(places[0], n)
+        return pd.DataFrame({"code": cells["code"].iloc[0], "tq": quarters, "n_sales": sales.astype(np.int64), "index": 100 * np.exp(levels - levels[sales.argmax()])})
+
+    solved = cells.groupBy("code").applyInPandas(solve, "code string, tq long, n_sales long, index double")
+    return with_city(solved, cities, F.col("code")).select("city", quarter_name(F.col("tq")).alias("quarter"), "n_sales", "index")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landreg.functions.paths import last_two_segments
 from landreg.functions.sql import TOWER_DEALS_SPARK_SQL, register_functions
 from landreg.functions.paths import file_kind
+from landreg.operators import breaks as bk
 from landreg.operators import history as hs
 from landreg.operators import indices as ix
 from landreg.operators import linkage as lk
@@ -466,3 +467,13 @@ def quarter_sketch_store(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "address-summaries")
     su.store_summaries(_rows(spark, root), _cities(spark, root), path)
     return su.addresses_by_span(spark, path)
+
+
+def hedonic_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly price index per city over all deals and resales, corrected for what was sold."""
+    return ix.hedonic_price_index(_rows(spark, root).union(resales(spark, root)), _cities(spark, root))
+
+
+def price_break_points(spark: SparkSession, root: str) -> DataFrame:
+    """When the price level of each district shifted, over all deals and resales."""
+    return bk.price_break_points(_rows(spark, root).union(resales(spark, root)), _cities(spark, root))

@@ -102,13 +102,14 @@ def offset_of(source: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(source, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
 
 
-def with_copies(docs: DataFrame, seed: int = 1) -> DataFrame:
+def with_copies(docs: DataFrame, seed: int = 1, keep: tuple[str, ...] | None = None) -> DataFrame:
     """``docs`` with each document's size, its source's size and target, and its number of copies in the mixture.
 
     Documents without words belong to their source and add nothing to it. Equal
-    input and seed give equal copies. Columns named as results are replaced.
+    input and seed give equal copies. Columns named as results are replaced. Only the
+    columns ``keep`` of ``docs`` are returned, if given, which saves moving the texts.
     """
-    others = [c for c in docs.columns if c.lower() not in _RESULTS]
+    others = [c for c in keep or docs.columns if c.lower() not in _RESULTS]
     keys = "source", "doc_id", word_count("text").alias("size")
     groups = _groups(written(docs.select(*keys), "mixture-sizes")).alias("g")
     joined = docs.select(F.struct(*others).alias("row"), *keys).alias("d").join(

@@ -67,7 +67,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mixture of all sources by weight takes from each document."""
-    drawn = mixture.with_copies(load(spark, root, "documents").select("doc_id", "text", "source"))
+    drawn = mixture.with_copies(load(spark, root, "documents"), keep=("doc_id", "source"))
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 

@@ -126,5 +126,5 @@ def with_copies(docs: DataFrame, seed: int = 1, keep: tuple[str, ...] | None = N
 
 def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mixture itself: each row of ``docs`` as often as it is drawn, with the columns of ``docs``."""
-    drawn = with_copies(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("whole_row")), seed).where("copies > 0")
+    drawn = with_copies(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("whole_row")), seed, ("whole_row",)).where("copies > 0")
     return drawn.select("whole_row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("whole_row.*")

@@ -70,15 +70,20 @@ def comparable_sales(rows: DataFrame, cities: DataFrame, year: int = 110) -> Dat
     )
 
 
+def noted_reasons() -> Column:
+    """The different reasons in a row's ``note``, none if it is null."""
+    parts = F.transform(F.split(F.coalesce("note", F.lit("")), REASON_SEPARATOR), lambda part: F.trim(part))
+    return F.array_distinct(F.filter(parts, lambda part: part != ""))
+
+
 def special_trade_discount(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """``(reason, n_deals, median_ratio)``: unit prices of deals noting a reason, against ordinary deals.
 
     The parts of a note are its reasons. A deal is compared with the median of the
     deals without a note in its city, district and ROC year, if there are any.
     """
-    parts = F.transform(F.split(F.coalesce("note", F.lit("")), REASON_SEPARATOR), lambda part: F.trim(part))
-    reasons = F.array_distinct(F.filter(parts, lambda part: part != "")).alias("reasons")
-    deals = written(_priced(rows, cities).select(F.struct("city", "district", "year").alias("market"), "price", reasons), "noted-deals")
+    market = F.struct("city", "district", "year").alias("market")
+    deals = written(_priced(rows, cities).select(market, "price", noted_reasons().alias("reasons")), "noted-deals")
     ordinary = group_medians(deals.where(F.size("reasons") == 0), "market", "price").select("market", F.col("median").alias("usual"))
     noted = deals.join(ordinary, "market").select(F.explode("reasons").alias("reason"), (F.col("price") / F.col("usual")).alias("ratio"))
     return group_medians(noted, "reason", "ratio").select("reason", F.col("n").alias("n_deals"), F.col("median").alias("median_ratio"))

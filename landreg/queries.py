@@ -22,6 +22,7 @@ from landreg.operators import indices as ix
 from landreg.operators import linkage as lk
 from landreg.operators import models as md
 from landreg.operators import nesting as ns
+from landreg.operators import patterns as pt
 from landreg.operators import quality as ql
 from landreg.operators import reports as rp
 from landreg.operators import selection as se
@@ -477,3 +478,8 @@ def hedonic_price_index(spark: SparkSession, root: str) -> DataFrame:
 def price_break_points(spark: SparkSession, root: str) -> DataFrame:
     """When the price level of each district shifted, over all deals and resales."""
     return bk.price_break_points(_rows(spark, root).union(resales(spark, root)), _cities(spark, root))
+
+
+def circumstance_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Special circumstances that occur together, and the kinds of property they go with."""
+    return pt.circumstance_patterns(_rows(spark, root))

@@ -25,6 +25,7 @@ from landreg.operators import nesting as ns
 from landreg.operators import patterns as pt
 from landreg.operators import quality as ql
 from landreg.operators import reports as rp
+from landreg.operators import resold as rs
 from landreg.operators import selection as se
 from landreg.operators import sketches as sk
 from landreg.operators import spellings as sp
@@ -35,6 +36,8 @@ from landreg.plans import address_summaries as su
 from landreg.plans import etl
 from landreg.plans import price_view as pv
 from landreg.plans import refresh as rf
+from landreg.plans import register as rg
+from landreg.plans import release as rl
 from landreg.sources import archives as ar
 from landreg.sources import lines as ln
 from landreg.sources import listing as ls
@@ -483,3 +486,25 @@ def price_break_points(spark: SparkSession, root: str) -> DataFrame:
 def circumstance_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Special circumstances that occur together, and the kinds of property they go with."""
     return pt.circumstance_patterns(_rows(spark, root))
+
+
+def full_register_build(spark: SparkSession, root: str) -> DataFrame:
+    """The current deal register from stored rows, landing files and ZIP archives, each file in its newest version.
+
+    The register and a report of the versions used, replaced, empty or broken are written below the checkpoint root.
+    """
+    files, archives = load(spark, root, "deal_files"), load(spark, root, "deal_archives")
+    return rg.build_register(_rows(spark, root), files, _lines(spark, root), archives, scratch_path(spark, "register"))[0]
+
+
+def anonymous_release(spark: SparkSession, root: str) -> DataFrame:
+    """Deal prices by road or district, each standing for at least five deals of its city and year.
+
+    The release and its number of deals per level are written below the checkpoint root.
+    """
+    return rl.publish_release(_rows(spark, root), _cities(spark, root), scratch_path(spark, "release"))[0]
+
+
+def quick_resales(spark: SparkSession, root: str) -> DataFrame:
+    """Homes sold again within two years, with the gain."""
+    return rs.quick_resales(load(spark, root, "resale_rows"), _cities(spark, root))

@@ -9,17 +9,19 @@ A fourth, ``random``, is any long token that looks drawn at random. The smallest
 alphabet that holds the token (hexadecimal, base32, alphanumeric or base64) is
 taken as its encoding, and three tests look at its symbols: chi-squared for an
 even use of the alphabet, the number of runs in its upper and lower half, and
-the correlation of neighbouring symbols. Their squared deviations together must
-not reject randomness.
+the correlation of neighbouring symbols. The sum of their squared deviations is
+small for random tokens.
 
-Short words pass such tests by luck. So each token also gets a bound on the
+Short words pass such tests by luck. So each token gets a bound on the
 probability that ordinary writing looks as random: how likely ordinary writing
 is to produce the token, by its letters and by its changes between lower case,
 upper case, digits and signs, over how likely a random draw from the token's
-alphabet is. A token that the three tests reject gets 1. These probabilities are
-held to a false-discovery rate over the whole corpus, by Benjamini and Hochberg
-within each class of lengths: of the tokens reported, at most that share is
-expected to be ordinary writing.
+alphabet is, times a weight from the three tests. The weight falls as the
+deviation grows and is 1 on average over random tokens, which keeps the bound
+valid; a token that the tests reject outright has weight 0. These probabilities
+are held to a false-discovery rate over the whole corpus, by Benjamini and
+Hochberg within each class of lengths: of the tokens reported, at most that share
+is expected to be ordinary writing.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ KINDS = ("assign", "access", "hex", "random")
 FALSE_DISCOVERIES = 0.01
 #: Chi-squared with three degrees of freedom at 0.1 %: above it a token isn't random.
 NOT_RANDOM = 16.27
+#: How fast the weight of the three tests falls with their squared deviation.
+TEST_WEIGHT = 0.25
 #: Shortest tokens of the length classes within which false discoveries are counted.
 LENGTH_CLASSES = (20, 32, 64)
 #: Matches whose positions are summed at a time.
@@ -146,7 +150,9 @@ def _statistics(tokens: DataFrame) -> DataFrame:
     runs = F.when((both > n), (F.col("changes") - both / n - 1) / F.sqrt(both * (both - n) / (n * n * (n - 1)))).otherwise(F.sqrt(n))
     serial = F.when(F.col("spread") > 0, (F.col("together") / F.col("spread") + 1 / n) * F.sqrt(n)).otherwise(F.sqrt(n))
     deviation = even * even + runs * runs + serial * serial
-    random_bits = n * F.log2(base) + math.log2(len(_ALPHABETS))
+    # Over random tokens the deviation is close to chi-squared with three degrees of freedom, and exp(-w * deviation) averages (1 + 2w) ** -1.5.
+    test_bits = TEST_WEIGHT * deviation / math.log(2) - 1.5 * math.log2(1 + 2 * TEST_WEIGHT)
+    random_bits = n * F.log2(base) + math.log2(len(_ALPHABETS)) + test_bits
     chance = F.pow(F.lit(2.0), F.least(random_bits - _ordinary_bits(F.col("token")), F.lit(0.0)))
     rows = rows.select(*tokens.columns, deviation.alias("deviation"), chance.alias("chance"))
     return rows.select(*tokens.columns, "deviation", F.when(F.col("deviation") <= NOT_RANDOM, F.col("chance")).otherwise(1.0).alias("ordinary"))

@@ -19,7 +19,10 @@ quarters of their union, and a group is everything reachable over links.
    confirmed on the full shingle sets. Pairs already in one group need no test.
 4. A group that needs several cells shares some of its documents between them.
    Documents that this leaves outside the group's largest part are compared
-   with every other cell of the group, so no link is lost at cell borders.
+   with the whole group if they fit in one cell. If they are more, as where loosely
+   similar texts form a long chain, they are compared with the documents that share
+   a band with them. So no link is lost at cell borders, and no document is sent
+   to every cell of a group without end.
 """
 
 from __future__ import annotations
@@ -193,8 +196,21 @@ def _confirm(docs: DataFrame, firsts: DataFrame, cells: DataFrame) -> DataFrame:
     return written(found, "near-text-links")
 
 
-def _confirmed_groups(docs: DataFrame, firsts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``(class, component)`` of classes with a confirmed link, from ``candidates`` (class, group_id, size)."""
+def _meetings(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """Members of large groups (group_id, class, label, size, outside) with each ``meeting`` at which they are compared.
+
+    A group whose outside members fit in one cell meets as a whole, and others by band value.
+    """
+    columns = ["class", "label", "size", "outside"]
+    outside_size = F.sum(F.when(F.col("outside"), F.col("size")).otherwise(0))
+    scattered = written(members.groupBy("group_id").agg(outside_size.alias("n")).where(F.col("n") > CELL_SHINGLES).select("group_id"), "near-text-scattered")
+    whole = members.join(scattered, "group_id", "left_anti").select(F.xxhash64("group_id", F.lit("group")).alias("meeting"), *columns)
+    by_band = members.join(scattered, "group_id", "left_semi").join(bands, "class").select(F.explode(F.array_distinct("bands")).alias("meeting"), *columns)
+    return whole.union(by_band)
+
+
+def _confirmed_groups(docs: DataFrame, firsts: DataFrame, candidates: DataFrame, bands: DataFrame) -> DataFrame:
+    """``(class, component)`` of classes with a confirmed link, from ``candidates`` (class, group_id, size) and their ``bands``."""
     totals = written(
         candidates.groupBy("group_id").agg(F.ceil(F.sum("size") / CELL_SHINGLES).alias("n_cells"), F.count(F.lit(1)).alias("n_docs")),
         "near-text-totals",
@@ -212,13 +228,19 @@ def _confirmed_groups(docs: DataFrame, firsts: DataFrame, candidates: DataFrame)
     labels = connected_components(links).toDF("class", "label")
     labelled = written(large.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class")), "near-text-labelled")
     main = labelled.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("group_id").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
-    rest = labelled.join(main, "group_id").where(F.col("label") != F.col("main"))
-    packs = rest.groupBy("group_id").agg(F.ceil(F.sum("size") / CELL_SHINGLES).alias("n_packs"))
+    members = written(_meetings(labelled.join(main, "group_id").withColumn("outside", F.col("label") != F.col("main")), bands), "near-text-meetings")
+    outside_size = F.sum(F.when(F.col("outside"), F.col("size")))
+    meetings = members.groupBy("meeting").agg(
+        F.ceil(F.sum("size") / CELL_SHINGLES).alias("n_parts"), F.ceil(outside_size / CELL_SHINGLES).alias("n_packs"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    # Where all documents have one label, they are in one group already.
+    met = members.join(written(meetings.where("n_packs > 0 and low < high"), "near-text-mixed"), "meeting")
+    met = met.withColumns({"part": F.pmod(draw, "n_parts"), "pack": F.pmod(F.xxhash64("class", F.lit(1)), "n_packs")})
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     every_pack = F.explode(F.sequence(F.lit(0), F.col("n_packs") - 1)).alias("pack")
-    across = F.xxhash64("group_id", "part", "pack").alias("cell")
-    packed = rest.join(packs, "group_id").withColumn("pack", F.pmod(F.xxhash64("class", F.lit(1)), "n_packs"))
-    seekers = packed.select("class", "group_id", "pack", every_part).select("class", across, F.lit(True).alias("outside"))
-    others = labelled.join(packs, "group_id").select("class", "group_id", "part", every_pack).select("class", across, F.lit(False).alias("outside"))
+    across = F.xxhash64("meeting", "part", "pack").alias("cell")
+    seekers = met.where("outside").select("class", "meeting", "pack", every_part).select("class", across, F.lit(True).alias("outside"))
+    others = met.select("class", "meeting", "part", every_pack).select("class", across, F.lit(False).alias("outside"))
     more = _confirm(docs, firsts, seekers.union(others))
     return connected_components(links.union(more)).toDF("class", "component")
 
@@ -240,7 +262,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     firsts = written(named.join(classes, same).select("class", "n_shingles", "bands"), "near-text-firsts")
     sizes = firsts.groupBy("class").agg(F.sum("n_shingles").alias("size"))
     candidates = written(_candidates(firsts).join(sizes, "class"), "near-text-candidates")
-    groups = _confirmed_groups(docs, classes.select("class", "first_id", "first_hash"), candidates)
+    bands = firsts.select("class", "bands").dropDuplicates(["class"])
+    groups = _confirmed_groups(docs, classes.select("class", "first_id", "first_hash"), candidates, bands)
     linked = written(classes.join(groups, "class").select("digest", "component", "first_id", "first_hash"), "near-text-linked")
     heads = linked.groupBy("component").agg(F.min(F.struct("first_id", "first_hash")).alias("head"))
     linked = linked.select("digest", "component").join(written(heads, "near-text-heads"), "component").select("digest", "head")

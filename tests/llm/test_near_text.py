@@ -64,6 +64,26 @@ def test_equals_brute_force(spark, monkeypatch, cell):
     assert stay == {i for i, _, _, kept in got if kept}
 
 
+def test_long_chains_of_loosely_similar_texts(spark, monkeypatch):
+    """Each text shares two thirds of its shingles with the next, so all are candidates of one group and few are linked."""
+    monkeypatch.setattr(nt, "CELL_SHINGLES", 1000)
+    monkeypatch.setattr(nt, "SHARED_PER_CELL", 1)
+    confirm, sent = nt._confirm, []
+
+    def counted(docs, firsts, cells):
+        sent[-1] += cells.count()
+        return confirm(docs, firsts, cells)
+
+    monkeypatch.setattr(nt, "_confirm", counted)
+    for n in (100, 400):
+        sent.append(0)
+        rows = [(i, " ".join(f"w{w}" for w in range(20 * i, 20 * i + 104))) for i in range(n)]
+        rows += [(n + i, rows[i][1] + " more") for i in range(0, n, 10)]
+        got = {tuple(r) for r in nt.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == {(i, 100 + (i >= n), i - n if i >= n else i, i < n) for i, _ in rows}
+    assert sent[1] <= 5 * sent[0]
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text), (3, None)], "doc_id long, text string")

@@ -75,6 +75,26 @@ def test_building_type_classifier_beats_majority(spark, rows):
     assert accuracy >= base + 0.15
 
 
+def test_forest_orders_categories_and_reads_features_once(spark, rows):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        decoded.add(1)
+        return text
+
+    # One label for each of seven values, whose order by frequency isn't that of the labels.
+    made = spark.range(700).select(F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 7).cast("string").alias("zoning"))
+    data = rows.limit(1).drop("zoning").crossJoin(made).withColumn("kind", F.concat(F.lit("k"), "zoning"))
+    data = md.with_features(data.withColumn("zoning", counted("zoning")), ["zoning"])
+    forest = md.RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=3, maxDepth=7, featureSubsetStrategy="all", seed=1)
+    model = md.fit_classifier(data, "kind", ["zoning"], forest)
+    assert decoded.value == 700
+    assert model.transform(data).where("predicted_label != kind").isEmpty()
+    # Splits of numbers have a threshold, those of categories a list of values.
+    assert " in {" not in model.stages[-2].toDebugString
+
+
 def test_main_use_imputation_held_out(spark, rows):
     known = rows.where(F.col("main_use").isNotNull())
     train = known.where(period_year("file_path") <= 109)

@@ -13,12 +13,15 @@ Strengths have no zero point. The cut between good and bad is therefore a quanti
 the strength below which as large a share of the labelled documents lies as is
 labelled bad. Scores place that cut at ``CUT``.
 
-``fit`` learns from a bounded sample, ``PER_LABEL`` documents for each label drawn by
-a hash of their id; the shares that set the quantile count all labelled documents.
+``fit`` learns from every labelled document. Each is paired with one of the other label
+from its block, a group of about ``BLOCK`` documents drawn by a hash of their id. Where a
+label is rare, its documents are in several blocks, so that none is without a partner.
+Sums over the pairs and the quantile are Spark aggregations; the driver holds only these.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +30,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreg.llm.cells import read_texts_in_small_batches
-
-#: Labelled documents per label that reach the driver, as ``FEATURES`` numbers each.
-PER_LABEL = 5000
-PAIRS = 20_000
+from landreg.tables import written
+
+#: Labelled documents that find their partners among each other, and how many of either label there are at least, on average.
+BLOCK = 2000
+PARTNERS = 20
+#: Penalty on the squared weights, for each pair.
+PENALTY = 5e-4
+#: Parts that a range of strengths is cut into to find the one at a given place.
+PARTS = 1024
 #: The score at the cut between good and bad.
 CUT = 0.7
 
@@ -66,21 +74,75 @@ def features(text: str | None) -> np.ndarray:
     return np.concatenate([np.sqrt(follows), different, [min(1.0, len(seen) / max(1, len(words)) / 50)]])
 
 
-def rank(better: np.ndarray, worse: np.ndarray, penalty: float = 10.0, steps: int = 20) -> np.ndarray:
-    """Weights that minimise the logistic loss of the pairs ``better[i]`` over ``worse[i]``, by Newton's method."""
-    difference = better - worse
-    weights = np.zeros(difference.shape[1])
+def _slope_and_curve(difference: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the loss of pairs with these feature differences, without the penalty."""
+    wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
+    return difference.T @ wrong, (difference * (wrong * (1 - wrong))[:, None]).T @ difference
+
+
+def _newton(derivatives: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], width: int, penalty: float, steps: int) -> np.ndarray:
+    weights = np.zeros(width)
     for _ in range(steps):
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
-        slope = difference.T @ wrong - penalty * weights
-        curve = (difference * (wrong * (1 - wrong))[:, None]).T @ difference + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+        slope, curve = derivatives(weights)
+        step = np.linalg.solve(curve + penalty * np.eye(width), slope - penalty * weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
+def rank(better: np.ndarray, worse: np.ndarray, penalty: float = 10.0, steps: int = 20) -> np.ndarray:
+    """Weights that minimise the logistic loss of the pairs ``better[i]`` over ``worse[i]``, by Newton's method."""
+    difference = better - worse
+    return _newton(lambda weights: _slope_and_curve(difference, weights), difference.shape[1], penalty, steps)
+
+
+def _summed(rows: DataFrame, column: str, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure``, an array of fixed length, over all rows; it gets the arrays in ``column`` as a matrix."""
+
+    def by_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                part = measure(np.stack(batch[column]).astype(float))
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+    parts = rows.where(F.col(column).isNotNull()).select(column).mapInPandas(by_task, "place long, value double")
+    return parts.groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy()
+
+
+def _at_place(strengths: DataFrame, place: int) -> float:
+    """The strength at ``place``, from 1, in rising order, found by counting."""
+    low, high = strengths.agg(F.min("strength"), F.max("strength")).first()
+    while low < high:
+        part = F.least(F.floor((F.col("strength") - low) / (high - low) * PARTS), F.lit(PARTS - 1)).alias("part")
+        inside = strengths.where(F.col("strength").between(low, high)).groupBy(part)
+        for r in inside.agg(F.count(F.lit(1)).alias("n"), F.min("strength").alias("low"), F.max("strength").alias("high")).orderBy("part").collect():
+            if place <= r.n:
+                low, high = r.low, r.high
+                break
+            place -= r.n
+    return low
+
+
+def _paired(block: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a block with ``difference``: the better one's features less the worse one's, for a partner of the other label."""
+    # Rows arrive in no fixed order; partners are taken from sorted ones, so that fits agree.
+    values = np.stack(block["features"])
+    order = np.lexsort([*values.T[:8], block["drawn"]])
+    block, values = block.iloc[order], values[order]
+    good = block["quality"].to_numpy() == 1
+    difference = [None] * len(block)
+    if good.any() and not good.all():
+        partner = np.empty(len(block), int)
+        for own in (good, ~good):
+            partner[own] = np.resize(np.flatnonzero(~own), own.sum())
+        difference = list(np.where(good, 1, -1).astype(np.float32)[:, None] * (values - values[partner]))
+    return pd.DataFrame({"quality": block["quality"], "copy": block["copy"], "features": block["features"], "difference": difference})
+
+
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 1) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality: 1 good, 0 bad) of the texts in ``docs`` (doc_id, text).
 
@@ -89,36 +151,46 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 1) -> QualityModel:
     model gives all texts the score ``CUT``.
     """
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def described(texts: pd.Series) -> pd.Series:
-        return texts.map(features)
+        return texts.map(lambda t: features(t).astype(np.float32))
 
     read_texts_in_small_batches(docs.sparkSession)
-    ids = docs.select("doc_id").distinct()
-    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct().join(ids, "doc_id")
-    counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
-    by_hash = F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")
-    drawn = [known.where(F.col("quality") == q).orderBy(*by_hash).limit(PER_LABEL) for q in (0, 1)]
-    # The sample is bounded, so every task can hold its ids.
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    rows = sample.select("doc_id", "quality", described("text").alias("features")).toPandas()
-    if rows.quality.nunique() < 2:
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
+    counts = {r.quality: r["count"] for r in known.join(docs.select("doc_id"), "doc_id").groupBy("quality").count().collect()}
+    if len(counts) < 2:
         return QualityModel(np.zeros(FEATURES), 0.0)
-    # Rows arrive in no fixed order; pairs are drawn from sorted ones, so that fits agree.
-    described_rows = np.stack(rows.features)
-    described_rows = described_rows[np.lexsort([*described_rows.T[:8], rows.doc_id, rows.quality])]
-    spread = described_rows.std(axis=0) + 1e-3
-    bad = int((rows.quality == 0).sum())
-    worse, better = described_rows[:bad] / spread, described_rows[bad:] / spread
-    draw = np.random.default_rng(seed)
-    weights = rank(better[draw.integers(0, len(better), PAIRS)], worse[draw.integers(0, len(worse), PAIRS)])
-    strengths = np.concatenate([worse @ weights, better @ weights])
-    # Each sampled document stands for its label's share of all labelled ones.
-    stands_for = np.repeat([counts[0] / len(worse), counts[1] / len(better)], [len(worse), len(better)])
-    order = np.argsort(strengths, kind="stable")
-    place = int(np.searchsorted(np.cumsum(stands_for[order]), counts[0] + 1e-6))
-    below, above = strengths[order][max(place - 1, 0)], strengths[order][min(place, len(order) - 1)]
-    return QualityModel(weights / spread, float(below + above) / 2)
+    blocks = -(-sum(counts.values()) // BLOCK)
+    copies = {q: min(blocks, -(-PARTNERS * blocks // n)) for q, n in counts.items()}
+    # Texts stay where they are read; only their features travel.
+    rows = docs.select("doc_id", described("text").alias("features")).join(known, "doc_id")
+    last = F.when(F.col("quality") == 1, copies[1] - 1).otherwise(copies[0] - 1)
+    rows = rows.select("quality", "features", F.xxhash64("doc_id", F.lit(seed)).alias("drawn"), F.explode(F.sequence(F.lit(0), last)).alias("copy"))
+    block = F.pmod(F.pmod("drawn", F.lit(blocks)) + F.col("copy"), F.lit(blocks)).alias("block")
+    pairs = rows.groupBy(block).applyInPandas(_paired, "quality int, copy int, features array<float>, difference array<float>")
+    pairs = written(pairs, "quality-pairs")
+
+    documents = pairs.where("copy = 0")
+    n, *sums = _summed(documents, "features", lambda x: np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)]))
+    mean, square = np.reshape(sums, (2, FEATURES)) / n
+    spread = np.sqrt(np.maximum(square - mean * mean, 0)) + 1e-3
+
+    def derivatives(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def measure(difference: np.ndarray) -> np.ndarray:
+            slope, curve = _slope_and_curve(difference / spread, weights)
+            return np.concatenate([slope, curve.ravel()])
+
+        total = _summed(pairs, "difference", measure)
+        return total[:FEATURES], total[FEATURES:].reshape(FEATURES, FEATURES)
+
+    weights = _newton(derivatives, FEATURES, PENALTY * pairs.where("difference is not null").count(), 20) / spread
+
+    @F.pandas_udf("double")
+    def strength(values: pd.Series) -> pd.Series:
+        return values.map(lambda x: float(x @ weights))
+
+    strengths = written(documents.select(strength("features").alias("strength")), "quality-strengths")
+    return QualityModel(weights, (_at_place(strengths, counts[0]) + _at_place(strengths, counts[0] + 1)) / 2)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

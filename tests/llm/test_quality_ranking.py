@@ -45,3 +45,20 @@ def test_odd_documents(spark):
     unlearned = quality_ranking.fit(docs, labels.where("quality = 1"))
     assert {r.score for r in quality_ranking.score(docs, unlearned).collect()} == {0.7}
     assert quality_ranking.score(docs.limit(0), unlearned).count() == 0
+
+
+def test_every_labelled_document_counts(spark, monkeypatch):
+    # Made-up texts: the sign of a bad one differs, and each sign is in few of the documents.
+    monkeypatch.setattr(quality_ranking, "BLOCK", 50)
+    texts = [(i, f"A calm sentence {i}." if i % 40 else "word " * 9 + "$*|"[i // 40 % 3] * 9, int(i % 40 > 0)) for i in range(1200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = quality_ranking.fit(docs.drop("quality"), docs.select("doc_id", "quality"))
+    assert quality_ranking.score(docs, model).where("(score >= 0.7) != (quality = 1)").isEmpty()
+    strengths = sorted(float(quality_ranking.features(t) @ model.weights) for _, t, _ in texts)
+    assert abs((strengths[29] + strengths[30]) / 2 - model.cut) < 1e-3
+
+
+def test_place_among_strengths(spark):
+    values = [0.5, -3.0, 7.25, 0.5, 0.5, 1e9, -3.0, 2.0]
+    strengths = spark.createDataFrame([(v,) for v in values], "strength double")
+    assert [quality_ranking._at_place(strengths, k + 1) for k in range(len(values))] == sorted(values)

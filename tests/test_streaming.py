@@ -146,3 +146,20 @@ def test_alerts_for_changed_prices(spark, scratch):
             revisions.start_revision_alerts(spark, f"{root}/landing/*.csv", f"{root}/alerts", f"{root}/ckpt", max_files).awaitTermination()
         got = revisions.revision_alerts(spark, f"{root}/alerts").collect()
         assert sorted((r.serial_no, int(os.path.basename(r.file_path).split("_")[0]), r.old_price, r.new_price) for r in got) == sorted(expected)
+
+
+def test_prices_are_compared_for_a_year_across_all_spans(spark):
+    """One alert for each changed price up to 365 days old, wherever the spans of remembered prices begin."""
+    from datetime import datetime, timedelta
+
+    rows, expected = [], set()
+    for shift in range(0, 800, 73):
+        first = datetime(2019, 1, 1) + timedelta(days=shift)
+        arrivals = [first, first + timedelta(days=365), first + timedelta(days=730, microseconds=1)]
+        rows += [(f"S{shift}", f"f{i}", arrived, price) for i, arrived in enumerate(arrivals) for price in (i, 10 + i)]
+        expected.add((f"S{shift}", "f1", 10, 11))
+    prices = spark.createDataFrame(rows, "serial_no string, file_path string, modified_at timestamp, price long")
+    alerts = revisions.price_changes(revisions.remembered_prices(prices))
+    assert sorted(tuple(r) for r in alerts.collect()) == sorted(expected)
+    # Comparing prices must not start a Python call for each deal.
+    assert "Pandas" not in alerts._jdf.queryExecution().toString()

@@ -198,9 +198,14 @@ def late_registrations(rows: DataFrame, min_lag: int = 2) -> DataFrame:
 
 
 def duplicate_deal_rows(rows: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal) with more than one copy."""
-    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") > 1).select("serial_no", "file_path", "total_price_ntd", "note", "copies")
+    """Groups of rows equal in every column (nulls equal) with more than one copy.
+
+    Only a digest of the columns that are not returned is shuffled, not the columns themselves.
+    """
+    shown = ["serial_no", "file_path", "total_price_ntd", "note"]
+    others = F.unhex(row_digest([c for c in rows.columns if c not in shown])).alias("_others")
+    groups = rows.select(*shown, others).groupBy(*shown, "_others").agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") > 1).select(*shown, "copies")
 
 
 def serial_revisions(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zipfile
 
 import pytest
@@ -192,3 +193,13 @@ def test_strict_runs_stop_before_they_write(spark, scratch):
         with pytest.raises(UndecodableDeals, match=f"108S2/{name[0]}_lvr_land_A.csv: {fault}$"):
             run(A_108S1=[row % ("十四層", "1080101")], **{name: lines})
         assert [r.doc for r in read_json_parts(spark, f"{scratch}/out").collect()] == [r.doc for r in good]
+
+
+def test_duplicate_rows_travel_as_digests(spark):
+    """Rows that differ only in a column that isn't returned are no copies, and such columns are not shuffled."""
+    schema = "serial_no string, file_path string, total_price_ntd string, note string, district string, address string"
+    copied, null = ("S1", "f", "1", None, "d", None), ("S1", "f", "1", None, "d", "")
+    found = reports.duplicate_deal_rows(spark.createDataFrame([copied, copied, null, ("S1", "f", "1", None, None, "d"), ("S2", "f", "1", "n", "d", "a")], schema))
+    assert [tuple(r) for r in found.collect()] == [("S1", "f", "1", None, 2)]
+    keys = re.findall(r"hashpartitioning\(([^)]*)", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("address" in k for k in keys)

@@ -163,3 +163,14 @@ def test_prices_are_compared_for_a_year_across_all_spans(spark):
     assert sorted(tuple(r) for r in alerts.collect()) == sorted(expected)
     # Comparing prices must not start a Python call for each deal.
     assert "Pandas" not in alerts._jdf.queryExecution().toString()
+
+
+def test_each_serial_has_one_row_of_state(spark):
+    """A serial number in several files counts as new in the first of them, and takes one row of state."""
+    from datetime import datetime
+
+    rows = [("S1", "b", 1), ("S1", "b", 1), ("S1", "a", 2), ("S2", "a", 2), ("S2", "c", 2)]
+    pairs = spark.createDataFrame([(s, f, datetime(2021, 1, day)) for s, f, day in rows], "serial_no string, file_path string, modified_at timestamp")
+    sightings = ingest.serial_sightings(pairs)
+    assert sightings.count() == 2
+    assert sorted(tuple(r) for r in ingest.counts_per_file(sightings).collect()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 0)]

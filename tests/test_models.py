@@ -125,3 +125,14 @@ def test_main_use_follows_building_and_floor(spark, data_root):
 def test_index_rests_on_manyresales(spark, data_root):
     index = queries.repeat_sales_index(spark, os.path.join(data_root, "sf0.01")).collect()
     assert len({r.city for r in index}) == 5 and sum(r.n_pairs for r in index) > 2000
+
+
+def test_deals_of_one_price_are_counted_once(spark):
+    """Training works on one row per city, year and price, which weighs as much as all its deals."""
+    deals = [(f"data/b/{year}S1/A_lvr_land_A.csv", "公寓", price) for year in (107, 108, 109) for price in ["100"] * 5 + ["900"] * 4 + ["0", None]]
+    rows = spark.createDataFrame(deals, "file_path string, building_type string, unit_price_ntd_m2 string")
+    assert sorted((r.f_file_year, r.unit_price, r.deals) for r in md.price_counts(rows).collect()) == [
+        (year, price, n) for year in (107, 108, 109) for price, n in ((100.0, 5), (900.0, 4))
+    ]
+    model = md.train_unit_price_model(rows, 109)
+    assert model.fallback == 100.0 and [r.median_price for r in model.medians.collect()] == [100.0]

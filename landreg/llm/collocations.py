@@ -35,6 +35,8 @@ FILTER_BITS = 1 << 27
 #: Bytes of text worked on at once (about forty bytes of memory each), and phrases held before they are counted.
 BLOCK_BYTES = 2_000_000
 HELD_PHRASES = 4_000_000
+#: Different phrases whose text and count a task holds before it passes them on (about 200 bytes of memory each).
+HELD_TEXTS = 1_000_000
 UNDETERMINED = "und"
 
 _SPACE, _BREAK = 32, 255  # 255 is no byte of a UTF-8 text
@@ -151,6 +153,36 @@ def _mined(spark: SparkSession, texts: DataFrame, length: int, frequent: np.ndar
     return bits
 
 
+def _summed_in_tasks(spark: SparkSession, texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(lang, phrase, words, n)`` of the phrases that ``frequent`` marks, summed up over all texts of a task."""
+    known = spark.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, int], dict[str | None, int]] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            while held:
+                (language, length), found = held.popitem()
+                columns = [pa.array([language] * len(found), pa.string()), pa.array(found.keys(), pa.string()), pa.array([length] * len(found), pa.int32()), pa.array(found.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+
+        for language, words in _blocks(batches):
+            totals = held.setdefault((language, 0), {})
+            totals[None] = totals.get(None, 0) + len(words.starts)
+            for length, at, hashes in words.phrases(LONGEST, known.value):
+                kept = marked(known.value, hashes)
+                _, first, counts = np.unique(hashes[kept], return_index=True, return_counts=True)
+                found = held.setdefault((language, length), {})
+                for i, n in zip(at[kept][first].tolist(), counts.tolist()):
+                    phrase = words.text(i, length)
+                    found[phrase] = found.get(phrase, 0) + n
+            if sum(map(len, held.values())) > HELD_TEXTS:
+                yield from counted()
+        yield from counted()
+
+    return texts.mapInArrow(count, "lang string, phrase string, words int, n long")
+
+
 def phrase_counts(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     """``(lang, phrase, words, n)``: how often each phrase of one to ``LONGEST`` words occurs, if at least ``support`` times.
 
@@ -163,21 +195,7 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     frequent = np.zeros(FILTER_BITS // 64, np.uint64)
     for length in range(1, LONGEST + 1):
         frequent |= _mined(spark, texts, length, frequent, support)
-    known = spark.sparkContext.broadcast(frequent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, words in _blocks(batches):
-            phrases, lengths, counts = [None], [0], [len(words.starts)]
-            for length, at, hashes in words.phrases(LONGEST, known.value):
-                kept = marked(known.value, hashes)
-                _, first, n = np.unique(hashes[kept], return_index=True, return_counts=True)
-                phrases += [words.text(i, length) for i in at[kept][first].tolist()]
-                lengths += [length] * len(n)
-                counts += n.tolist()
-            columns = [pa.array([language] * len(counts)), pa.array(phrases, pa.string()), pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    counted = _summed_in_tasks(spark, texts, frequent).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return written(counted.where((F.col("n") >= support) | F.col("phrase").isNull()), "phrase-counts")
 
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from landreg.llm import collocations
@@ -56,6 +57,17 @@ def test_equals_counting_every_phrase(spark, monkeypatch, support, bits):
     assert collocations.collocations(docs.limit(0), 50, support).count() == 0
 
 
+def test_a_task_passes_each_phrase_on_once(spark, monkeypatch):
+    """However many blocks of text a task reads. A language without frequent phrases does no harm."""
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 50)
+    texts = spark.createDataFrame([("en", "long text, long text")] * 40 + [("fr", "")], "lang string, text string").coalesce(1)
+    every = np.full(1, 2**64 - 1, np.uint64)
+    counts = collocations._summed_in_tasks(spark, texts, every).collect()
+    assert sorted(map(tuple, counts), key=str) == [
+        ("en", "long text", 2, 80), ("en", "long", 1, 80), ("en", "text", 1, 80), ("en", None, 0, 160), ("fr", None, 0, 0),
+    ]
+
+
 def test_query_over_a_whole_table(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     rows = [tuple(r) for r in load(spark, root, "documents").select("lang", "text").collect()]

@@ -174,3 +174,11 @@ def test_each_serial_has_one_row_of_state(spark):
     sightings = ingest.serial_sightings(pairs)
     assert sightings.count() == 2
     assert sorted(tuple(r) for r in ingest.counts_per_file(sightings).collect()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 0)]
+
+
+def test_files_are_counted_from_rows_already_parsed(spark):
+    """The counts need no line to be parsed again, and a file without rows counts 0."""
+    files = spark.createDataFrame([("a",), ("b",)], "file_path string")
+    fields = {"main use": "住家用", "building state": "住宅大樓", "total floor number": "十三層"}
+    parsed = spark.createDataFrame([("a", 3, fields), ("a", 4, {**fields, "total floor number": "五層"})], "file_path string, line_no long, fields map<string,string>")
+    assert sorted(tuple(r) for r in ingest.file_stats(files, parsed).collect()) == [("a", 2, 1), ("b", 0, 0)]

@@ -7,15 +7,15 @@ numbers); among those the greatest price (as an integer), then the greatest
 note (null lowest), then the greatest whole row (its columns compared in
 order, nulls lowest), so the choice is total.
 
-A state is two tables: ``current`` with one row per serial holding the
-ranking key of its current row (the key ends with the row itself), and
+A state is two tables: ``current`` with the current row of each serial, and
 ``versions`` with one row per distinct version (a digest of the whole row).
 An upsert adds files to both and rewrites none; readers merge what has been
 added. Merging is a per-serial maximum plus a set union, both associative,
 commutative and idempotent: re-applying a batch changes nothing, and batches
 may be applied in any order with the same result. Both merges aggregate
 map-side, so a serial with very many versions never gathers in one task or
-one row. ``compact`` writes the merged table afresh from time to time.
+one row. Whole rows are compared and moved as one text each (``row_text``), which
+takes about half the room. ``compact`` writes the merged table afresh from time to time.
 """
 
 from __future__ import annotations
@@ -37,19 +37,41 @@ def rank_in_order(columns: list[str]) -> Column:
     )
 
 
-def current_state(rows: DataFrame) -> DataFrame:
-    """``(serial_no, rank)``: the ranking key of each serial's current row in a batch of registry rows."""
-    return rows.groupBy("serial_no").agg(F.max(rank_in_order(rows.columns)).alias("rank"))
+def row_text(columns: list[str]) -> Column:
+    """One text for a row of texts. Row texts are in the order of their rows, compared column by column with nulls lowest."""
+    # A zero character ends a column, so within texts it is written as two others.
+    escaped = (F.replace(F.replace(F.col(c), F.lit("\1"), F.lit("\1\2")), F.lit("\0"), F.lit("\1\1")) for c in columns)
+    return F.concat_ws("\0", *(F.coalesce(F.concat(F.lit("\1"), text), F.lit("")) for text in escaped))
+
+
+def from_row_text(parts: Column, place: int) -> Column:
+    """The column at ``place`` of a row text that has been split at its zero characters."""
+    text = F.replace(F.replace(F.substring(parts[place], 2, 1 << 30), F.lit("\1\1"), F.lit("\0")), F.lit("\1\2"), F.lit("\1"))
+    return F.when(parts[place] != "", text)
+
+
+def greatest_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """The row of each serial number, and of each value of ``keys``, that ranks highest, with the columns of ``rows``."""
+    # Rows of one serial compare by their note before the other columns.
+    order = ["note", *(c for c in rows.columns if c not in ("serial_no", "note", *keys))]
+    rank = F.struct(period_index("file_path").alias("q"), digits_int("total_price_ntd", "decimal(38,0)").alias("price"), row_text(order).alias("row"))
+    best = rows.groupBy("serial_no", *keys).agg(F.max(rank).alias("rank")).select("serial_no", *keys, F.split("rank.row", "\0").alias("parts"))
+    return best.select(*(from_row_text(F.col("parts"), order.index(c)).alias(c) if c in order else c for c in rows.columns))
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """Each serial number's current row, with the columns of ``rows``."""
-    return current_state(rows).select("rank.row.*")
+    return greatest_rows(rows)
+
+
+def current_state(rows: DataFrame) -> DataFrame:
+    """What a batch of registry rows adds to ``current``."""
+    return current_rows(rows)
 
 
 def version_state(rows: DataFrame) -> DataFrame:
     """``(serial_no, h)``: one row per distinct version of each serial."""
-    return rows.select("serial_no", row_digest(rows.columns).alias("h")).distinct()
+    return rows.select("serial_no", F.unhex(row_digest(rows.columns)).alias("h")).distinct()
 
 
 def current_deals(current: DataFrame, versions: DataFrame) -> DataFrame:
@@ -57,11 +79,11 @@ def current_deals(current: DataFrame, versions: DataFrame) -> DataFrame:
     counts = versions.groupBy("serial_no").agg(F.count(F.lit(1)).alias("versions"))
     return current.join(counts, "serial_no", "left").select(
         "serial_no",
-        F.col("rank.row.file_path").alias("file_path"),
-        F.col("rank.row.roc_date").alias("roc_date"),
-        F.col("rank.row.total_price_ntd").alias("total_price_ntd"),
-        F.col("rank.row.unit_price_ntd_m2").alias("unit_price_ntd_m2"),
-        F.col("rank.row.note").alias("note"),
+        "file_path",
+        "roc_date",
+        "total_price_ntd",
+        "unit_price_ntd_m2",
+        "note",
         F.coalesce("versions", F.lit(0)).cast("long").alias("versions"),
     )
 
@@ -78,8 +100,7 @@ def upsert(rows: DataFrame, state_path: str) -> None:
 
 def read_state(spark: SparkSession, state_path: str) -> tuple[DataFrame, DataFrame]:
     """``current`` and ``versions`` of a table, merged over all upserts so far."""
-    current = spark.read.parquet(f"{state_path}/current").groupBy("serial_no").agg(F.max("rank").alias("rank"))
-    return current, spark.read.parquet(f"{state_path}/versions").distinct()
+    return current_rows(spark.read.parquet(f"{state_path}/current")), spark.read.parquet(f"{state_path}/versions").distinct()
 
 
 def compact(spark: SparkSession, state_path: str, new_path: str) -> None:

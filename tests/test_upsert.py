@@ -27,3 +27,13 @@ def test_upsert_order_and_reapply(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/compact/current").count() == len(want)
     assert as_bag(up.current_deals(*up.read_state(spark, f"{scratch}/compact")).collect()) == want
     assert one_pass.where(F.col("versions") > 1).count() > 0
+
+
+def test_row_texts_keep_order_and_content(spark):
+    """Whole rows travel as one text each: in the order of the rows, and back without loss. The texts are made up for the test."""
+    texts = [None, "", "\0", "\0\1", "\1", "\1\1", "\1\2", "\2", "a", "a\0", "a\1b", "é", "\U0001f600"]
+    rows = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string").withColumn("text", up.row_text(["a", "b"]))
+    parts = F.split("text", "\0")
+    back = rows.select("a", "b", "text", up.from_row_text(parts, 0).alias("x"), up.from_row_text(parts, 1).alias("y")).orderBy(F.struct("a", "b")).collect()
+    assert all((r.a, r.b) == (r.x, r.y) for r in back)
+    assert [r.text for r in back] == [r.text for r in rows.orderBy("text").collect()] and len({r.text for r in back}) == len(texts) ** 2

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landreg.functions import period, period_index
-from landreg.operators.upsert import rank_in_order
+from landreg.operators.upsert import greatest_rows
 
 VALUES = ["roc_date", "total_price_ntd", "unit_price_ntd_m2", "note"]
 
 
 def versions(rows: DataFrame) -> DataFrame:
-    """``(serial_no, quarter, rank)``: the ranking key of each serial's best row in each period."""
-    return rows.groupBy("serial_no", period_index("file_path").alias("quarter")).agg(F.max(rank_in_order(rows.columns)).alias("rank"))
+    """Each serial's best row in each period, with the period's number as ``quarter``."""
+    return greatest_rows(rows.withColumn("quarter", period_index("file_path")), "quarter")
 
 
 def add_files(rows: DataFrame, path: str) -> None:
@@ -35,8 +35,7 @@ def add_files(rows: DataFrame, path: str) -> None:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """``(serial_no, valid_from, valid_to, ...)`` with the values of each version; the last has no ``valid_to``."""
-    merged = spark.read.parquet(path).groupBy("serial_no", "quarter").agg(F.max("rank").alias("rank"))
-    held = merged.select("serial_no", "quarter", period(F.col("rank.row.file_path")).alias("valid_from"), *(F.col(f"rank.row.{c}").alias(c) for c in VALUES))
+    held = greatest_rows(spark.read.parquet(path), "quarter").withColumn("valid_from", period("file_path"))
     following = F.lead("valid_from").over(Window.partitionBy("serial_no").orderBy("quarter"))
     return held.select("serial_no", "valid_from", following.alias("valid_to"), *VALUES)
 

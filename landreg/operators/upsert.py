@@ -27,16 +27,6 @@ from landreg.functions import digits_int, period_index
 from landreg.functions.text import row_digest
 
 
-def rank_in_order(columns: list[str]) -> Column:
-    """The ranking key of a registry row with these columns; the greatest of a serial is its current row."""
-    return F.struct(
-        period_index("file_path").alias("q"),
-        digits_int("total_price_ntd", "decimal(38,0)").alias("price"),
-        F.col("note").alias("note"),
-        F.struct(*[F.col(c) for c in columns]).alias("row"),
-    )
-
-
 def row_text(columns: list[str]) -> Column:
     """One text for a row of texts. Row texts are in the order of their rows, compared column by column with nulls lowest."""
     # A zero character ends a column, so within texts it is written as two others.

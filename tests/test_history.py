@@ -31,6 +31,14 @@ def test_late_quarters_take_their_place(spark, scratch):
     assert register == {"107S4": [], "109S1": [("S1", "20"), ("S2", "5")], "110S1": [("S1", "30"), ("S2", "5")]}
 
 
+def test_versions_are_stored_as_plain_rows(spark):
+    """Each version is kept once, without a ranking beside it that repeats its values."""
+    rows = spark.createDataFrame([deal("108S1", "S1", "9"), deal("108S1", "S1", "10"), deal("108S2", "S1", "8")], COLUMNS)
+    stored = history.versions(rows)
+    assert stored.columns == [*rows.columns, "quarter"]
+    assert sorted(tuple(r)[:-1] for r in stored.collect()) == [deal("108S1", "S1", "10"), deal("108S2", "S1", "8")]
+
+
 def test_prices_of_any_length_rank_as_numbers(spark):
     rows = spark.createDataFrame([deal("108S1", "S1", "9"), deal("108S1", "S1", "1" + "0" * 20), deal("108S1", "S1", "?")], COLUMNS)
     assert [r.total_price_ntd for r in upsert.current_rows(rows).collect()] == ["1" + "0" * 20]

@@ -12,15 +12,16 @@ A state is two tables: ``current`` with the current row of each serial, and
 An upsert adds files to both and rewrites none; readers merge what has been
 added. Merging is a per-serial maximum plus a set union, both associative,
 commutative and idempotent: re-applying a batch changes nothing, and batches
-may be applied in any order with the same result. Both merges aggregate
-map-side, so a serial with very many versions never gathers in one task or
-one row. Whole rows are compared and moved as one text each (``row_text``), which
-takes about half the room. ``compact`` writes the merged table afresh from time to time.
+may be applied in any order with the same result. Tasks pass on only the best
+row of each serial they read, and each version once, so a serial with very many
+versions never gathers in one task or one row. Whole rows are sorted, compared and
+moved as one text each (``row_text``), which takes about half the room. ``compact``
+writes the merged table afresh from time to time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landreg.functions import digits_int, period_index
@@ -40,18 +41,26 @@ def from_row_text(parts: Column, place: int) -> Column:
     return F.when(parts[place] != "", text)
 
 
-def greatest_rows(rows: DataFrame, *keys: str) -> DataFrame:
-    """The row of each serial number, and of each value of ``keys``, that ranks highest, with the columns of ``rows``."""
+def greatest_rows(rows: DataFrame, *keys: str, few_each: bool = False) -> DataFrame:
+    """The row of each serial number, and of each value of ``keys``, that ranks highest, with the columns of ``rows``.
+
+    Each task first ranks the rows it reads and passes only the best on, so a serial
+    number with very many rows never gathers in one task. With ``few_each``, which says
+    that there is no such serial number, rows are ranked only once they have gathered.
+    """
     # Rows of one serial compare by their note before the other columns.
     order = ["note", *(c for c in rows.columns if c not in ("serial_no", "note", *keys))]
-    rank = F.struct(period_index("file_path").alias("q"), digits_int("total_price_ntd", "decimal(38,0)").alias("price"), row_text(order).alias("row"))
-    best = rows.groupBy("serial_no", *keys).agg(F.max(rank).alias("rank")).select("serial_no", *keys, F.split("rank.row", "\0").alias("parts"))
-    return best.select(*(from_row_text(F.col("parts"), order.index(c)).alias(c) if c in order else c for c in rows.columns))
+    ranked = rows.select("serial_no", *keys, period_index("file_path").alias("_period"), digits_int("total_price_ntd", "decimal(38,0)").alias("_price"), row_text(order).alias("_row"))
+    if few_each:
+        ranked = ranked.repartition("serial_no")
+    highest_first = Window.partitionBy("serial_no", *keys).orderBy(F.desc("_period"), F.desc("_price"), F.desc("_row"))
+    best = ranked.withColumn("_place", F.row_number().over(highest_first)).where("_place = 1").select("serial_no", *keys, F.split("_row", "\0").alias("_parts"))
+    return best.select(*(from_row_text(F.col("_parts"), order.index(c)).alias(c) if c in order else c for c in rows.columns))
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
-    """Each serial number's current row, with the columns of ``rows``."""
-    return greatest_rows(rows)
+def current_rows(rows: DataFrame, few_each: bool = False) -> DataFrame:
+    """Each serial number's current row, with the columns of ``rows``; for ``few_each`` see ``greatest_rows``."""
+    return greatest_rows(rows, few_each=few_each)
 
 
 def current_state(rows: DataFrame) -> DataFrame:
@@ -90,7 +99,8 @@ def upsert(rows: DataFrame, state_path: str) -> None:
 
 def read_state(spark: SparkSession, state_path: str) -> tuple[DataFrame, DataFrame]:
     """``current`` and ``versions`` of a table, merged over all upserts so far."""
-    return current_rows(spark.read.parquet(f"{state_path}/current")), spark.read.parquet(f"{state_path}/versions").distinct()
+    # An upsert adds one row at most to each serial number.
+    return current_rows(spark.read.parquet(f"{state_path}/current"), few_each=True), spark.read.parquet(f"{state_path}/versions").distinct()
 
 
 def compact(spark: SparkSession, state_path: str, new_path: str) -> None:

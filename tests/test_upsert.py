@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -37,3 +39,35 @@ def test_row_texts_keep_order_and_content(spark):
     back = rows.select("a", "b", "text", up.from_row_text(parts, 0).alias("x"), up.from_row_text(parts, 1).alias("y")).orderBy(F.struct("a", "b")).collect()
     assert all((r.a, r.b) == (r.x, r.y) for r in back)
     assert [r.text for r in back] == [r.text for r in rows.orderBy("text").collect()] and len({r.text for r in back}) == len(texts) ** 2
+
+
+def test_highest_row_of_odd_rows(spark):
+    """One row per serial number, whether rows are ranked before they gather or after. The rows are made up for the test."""
+    paths, prices, notes = ["b/99S4/A.csv", "b/100S1/A.csv", "b/x/A.csv"], [None, "", "9", "10", "x"], [None, "", "n"]
+    versions = [*itertools.product(paths, prices, notes, [None, "d"])]
+    rows = [(path, serial, price, note, district) for k, serial in enumerate([None, "", "S1", "S2"]) for path, price, note, district in versions[k * 20 :] * 2]
+    frame = spark.createDataFrame(rows, "file_path string, serial_no string, total_price_ntd string, note string, district string")
+
+    def rank(row: tuple) -> tuple:
+        path, _, price, note, district = row
+        return {paths[0]: 400, paths[1]: 401}.get(path, -1), int(price) if price in ("9", "10") else -1, *((v is not None, v or "") for v in (note, path, district))
+
+    want = {serial: max((r for r in rows if r[1] == serial), key=rank) for serial in (None, "", "S1", "S2")}
+    for few_each in (False, True):
+        got = [tuple(r) for r in up.current_rows(frame, few_each).collect()]
+        assert len(got) == len(want) and {r[1]: r for r in got} == want
+
+
+def test_tasks_hold_compact_rows(spark, data_root, scratch):
+    """Rows are sorted as one text each, before they gather and after; stored rows are sorted only once they have gathered."""
+
+    def sorts(df) -> int:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        texts = re.findall(r"\bSort \[serial_no.*_row#\d+ DESC", plan)
+        assert len(texts) == len(re.findall(r"\bSort \[", plan))
+        return len(texts)
+
+    rows = load(spark, os.path.join(data_root, "sf0.001"), "deal_rows")
+    assert sorts(up.current_rows(rows)) == 2
+    up.upsert(rows, f"{scratch}/state")
+    assert sorts(up.read_state(spark, f"{scratch}/state")[0]) == 1

comparable_sales: drop values of other years before finding current deals

Symptom: Finding each deal's current row spills 696 MB to disk for 4.6 million rows (0.27 GB) on 8 cores with a 3 GB heap.
Evidence: By Spark's event log, one stage sorted and shuffled whole rows of all years (707 MB), though only sales of two years are compared. Rows of other years matter only where they outrank one of these.
Fix: Rows of other years keep only what decides this: serial number, file path, price and note. Together with the sorting of packed rows from the previous change, tasks hold far less.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1661 -> 1086 s, shuffle 2.99 -> 1.79 GB, spill 2.20 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 39 -> 50 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 7977 -> 4515 s, shuffle 17.01 -> 9.78 GB, spill 14.86 -> 0.85 GB, read 4.53 -> 4.53 GB, longest task 61 -> 87 s, peak JVM execution memory of a task 1074 -> 805 MB; with hot keys, at 1 GB of input CPU 1392 -> 939 s, shuffle 2.89 -> 1.69 GB, spill 2.22 -> 0.00 GB, read 0.76 -> 0.75 GB, longest task 32 -> 41 s, peak JVM execution memory of a task 906 -> 436 MB.

@@ -38,6 +38,14 @@ def _middle(values: Column) -> Column:
     return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
 
 
+def values_of_years(rows: DataFrame, *years: int) -> DataFrame:
+    """``rows`` with nulls for what rows of other ROC years hold, except what decides whether they outrank a row of these years."""
+    # Rows of different years differ in their file path, so the columns that rank after it decide nothing between them.
+    deciding = {"serial_no", "total_price_ntd", "note", *rows.columns[: rows.columns.index("file_path") + 1]}
+    marked = rows.withColumn("_asked", period_year("file_path").isin(*years))
+    return marked.select(*(c if c in deciding else F.when(F.col("_asked"), F.col(c)).alias(c) for c in rows.columns))
+
+
 def comparable_sales(rows: DataFrame, cities: DataFrame, year: int = 110) -> DataFrame:
     """``(serial_no, comparables, estimate)`` of every home sold in a ROC year.
 
@@ -46,7 +54,7 @@ def comparable_sales(rows: DataFrame, cities: DataFrame, year: int = 110) -> Dat
     smaller serial number; the estimate is their median unit price.
     """
     area = F.when(F.col("building_area_m2").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("building_area_m2").try_cast("decimal(30,8)"))
-    homes = _priced(rows, cities).where(use_is(F.col("main_use"))).withColumn("area", area).where((F.col("area") > 0) & F.col("year").isin(year - 1, year))
+    homes = _priced(values_of_years(rows, year - 1, year), cities).where(use_is(F.col("main_use"))).withColumn("area", area).where((F.col("area") > 0) & F.col("year").isin(year - 1, year))
     market = F.struct("city", "district", "building_type").alias("market")
     homes = written(homes.select("serial_no", market, "area", "price", "year"), "comparable-homes")
     sold = homes.where(F.col("year") == year)

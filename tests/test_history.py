@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from landreg.functions import period_year
 from landreg.operators import history, upsert, valuation
+from tests.helpers import as_bag
 
 COLUMNS = "file_path string, serial_no string, roc_date string, total_price_ntd string, unit_price_ntd_m2 string, note string"
 
@@ -54,3 +58,17 @@ def test_comparables_of_crowded_areas(spark):
     cities = spark.createDataFrame([("A", "甲市")], "city_code string, city_name string")
     got = {r.serial_no: (r.comparables, r.estimate) for r in valuation.comparable_sales(spark.createDataFrame(rows, columns), cities).collect()}
     assert got == {"S1": (["C00", "C01", "C02", "C03", "C04"], 102.0), "S2": (["D2", "C00", "C01", "C02", "C03"], 101.0)}
+
+
+def test_other_years_only_outrank(spark):
+    """To find the current deals of some years, values from other years' files are dropped early unless they decide which row is current."""
+    columns = "file_path string, serial_no string, district string, total_price_ntd string, note string, cancellation string"
+    periods = ["108S4", "108S5", "109S1", "109S2", "109", "110S1", "111S1", "x"]  # 108S5 ranks as 109S1 does
+    deals = [(f"b/{p}/A.csv", district, price, note, "c") for p in periods for district in ("d", None) for price in ("1", "2", None) for note in ("n", None)]
+    rows = spark.createDataFrame([(path, f"S{k}", *rest) for k in range(300) for path, *rest in (deals[k * i % len(deals)] for i in (1, 5, 7))], columns)
+    asked = period_year("file_path").isin(109, 110)
+    lean = valuation.values_of_years(rows, 109, 110)
+    assert lean.columns == rows.columns
+    assert as_bag(upsert.current_rows(lean).where(asked).collect()) == as_bag(upsert.current_rows(rows).where(asked).collect())
+    others = lean.where(~F.coalesce(asked, F.lit(False)))
+    assert others.count() > 0 and others.where("district is not null or cancellation is not null").isEmpty()

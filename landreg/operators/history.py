@@ -35,7 +35,8 @@ def add_files(rows: DataFrame, path: str) -> None:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """``(serial_no, valid_from, valid_to, ...)`` with the values of each version; the last has no ``valid_to``."""
-    held = greatest_rows(spark.read.parquet(path), "quarter").withColumn("valid_from", period("file_path"))
+    # Each load adds one row at most to a serial number and quarter.
+    held = greatest_rows(spark.read.parquet(path), "quarter", few_each=True).withColumn("valid_from", period("file_path"))
     following = F.lead("valid_from").over(Window.partitionBy("serial_no").orderBy("quarter"))
     return held.select("serial_no", "valid_from", following.alias("valid_to"), *VALUES)
 

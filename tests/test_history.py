@@ -43,6 +43,13 @@ def test_versions_are_stored_as_plain_rows(spark):
     assert sorted(tuple(r)[:-1] for r in stored.collect()) == [deal("108S1", "S1", "10"), deal("108S2", "S1", "8")]
 
 
+def test_history_is_read_with_one_shuffle(spark, scratch):
+    """Stored versions gather by serial number once and are sorted once, to rank them and to find each version's end."""
+    history.add_files(spark.createDataFrame([deal("108S1", "S1", "9"), deal("108S2", "S1", "8")], COLUMNS), f"{scratch}/history")
+    plan = history.read_history(spark, f"{scratch}/history")._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
+
+
 def test_prices_of_any_length_rank_as_numbers(spark):
     rows = spark.createDataFrame([deal("108S1", "S1", "9"), deal("108S1", "S1", "1" + "0" * 20), deal("108S1", "S1", "?")], COLUMNS)
     assert [r.total_price_ntd for r in upsert.current_rows(rows).collect()] == ["1" + "0" * 20]
